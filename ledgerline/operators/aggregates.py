@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch: about 1% error,
@@ -123,3 +124,59 @@ def estimate_size(df: DataFrame, bytes_per_row: int = 1000) -> DataFrame:
         "row_count",
         (F.col("row_count").cast("double") * bytes_per_row / (1024 * 1024)).alias("estimated_mib"),
     )
+
+
+# Reference SQL (DuckDB dialect, over views named like the tables).
+# Daily metrics over any enriched relation, given as {enriched}.
+DAILY_METRICS_OVER_SQL = """
+SELECT date,
+       SUM(CAST(revenue AS DOUBLE)) AS total_revenue,
+       SUM(CAST(profit AS DOUBLE)) AS total_profit,
+       AVG(profit_margin) AS avg_profit_margin,
+       COUNT(transaction_id) AS transaction_count,
+       COUNT(DISTINCT product_id) AS unique_products,
+       COUNT(DISTINCT customer_id) AS unique_customers
+FROM ({enriched}) AS e
+GROUP BY date
+"""
+
+PRODUCT_METRICS_OVER_SQL = """
+SELECT product_id,
+       COALESCE(SUM(CAST(revenue AS DOUBLE)), 0) AS total_revenue,
+       COALESCE(SUM(CAST(profit AS DOUBLE)), 0) AS total_profit,
+       COUNT(transaction_id) AS transaction_count,
+       AVG(profit_margin) AS avg_profit_margin
+FROM ({enriched}) AS e
+WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""
+
+
+DAILY_METRICS_SQL = DAILY_METRICS_OVER_SQL.format(enriched=ENRICH_TRANSACTIONS_SQL)
+
+PRODUCT_METRICS_SQL = PRODUCT_METRICS_OVER_SQL.format(enriched=ENRICH_TRANSACTIONS_SQL)
+
+DAILY_DISTINCT_COUNTS_SQL = f"""
+SELECT date, COUNT(DISTINCT product_id) AS unique_products, COUNT(DISTINCT customer_id) AS unique_customers
+FROM ({ENRICH_TRANSACTIONS_SQL}) AS e
+GROUP BY date
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, COUNT(*) AS row_count FROM txns
+UNION ALL
+SELECT 'enriched', COUNT(*) FROM ({ENRICH_TRANSACTIONS_SQL}) AS e
+UNION ALL
+SELECT 'daily', COUNT(*) FROM ({DAILY_METRICS_SQL}) AS d
+"""
+
+STORAGE_REDUCTION_SQL = f"""
+SELECT raw_rows, daily_rows,
+       (1 - CAST(daily_rows AS DOUBLE) / NULLIF(CAST(raw_rows AS DOUBLE), 0)) * 100 AS storage_reduction
+FROM (SELECT (SELECT COUNT(*) FROM txns) AS raw_rows,
+             (SELECT COUNT(*) FROM ({DAILY_METRICS_SQL}) AS d) AS daily_rows) AS c
+"""
+
+ESTIMATE_SIZE_SQL = """
+SELECT COUNT(*) AS row_count, CAST(COUNT(*) AS DOUBLE) * 1000 / 1048576 AS estimated_mib FROM txns
+"""

@@ -93,3 +93,28 @@ def transaction_id_conflicts(df: DataFrame) -> DataFrame:
         .filter(F.col("versions") >= 2)
         .select("transaction_id", "row_count", "versions")
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named txns).
+DEDUP_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txns"
+
+QUARANTINE_REASON_SQL = """
+SELECT *,
+       CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
+            WHEN revenue IS NULL OR isnan(revenue) OR revenue <= 0 THEN 'revenue_not_positive'
+            WHEN date IS NULL THEN 'missing_date'
+            WHEN timestamp IS NOT NULL
+                 AND date <> CAST(CAST(timezone('UTC', timestamp) AS DATE) AS VARCHAR) THEN 'date_mismatch'
+       END AS reason
+FROM txns
+"""
+
+TRANSACTION_ID_CONFLICTS_SQL = """
+WITH versions AS (
+    SELECT transaction_id, product_id, customer_id, revenue, cost, timestamp, date, COUNT(*) AS copies
+    FROM txns WHERE transaction_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT transaction_id, CAST(SUM(copies) AS BIGINT) AS row_count, COUNT(*) AS versions
+FROM versions GROUP BY transaction_id HAVING COUNT(*) >= 2
+"""

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.aggregates import daily_metrics
-from ledgerline.operators.enrich import enrich_transactions
+from ledgerline.operators.aggregates import DAILY_METRICS_OVER_SQL, daily_metrics
+from ledgerline.operators.enrich import ENRICHED_OVER_SQL, enrich_transactions
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, TRANSACTION_COLUMNS
 from ledgerline.sources import versioned
 
@@ -78,3 +78,27 @@ def apply_daily_refresh(spark: SparkSession, metrics_root: str, base: DataFrame,
     unchanged."""
     stored = versioned.read_current(spark, metrics_root)
     return versioned.commit_version(refresh_daily_metrics(stored, base, delivery), metrics_root)
+
+
+# Reference SQL (DuckDB dialect, over views txns and txns_delta).
+MERGE_TRANSACTION_DELTA_SQL = """
+SELECT * FROM txns t
+WHERE t.transaction_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM txns_delta d WHERE d.transaction_id = t.transaction_id)
+UNION ALL
+SELECT DISTINCT * FROM txns_delta
+"""
+
+AFFECTED_DAYS_SQL = """
+WITH labels AS (
+    SELECT date FROM txns_delta
+    UNION
+    SELECT t.date FROM txns t WHERE t.transaction_id IN (SELECT transaction_id FROM txns_delta)
+)
+SELECT l.date, EXISTS (SELECT 1 FROM txns t WHERE t.date IS NOT DISTINCT FROM l.date) AS in_base
+FROM labels l
+"""
+
+DAILY_METRICS_INCREMENTAL_SQL = DAILY_METRICS_OVER_SQL.format(
+    enriched=ENRICHED_OVER_SQL.format(source=MERGE_TRANSACTION_DELTA_SQL)
+)

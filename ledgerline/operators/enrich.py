@@ -56,3 +56,35 @@ def enrich_transactions(df: DataFrame, as_of: dt.date | str | None = None) -> Da
         .transform(with_profit_margin)
         .transform(lambda d: with_processing_date(d, as_of))
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named txns) stating what the row
+# steps return; the tests compare the DataFrame results with it.
+POSITIVE_REVENUE_SQL = "SELECT * FROM txns WHERE revenue > 0 AND NOT isnan(revenue)"
+
+WITH_PROFIT_SQL = "SELECT *, revenue - cost AS profit FROM txns"
+
+WITH_PROFIT_MARGIN_SQL = """
+SELECT *, revenue - cost AS profit,
+       CAST(revenue - cost AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS profit_margin
+FROM txns
+"""
+
+WITH_DATE_KEY_SQL = """
+SELECT transaction_id, product_id, customer_id, revenue, cost, timestamp,
+       CAST(CAST(timezone('UTC', timestamp) AS DATE) AS VARCHAR) AS date
+FROM txns
+"""
+
+WITH_PROCESSING_DATE_SQL = "SELECT *, current_date AS processing_date FROM txns"
+
+# Enriched rows over any relation with the stored columns, given as {source}.
+ENRICHED_OVER_SQL = """
+SELECT s.*, revenue - cost AS profit,
+       CAST(revenue - cost AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS profit_margin,
+       current_date AS processing_date
+FROM ({source}) AS s
+WHERE revenue > 0 AND NOT isnan(revenue)
+"""
+
+ENRICH_TRANSACTIONS_SQL = ENRICHED_OVER_SQL.format(source="SELECT * FROM txns")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL
 from ledgerline.schemas import DAILY_METRICS_SCHEMA
 
 
@@ -44,3 +45,10 @@ def conform_schema(df: DataFrame, schema: T.StructType = DAILY_METRICS_SCHEMA) -
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Reference SQL (DuckDB dialect) with the default parameters: no threshold
+# keeps every day; the conformed table is the daily metrics as they are.
+FILTER_MIN_REVENUE_SQL = DAILY_METRICS_SQL
+
+CONFORM_SCHEMA_SQL = DAILY_METRICS_SQL

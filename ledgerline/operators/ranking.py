@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
+from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
+
 TOP_K_IN_MEMORY = 10_000
 
 
@@ -113,3 +116,18 @@ def sample_rows(enriched: DataFrame, n: int = 100) -> DataFrame:
     keys = ["transaction_id", "product_id", "customer_id", "revenue", "cost", "timestamp", "date"]
     rest = [c for c in enriched.columns if c not in keys]
     return top_rows(enriched, n, sample_order([c for c in keys if c in enriched.columns] + rest))
+
+
+# Reference SQL (DuckDB dialect) for the default limits.
+SAMPLE_ROWS_SQL = f"""
+SELECT * FROM ({ENRICH_TRANSACTIONS_SQL}) AS e
+ORDER BY transaction_id ASC NULLS FIRST, product_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+         revenue ASC NULLS FIRST, cost ASC NULLS FIRST, timestamp ASC NULLS FIRST, date ASC NULLS FIRST
+LIMIT 100
+"""
+
+LATEST_DAYS_SQL = f"SELECT * FROM ({DAILY_METRICS_SQL}) AS d ORDER BY date DESC NULLS LAST LIMIT 7"
+
+TOP_PRODUCTS_SQL = f"""
+SELECT * FROM ({PRODUCT_METRICS_SQL}) AS p ORDER BY total_revenue DESC NULLS LAST, product_id ASC LIMIT 10
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
 from ledgerline.operators.ranking import TOP_K_IN_MEMORY, ranked_top, revenue_rank_order
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 
@@ -130,3 +131,47 @@ def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
     # The ranking holds at most TOP_K_IN_MEMORY rows here: a bounded broadcast.
     side = F.broadcast(ranked) if available <= TOP_K_IN_MEMORY else ranked
     return slots.join(side, "_slot").select("request_id", *PRODUCT_METRICS_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, over views txns and report_requests). It
+# answers each request by brute force, which is fine for a check.
+INVALID_REQUESTS_SQL = """
+SELECT request_id, endpoint, reason FROM (
+    SELECT request_id, endpoint,
+           CASE WHEN endpoint = '/analytics/daily' AND days < 0 THEN 'negative_days'
+                WHEN endpoint = '/analytics/daily' AND isnan(min_revenue) THEN 'nan_min_revenue'
+                WHEN endpoint = '/analytics/products' AND top_n < 0 THEN 'negative_top_n' END AS reason
+    FROM report_requests
+) AS r WHERE reason IS NOT NULL
+"""
+
+DAILY_REPORT_BATCH_SQL = f"""
+WITH daily AS ({DAILY_METRICS_SQL}),
+wanted AS (
+    SELECT request_id, COALESCE(days, 7) AS days, min_revenue FROM report_requests
+    WHERE endpoint = '/analytics/daily' AND (days IS NULL OR days >= 0)
+      AND (min_revenue IS NULL OR NOT isnan(min_revenue))
+),
+ranked AS (
+    SELECT w.request_id, w.days, d.*,
+           row_number() OVER (PARTITION BY w.request_id ORDER BY d.date DESC NULLS LAST) AS position
+    FROM wanted w JOIN daily d
+      ON w.min_revenue IS NULL OR (d.total_revenue >= w.min_revenue AND NOT isnan(d.total_revenue))
+)
+SELECT request_id, date, total_revenue, total_profit, avg_profit_margin, transaction_count,
+       unique_products, unique_customers, COUNT(*) OVER (PARTITION BY request_id) AS records_returned
+FROM ranked WHERE position <= days
+"""
+
+PRODUCT_REPORT_BATCH_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id ASC) AS position
+    FROM ({PRODUCT_METRICS_SQL}) AS p
+),
+wanted AS (
+    SELECT request_id, COALESCE(top_n, 10) AS top_n FROM report_requests
+    WHERE endpoint = '/analytics/products' AND (top_n IS NULL OR top_n >= 0)
+)
+SELECT w.request_id, r.product_id, r.total_revenue, r.total_profit, r.transaction_count, r.avg_profit_margin
+FROM wanted w JOIN ranked r ON r.position <= w.top_n
+"""

@@ -145,3 +145,82 @@ def status_history(listing: DataFrame) -> DataFrame:
         "etl_status",
         F.when(F.col("daily_metrics") & F.col("sample_data"), F.lit("completed")).otherwise(F.lit("no_data")),
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named landed_files). The first
+# part splits the distinct keys into folders and marks data files.
+SNAPSHOT_OBJECTS_SQL = """
+WITH keys AS (
+    SELECT DISTINCT object_key, size_bytes, last_modified FROM landed_files
+), split AS (
+    SELECT object_key, size_bytes, last_modified,
+           regexp_extract(object_key, '^processed-data/([^/]*)/([^/]*)/(.*)$', 1) AS dataset,
+           regexp_extract(object_key, '^processed-data/([^/]*)/([^/]*)/(.*)$', 2) AS run_date,
+           regexp_extract(object_key, '^processed-data/([^/]*)/([^/]*)/(.*)$', 3) AS rest
+    FROM keys
+    WHERE regexp_matches(object_key, '^processed-data/[^/]*/[^/]*/')
+), marked AS (
+    SELECT *, (NOT contains(rest, '/') AND NOT starts_with(rest, '.') AND NOT starts_with(rest, '_')
+               AND ends_with(rest, '.parquet')) AS is_data_file
+    FROM split
+), objects AS (
+    SELECT *, CASE WHEN is_data_file
+                   THEN NULLIF(regexp_extract(rest, '^part-[0-9]+-(.{36})-c000', 1), '') END AS write_id
+    FROM marked
+)
+"""
+
+SNAPSHOT_INVENTORY_SQL = SNAPSHOT_OBJECTS_SQL + """
+SELECT dataset, run_date,
+       COUNT(*) FILTER (WHERE is_data_file) AS data_files,
+       CAST(COALESCE(SUM(size_bytes) FILTER (WHERE is_data_file), 0) AS BIGINT) AS data_bytes,
+       COUNT(*) FILTER (WHERE is_data_file AND size_bytes = 0) AS empty_files,
+       COUNT(DISTINCT write_id) AS writes,
+       COUNT(*) FILTER (WHERE NOT is_data_file) AS other_files
+FROM objects GROUP BY dataset, run_date
+"""
+
+LATEST_SNAPSHOT_SQL = SNAPSHOT_OBJECTS_SQL + """
+, folders AS (
+    SELECT dataset, run_date, COUNT(*) AS data_files, CAST(SUM(size_bytes) AS BIGINT) AS data_bytes
+    FROM objects WHERE is_data_file AND size_bytes > 0 GROUP BY dataset, run_date
+)
+SELECT dataset, run_date, data_files, data_bytes FROM folders
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY run_date DESC) = 1
+"""
+
+SNAPSHOT_RERUN_FOLDERS_SQL = SNAPSHOT_OBJECTS_SQL + """
+, per_write AS (
+    SELECT dataset, run_date, write_id, COUNT(*) AS files, SUM(size_bytes) AS bytes, MAX(last_modified) AS modified
+    FROM objects WHERE write_id IS NOT NULL GROUP BY dataset, run_date, write_id
+), folders AS (
+    SELECT dataset, run_date, COUNT(*) AS writes, SUM(files) AS all_files, SUM(bytes) AS all_bytes
+    FROM per_write GROUP BY dataset, run_date HAVING COUNT(*) >= 2
+), current AS (
+    SELECT * FROM per_write
+    QUALIFY row_number() OVER (PARTITION BY dataset, run_date ORDER BY modified DESC, write_id DESC) = 1
+)
+SELECT f.dataset, f.run_date, f.writes, c.write_id AS current_write,
+       CAST(f.all_files - c.files AS BIGINT) AS stale_files, CAST(f.all_bytes - c.bytes AS BIGINT) AS stale_bytes
+FROM folders f JOIN current c ON f.dataset = c.dataset AND f.run_date = c.run_date
+"""
+
+STRAY_FILES_SQL = SNAPSHOT_OBJECTS_SQL + """
+SELECT object_key, dataset, run_date,
+       CASE WHEN starts_with(rest, '_temporary/') THEN 'temporary'
+            WHEN starts_with(rest, '_') THEN 'marker'
+            WHEN starts_with(rest, '.') AND ends_with(rest, '.crc') THEN 'checksum'
+            WHEN is_data_file AND size_bytes = 0 THEN 'empty'
+            ELSE 'other' END AS kind,
+       size_bytes
+FROM objects WHERE NOT (is_data_file AND size_bytes > 0)
+"""
+
+STATUS_HISTORY_SQL = SNAPSHOT_OBJECTS_SQL + """
+SELECT run_date,
+       bool_or(is_data_file AND dataset = 'daily-metrics') AS daily_metrics,
+       bool_or(is_data_file AND dataset = 'sample-data') AS sample_data,
+       CASE WHEN bool_or(is_data_file AND dataset = 'daily-metrics') AND bool_or(is_data_file AND dataset = 'sample-data')
+            THEN 'completed' ELSE 'no_data' END AS etl_status
+FROM objects GROUP BY run_date
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import is_positive_revenue
-from ledgerline.operators.aggregates import daily_metrics, storage_reduction
-from ledgerline.operators.enrich import enrich_transactions
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, daily_metrics, storage_reduction
+from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL, enrich_transactions
 from ledgerline.operators.ranking import sample_rows
 from ledgerline.plans.quality import data_quality_report
 from ledgerline.session import join_path
@@ -186,3 +186,23 @@ def enrich_benchmark(spark: SparkSession, source: str, as_of: dt.date | str | No
     rows = seen.get["rows"]
     log.info("enriched %d rows in %.3f s", rows, seconds)
     return BenchmarkResult(rows, seconds)
+
+
+# Reference SQL (DuckDB dialect, over a view named txns). The ETL returns the
+# daily metrics; the benchmark the number of enriched rows; the scheduled run
+# its one summary row, dated today.
+DAILY_ETL_SQL = DAILY_METRICS_SQL
+
+ENRICH_BENCHMARK_SQL = f"SELECT COUNT(*) AS enriched_rows FROM ({ENRICH_TRANSACTIONS_SQL}) AS e"
+
+SCHEDULED_RUN_SQL = f"""
+WITH counts AS (
+    SELECT (SELECT COUNT(*) FROM txns) AS raw_rows,
+           (SELECT COUNT(*) FROM ({ENRICH_TRANSACTIONS_SQL}) AS e) AS enriched_rows,
+           (SELECT COUNT(*) FROM ({DAILY_METRICS_SQL}) AS d) AS daily_rows
+)
+SELECT current_date AS run_date, raw_rows, enriched_rows, daily_rows, LEAST(100, enriched_rows) AS sample_rows,
+       (1 - CAST(daily_rows AS DOUBLE) / NULLIF(CAST(raw_rows AS DOUBLE), 0)) * 100 AS storage_reduction,
+       'completed' AS status
+FROM counts
+"""

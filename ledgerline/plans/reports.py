@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.aggregates import product_metrics
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_OVER_SQL, product_metrics
 from ledgerline.operators.filters import check_min_revenue, filter_min_revenue
 from ledgerline.operators.ranking import (
+    SAMPLE_ROWS_SQL,
+    TOP_PRODUCTS_SQL,
     TOP_K_IN_MEMORY,
     check_limit,
     newest_days_order,
@@ -45,3 +47,17 @@ def product_report_sample_scope(enriched: DataFrame, top_n: int = 10, sample: in
     only, as the analytics service answers from the ETL's sample output."""
     check_limit(top_n, "top_n")
     return top_products(product_metrics(sample_rows(enriched, sample)), top_n)
+
+
+# Reference SQL (DuckDB dialect) for the default parameters.
+DAILY_REPORT_SQL = f"""
+SELECT *, COUNT(*) OVER () AS records_returned
+FROM (SELECT * FROM ({DAILY_METRICS_SQL}) AS d ORDER BY date DESC NULLS LAST LIMIT 7) AS latest
+"""
+
+PRODUCT_REPORT_SQL = TOP_PRODUCTS_SQL
+
+PRODUCT_REPORT_SAMPLE_SCOPE_SQL = f"""
+SELECT * FROM ({PRODUCT_METRICS_OVER_SQL.format(enriched=SAMPLE_ROWS_SQL)}) AS p
+ORDER BY total_revenue DESC NULLS LAST, product_id ASC LIMIT 10
+"""

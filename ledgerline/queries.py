@@ -272,3 +272,15 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "quality")
     run = etl.daily_etl(spark, table_path(data_dir, "txns"), join_path(root, "out"), join_path(root, "published"), today())
     return quality.data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
+
+
+# Reference SQL (DuckDB dialect) for the queries composed here.
+READ_TRANSACTIONS_SQL = "SELECT * FROM txns"
+
+DAILY_METRICS_CLEAN_SQL = aggregates.DAILY_METRICS_OVER_SQL.format(
+    enriched=enrich.ENRICHED_OVER_SQL.format(source=cleaning.DEDUP_TRANSACTIONS_SQL)
+)
+
+DAILY_METRICS_UTC_DAY_SQL = aggregates.DAILY_METRICS_OVER_SQL.format(
+    enriched=enrich.ENRICHED_OVER_SQL.format(source=enrich.WITH_DATE_KEY_SQL)
+)
