@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import utc_day
-from ledgerline.operators.aggregates import APPROX_DISTINCT_RSD
 from ledgerline.operators.enrich import enrich_transactions
 from ledgerline.streaming.sources import fixed_run_date, read_sales_stream, run_to_completion
 
+# Relative standard deviation of the distinct-count sketches kept in streaming
+# state: about 2%, with 4,096 registers per day and column. Every open day's
+# sketches are rewritten into the state store each micro-batch, so a finer
+# sketch costs state size and batch time.
+STREAM_DISTINCT_RSD = 0.02
+
 WATERMARKED_COLUMNS = [
     "date",
     "window_start",
@@ -41,8 +46,8 @@ def watermarked_daily_metrics(enriched_stream: DataFrame, lateness: str = "2 day
             F.sum("profit").alias("total_profit"),
             F.avg("profit_margin").alias("avg_profit_margin"),
             F.count("transaction_id").alias("transaction_count"),
-            F.approx_count_distinct("product_id", APPROX_DISTINCT_RSD).alias("unique_products"),
-            F.approx_count_distinct("customer_id", APPROX_DISTINCT_RSD).alias("unique_customers"),
+            F.approx_count_distinct("product_id", STREAM_DISTINCT_RSD).alias("unique_products"),
+            F.approx_count_distinct("customer_id", STREAM_DISTINCT_RSD).alias("unique_customers"),
         )
         .select(
             utc_day(F.col("window.start")).alias("date"),
