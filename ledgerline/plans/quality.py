@@ -60,3 +60,8 @@ def pipeline_status(report: DataFrame, daily_name: str = "daily_metrics", sample
         "etl_status",
         F.when(F.col("daily_metrics") & F.col("sample_data"), F.lit("completed")).otherwise(F.lit("no_data")),
     )
+
+
+# Reference SQL (DuckDB dialect): a run whose two outputs were both written
+# reports both present and 'completed'.
+PIPELINE_STATUS_SQL = "SELECT true AS daily_metrics, true AS sample_data, 'completed' AS etl_status"

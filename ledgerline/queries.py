@@ -274,6 +274,13 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
 
 
+def pipeline_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "status")
+    run = etl.daily_etl(spark, table_path(data_dir, "txns"), join_path(root, "out"), join_path(root, "published"), today())
+    report = quality.data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
+    return quality.pipeline_status(report)
+
+
 # Reference SQL (DuckDB dialect) for the queries composed here.
 READ_TRANSACTIONS_SQL = "SELECT * FROM txns"
 
