@@ -16,24 +16,21 @@ def merge_transaction_delta(base: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert ``delta`` into ``base``: delivered ids replace every stored row with
     that id, new ids are added, and stored rows with a null id stay.
 
-    Null ids bypass the anti-join entirely: in a shuffle they would all hash to
-    one partition. Applying the same delivery twice gives the same rows.
+    One anti-join over one scan of the stored table: a null id never equals a
+    delivered id, so the anti-join keeps those rows. When the delivered ids are
+    too many to broadcast, the shuffle puts all null ids in one partition;
+    adaptive execution splits that skewed partition of the stored side.
+    Applying the same delivery twice gives the same rows.
     """
     delivered = delta.select(*TRANSACTION_COLUMNS).distinct()
     delivered_ids = delivered.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
-    stored = base.select(*TRANSACTION_COLUMNS)
-    kept = stored.filter(F.col("transaction_id").isNotNull()).join(delivered_ids, "transaction_id", "left_anti")
-    return (
-        stored.filter(F.col("transaction_id").isNull())
-        .unionByName(kept.select(*TRANSACTION_COLUMNS))
-        .unionByName(delivered)
-    )
+    kept = base.select(*TRANSACTION_COLUMNS).join(delivered_ids, "transaction_id", "left_anti")
+    return kept.select(*TRANSACTION_COLUMNS).unionByName(delivered)
 
 
-def affected_days(base: DataFrame, delta: DataFrame) -> DataFrame:
-    """Day labels a delivery may change: the delivery's own labels and the labels
-    of stored rows whose id it delivers. ``in_base`` tells whether the label
-    already occurs in the stored table (null counting as a label)."""
+def affected_labels(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """The distinct day labels a delivery may change: its own labels and those
+    of stored rows whose id it delivers (a null label included)."""
     delivered_ids = delta.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
     touched = (
         base.select("transaction_id", "date")
@@ -41,7 +38,13 @@ def affected_days(base: DataFrame, delta: DataFrame) -> DataFrame:
         .join(delivered_ids, "transaction_id", "left_semi")
         .select("date")
     )
-    labels = delta.select("date").unionByName(touched).distinct()
+    return delta.select("date").unionByName(touched).distinct()
+
+
+def affected_days(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """Day labels a delivery may change, with ``in_base`` telling whether the
+    label already occurs in the stored table (null counting as a label)."""
+    labels = affected_labels(base, delta)
     stored_labels = base.select(F.col("date").alias("_stored_date")).distinct().withColumn("in_base", F.lit(True))
     return labels.join(stored_labels, labels["date"].eqNullSafe(stored_labels["_stored_date"]), "left").select(
         "date", F.coalesce(F.col("in_base"), F.lit(False)).alias("in_base")
@@ -55,7 +58,7 @@ def refresh_daily_metrics(stored_daily: DataFrame, base: DataFrame, delta: DataF
     of its merged rows; other days keep their stored rows. A day left with no
     positive-revenue sale disappears.
     """
-    days = affected_days(base, delta).select(F.col("date").alias("_day"))
+    days = affected_labels(base, delta).select(F.col("date").alias("_day"))
     merged = merge_transaction_delta(base, delta)
     touched_rows = merged.join(days, merged["date"].eqNullSafe(days["_day"]), "left_semi")
     recomputed = daily_metrics(enrich_transactions(touched_rows))
