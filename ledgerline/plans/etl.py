@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import is_positive_revenue
-from ledgerline.operators.aggregates import DAILY_METRICS_SQL, daily_metrics, storage_reduction
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, daily_metrics
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL, enrich_transactions
 from ledgerline.operators.ranking import sample_rows
 from ledgerline.plans.quality import data_quality_report
@@ -37,7 +36,7 @@ PUBLICATION_SCHEMA = T.StructType(
 
 @dataclass
 class EtlRun:
-    """What one ETL run wrote and where."""
+    """What one ETL run wrote, where, and the row counts seen while writing."""
 
     run_date: str
     daily: DataFrame
@@ -45,7 +44,15 @@ class EtlRun:
     daily_path: str
     sample_path: str
     publication: DataFrame
-    storage_reduction: DataFrame
+    raw_rows: int
+    enriched_rows: int
+    daily_rows: int
+    sample_rows: int
+
+    @property
+    def storage_reduction(self) -> float | None:
+        """``(1 - daily rows / raw rows) * 100``; None for an empty source."""
+        return None if self.raw_rows == 0 else (1 - self.daily_rows / self.raw_rows) * 100
 
 
 def _publish(spark, datasets, local_paths, publish_root, run_date, fallback_root):
@@ -67,6 +74,11 @@ def _publish(spark, datasets, local_paths, publish_root, run_date, fallback_root
     return spark.createDataFrame(placed, PUBLICATION_SCHEMA)
 
 
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def daily_etl(
     spark: SparkSession,
     source: str,
@@ -79,18 +91,23 @@ def daily_etl(
     as Snappy Parquet under ``output_root`` (replacing both folders), and
     publish both to ``<publish_root>/processed-data/<dataset>/<run_date>/``.
 
-    Publication copies the written outputs, not a recomputation. When it fails,
-    the dataset is written under ``fallback_root`` if given, else it stays in
-    the local output folder; ``publication`` reports where each one is. Any
-    other failure raises.
+    Row counts of the raw, enriched, daily and sample rows are observed while
+    the outputs are written, so the run summary costs no extra pass over the
+    source. Publication copies the written outputs, not a recomputation. When
+    it fails, the dataset is written under ``fallback_root`` if given, else it
+    stays in the local output folder; ``publication`` reports where each one
+    is. Any other failure raises.
     """
     day = run_date_text(run_date)
     raw = read_transactions(spark, source)
-    enriched = enrich_transactions(raw, day)
+    counted_raw, raw_seen = _counted(raw, "raw_rows")
+    enriched, enriched_seen = _counted(enrich_transactions(counted_raw, day), "enriched_rows")
     daily_path = join_path(output_root, DAILY_DATASET)
     sample_path = join_path(output_root, SAMPLE_DATASET)
-    daily = write_table(daily_metrics(enriched), daily_path)
-    sample = write_table(sample_rows(enriched, SAMPLE_SIZE), sample_path)
+    daily_out, daily_seen = _counted(daily_metrics(enriched), "daily_rows")
+    daily = write_table(daily_out, daily_path)
+    sample_out, sample_seen = _counted(sample_rows(enrich_transactions(raw, day), SAMPLE_SIZE), "sample_rows")
+    sample = write_table(sample_out, sample_path)
     publication = _publish(
         spark,
         {DAILY_DATASET: daily, SAMPLE_DATASET: sample},
@@ -99,7 +116,18 @@ def daily_etl(
         day,
         fallback_root,
     )
-    return EtlRun(day, daily, sample, daily_path, sample_path, publication, storage_reduction(raw, daily))
+    return EtlRun(
+        day,
+        daily,
+        sample,
+        daily_path,
+        sample_path,
+        publication,
+        raw_seen.get["rows"],
+        enriched_seen.get["rows"],
+        daily_seen.get["rows"],
+        sample_seen.get["rows"],
+    )
 
 
 SCHEDULED_RUN_SCHEMA = T.StructType(
@@ -128,40 +156,33 @@ def scheduled_run(
     fallback_root: str | None = None,
 ) -> DataFrame:
     """The daily run: the ETL, then the quality report on both outputs and the
-    status, summarised in one row. Outputs that are missing, unreadable or read
-    back with other counts than the source implies fail the run."""
+    status, summarised in one row. The outputs must exist, read without error
+    and hold the rows the ETL observed writing (the sample min(100, enriched));
+    otherwise the run fails rather than reporting success."""
     run = daily_etl(spark, source, output_root, publish_root, run_date, fallback_root)
-    positive = is_positive_revenue("revenue")
-    expected = (
-        read_transactions(spark, source)
-        .agg(
-            F.count(F.lit(1)).alias("raw"),
-            F.count_if(positive).alias("enriched"),
-            (
-                F.count_distinct(F.when(positive, F.col("date")))
-                + F.max(F.when(positive & F.col("date").isNull(), 1).otherwise(0))
-            ).alias("days"),
-        )
-        .first()
-    )
-    raw_rows, enriched_rows = expected["raw"], expected["enriched"]
-    expected_days = expected["days"] or 0
-    report = {r["dataset"]: r for r in data_quality_report(
-        spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path}
-    ).collect()}
-    daily_rows = report["daily_metrics"]["record_count"]
-    sample_count = report["sample_data"]["record_count"]
-    problems = [
-        f"{name}: {r['error'] or 'missing'}" for name, r in report.items() if not r["exists"] or r["error"]
-    ]
-    if not problems and daily_rows != expected_days:
-        problems.append(f"daily_metrics has {daily_rows} rows, expected {expected_days}")
-    if not problems and sample_count != min(SAMPLE_SIZE, enriched_rows):
-        problems.append(f"sample_data has {sample_count} rows, expected {min(SAMPLE_SIZE, enriched_rows)}")
+    report = {
+        r["dataset"]: r
+        for r in data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path}).collect()
+    }
+    problems = [f"{name}: {r['error'] or 'missing'}" for name, r in report.items() if not r["exists"] or r["error"]]
+    expected = {"daily_metrics": run.daily_rows, "sample_data": min(SAMPLE_SIZE, run.enriched_rows)}
+    if not problems:
+        problems = [
+            f"{name} has {report[name]['record_count']} rows, expected {rows}"
+            for name, rows in expected.items()
+            if report[name]["record_count"] != rows
+        ]
     if problems:
         raise RunFailed("; ".join(problems))
-    reduction = None if raw_rows == 0 else (1 - daily_rows / raw_rows) * 100
-    row = (dt.date.fromisoformat(run.run_date), raw_rows, enriched_rows, daily_rows, sample_count, reduction, "completed")
+    row = (
+        dt.date.fromisoformat(run.run_date),
+        run.raw_rows,
+        run.enriched_rows,
+        report["daily_metrics"]["record_count"],
+        report["sample_data"]["record_count"],
+        run.storage_reduction,
+        "completed",
+    )
     return spark.createDataFrame([row], SCHEDULED_RUN_SCHEMA)
 
 

@@ -108,7 +108,8 @@ def test_daily_etl_and_scheduled_run(spark, scratch):
     run = etl.daily_etl(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "pub"), "2024-01-09")
     assert run.daily.count() == 2 and run.sample.count() == 4
     assert {r["location"] for r in run.publication.collect()} == {"remote"}
-    assert run.storage_reduction.first()["storage_reduction"] == pytest.approx(66.6666666667)
+    assert run.storage_reduction == pytest.approx(66.6666666667)
+    assert (run.raw_rows, run.enriched_rows, run.daily_rows, run.sample_rows) == (6, 4, 2, 4)
     assert run.sample.select("processing_date").distinct().first()[0] == dt.date(2024, 1, 9)
     summary = etl.scheduled_run(spark, source, os.path.join(scratch, "out2"), os.path.join(scratch, "pub2"), "2024-01-09").first()
     assert (summary["raw_rows"], summary["enriched_rows"], summary["daily_rows"], summary["sample_rows"]) == (6, 4, 2, 4)

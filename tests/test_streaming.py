@@ -5,7 +5,7 @@ from ledgerline.operators import aggregates, delta, enrich
 from ledgerline.sources import versioned
 from ledgerline.streaming.daily_stream import stream_daily_metrics
 from ledgerline.streaming.enrich_stream import stream_enrich_transactions
-from ledgerline.streaming.merge_stream import stream_merge_delta
+from ledgerline.streaming.merge_stream import compact_deliveries, current_sales, stream_merge_delta
 from ledgerline.streaming.watermarked import stream_daily_metrics_watermarked
 from tests.cleaning_rows import BASE, DELIVERY
 from tests.edge_rows import EDGE_ROWS, edge_frame, ts
@@ -55,6 +55,9 @@ def test_merge_stream_matches_batch_merge(spark, scratch):
     result = stream_merge_delta(spark, table, landing + "/*", ckpt)
     expected = delta.merge_transaction_delta(edge_frame(spark, BASE), edge_frame(spark, DELIVERY))
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
+    compact_deliveries(spark, table)
+    assert versioned.committed_versions(spark, table) == [1, 2]
+    assert_same_rows(rows_of_spark(current_sales(spark, table)), rows_of_spark(expected))
 
 
 def test_watermark_drops_sales_later_than_the_allowance(spark, scratch):
