@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import is_positive_revenue
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 
@@ -86,31 +87,41 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stage_row_counts(raw: DataFrame, enriched: DataFrame, daily: DataFrame) -> DataFrame:
+def etl_stage_counts(raw: DataFrame) -> DataFrame:
+    """One row with the row counts of the ETL's stages, in one pass over ``raw``:
+    all rows, positive-revenue rows, and daily-metric rows (distinct day labels
+    among them, a null label counting once)."""
+    positive = is_positive_revenue("revenue")
+    return raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(positive).alias("enriched_rows"),
+        (
+            F.count_distinct(F.when(positive, F.col("date")))
+            + F.coalesce(F.max(F.when(positive & F.col("date").isNull(), 1)), F.lit(0))
+        ).alias("daily_rows"),
+    )
+
+
+def stage_row_counts(raw: DataFrame) -> DataFrame:
     """Row counts of the ETL's three stages, one row per stage."""
-    parts = [
-        row_count(raw).select(F.lit("raw").alias("stage"), "row_count"),
-        row_count(enriched).select(F.lit("enriched").alias("stage"), "row_count"),
-        row_count(daily).select(F.lit("daily").alias("stage"), "row_count"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = etl_stage_counts(raw)
+    stages = F.array(
+        *[
+            F.struct(F.lit(name).alias("stage"), F.col(column).cast("long").alias("row_count"))
+            for name, column in (("raw", "raw_rows"), ("enriched", "enriched_rows"), ("daily", "daily_rows"))
+        ]
+    )
+    return counts.select(F.inline(stages))
 
 
-def storage_reduction(raw: DataFrame, daily: DataFrame) -> DataFrame:
+def storage_reduction(raw: DataFrame) -> DataFrame:
     """``(1 - daily_rows / raw_rows) * 100``, comparing rows; null on empty input.
-
-    The two counts are scalar subqueries, each computed once.
-    """
-    raw_rows = raw.select(F.count(F.lit(1))).scalar()
-    daily_rows = daily.select(F.count(F.lit(1))).scalar()
-    one = raw.sparkSession.range(1)
-    return one.select(
-        raw_rows.alias("raw_rows"),
-        daily_rows.alias("daily_rows"),
-        ((F.lit(1.0) - F.try_divide(daily_rows.cast("double"), raw_rows.cast("double"))) * 100).alias(
+    Both counts come from one pass over the raw rows."""
+    counts = etl_stage_counts(raw)
+    return counts.select(
+        F.col("raw_rows").cast("long").alias("raw_rows"),
+        F.col("daily_rows").cast("long").alias("daily_rows"),
+        ((F.lit(1.0) - F.try_divide(F.col("daily_rows").cast("double"), F.col("raw_rows").cast("double"))) * 100).alias(
             "storage_reduction"
         ),
     )

@@ -124,13 +124,11 @@ def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _txns(spark, data_dir)
-    enriched = enrich.enrich_transactions(raw)
-    return aggregates.stage_row_counts(raw, enriched, aggregates.daily_metrics(enriched))
+    return aggregates.stage_row_counts(_txns(spark, data_dir))
 
 
 def storage_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.storage_reduction(_txns(spark, data_dir), _daily(spark, data_dir))
+    return aggregates.storage_reduction(_txns(spark, data_dir))
 
 
 def estimate_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,12 +75,11 @@ def test_product_metrics_drop_null_products_and_zero_fill_sums(spark):
 
 def test_storage_reduction_and_empty_input(spark):
     raw = edge_frame(spark)
-    daily = aggregates.daily_metrics(enrich.enrich_transactions(raw))
-    (r,) = aggregates.storage_reduction(raw, daily).collect()
+    (r,) = aggregates.storage_reduction(raw).collect()
     assert (r["raw_rows"], r["daily_rows"]) == (6, 2)
     assert r["storage_reduction"] == pytest.approx(66.6666666667)
     empty = edge_frame(spark, [])
-    (e,) = aggregates.storage_reduction(empty, aggregates.daily_metrics(enrich.enrich_transactions(empty))).collect()
+    (e,) = aggregates.storage_reduction(empty).collect()
     assert e["raw_rows"] == 0 and e["storage_reduction"] is None
 
 
@@ -90,10 +89,11 @@ def test_estimate_size(spark):
 
 
 def test_stage_counts(spark):
-    raw = edge_frame(spark)
-    enriched = enrich.enrich_transactions(raw)
-    counts = {r["stage"]: r["row_count"] for r in aggregates.stage_row_counts(raw, enriched, aggregates.daily_metrics(enriched)).collect()}
-    assert counts == {"raw": 6, "enriched": 4, "daily": 2}
+    rows = EDGE_ROWS + [(8, 1, 1, 5.0, 1.0, ts("2024-01-01"), None), (9, 1, 1, -5.0, 1.0, ts("2024-01-01"), "2024-02-02")]
+    counts = {r["stage"]: r["row_count"] for r in aggregates.stage_row_counts(edge_frame(spark, rows)).collect()}
+    assert counts == {"raw": 8, "enriched": 5, "daily": 3}
+    empty = {r["stage"]: r["row_count"] for r in aggregates.stage_row_counts(edge_frame(spark, [])).collect()}
+    assert empty == {"raw": 0, "enriched": 0, "daily": 0}
 
 
 def test_utc_day_ignores_session_time_zone(spark):
