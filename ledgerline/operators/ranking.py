@@ -18,6 +18,14 @@ from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 
 TOP_K_IN_MEMORY = 10_000
 
+# The final merge of a top-k takes n rows from every input partition. When that
+# would exceed SINGLE_MERGE_ROWS, groups of FAN_IN partitions are first reduced
+# to n rows each. Spark plans ``row_number() <= n`` per group as a partial
+# limit inside each map task, for n up to its window group limit threshold.
+SINGLE_MERGE_ROWS = 2_000_000
+FAN_IN = 256
+WINDOW_GROUP_LIMIT = 1000
+
 
 def check_limit(n, name: str = "n") -> int:
     """Validate a row limit: a non-negative integer."""
@@ -58,15 +66,28 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
+def _reduce_partition_groups(df: DataFrame, n: int, order: Sequence[Column], fan_in: int) -> DataFrame:
+    group = "_ll_group"
+    rank = "_ll_rank"
+    grouped = df.withColumn(group, F.floor(F.spark_partition_id() / fan_in))
+    ranked = grouped.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col(rank) <= n).drop(group, rank)
+
+
 def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``, returned in that order."""
     check_limit(n)
     if n == 0:
         return df.limit(0)
-    if n <= TOP_K_IN_MEMORY:
-        return df.orderBy(*order).limit(n)
-    ranked = with_position(df, order, "_ll_position")
-    return ranked.filter(F.col("_ll_position") <= n).orderBy("_ll_position").drop("_ll_position")
+    if n > TOP_K_IN_MEMORY:
+        ranked = with_position(df, order, "_ll_position")
+        return ranked.filter(F.col("_ll_position") <= n).orderBy("_ll_position").drop("_ll_position")
+    if n <= WINDOW_GROUP_LIMIT:
+        partitions = df.rdd.getNumPartitions()
+        while partitions * n > SINGLE_MERGE_ROWS:
+            df = _reduce_partition_groups(df, n, order, FAN_IN)
+            partitions = max(1, -(-partitions // FAN_IN))
+    return df.orderBy(*order).limit(n)
 
 
 def ranked_top(df: DataFrame, n: int, order: Sequence[Column], name: str = "rank") -> DataFrame:

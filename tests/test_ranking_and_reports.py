@@ -100,3 +100,13 @@ def test_product_report_sample_scope_uses_sample_only(spark):
     enriched = enrich.enrich_transactions(edge_frame(spark, rows))
     scoped = {r["product_id"]: r["transaction_count"] for r in reports.product_report_sample_scope(enriched, 10).collect()}
     assert sum(scoped.values()) == 100
+
+
+def test_partition_group_reduction_keeps_the_exact_top(spark, monkeypatch):
+    df = spark.range(0, 20000, numPartitions=40).select((F.col("id") * 7919 % 20011).alias("k"), "id")
+    order = [F.col("k").asc(), F.col("id").asc()]
+    plain = [tuple(r) for r in df.orderBy(*order).limit(50).collect()]
+    monkeypatch.setattr(ranking, "SINGLE_MERGE_ROWS", 100)
+    monkeypatch.setattr(ranking, "FAN_IN", 4)
+    reduced = ranking.top_rows(df, 50, order)
+    assert [tuple(r) for r in reduced.collect()] == plain
