@@ -73,3 +73,17 @@ def test_watermark_drops_sales_later_than_the_allowance(spark, scratch):
     assert by_day["2024-01-02"]["total_revenue"] == 10.0
     assert "2024-01-09" not in by_day
     assert by_day["2024-01-01"]["unique_customers"] == 1
+
+
+def test_daily_stream_compaction_keeps_exact_results(spark, scratch, monkeypatch):
+    from ledgerline.streaming import daily_stream
+
+    monkeypatch.setattr(daily_stream, "COMPACT_EVERY", 2)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    rows = EDGE_ROWS + LATE
+    for i, row in enumerate(rows):
+        land(spark, [row, row], landing, f"f{i}")
+    result = stream_daily_metrics(spark, landing + "/*", out, ckpt, max_files_per_trigger=1)
+    expected = aggregates.daily_metrics(enrich.enrich_transactions(edge_frame(spark, rows + rows)))
+    assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
+    assert os.listdir(os.path.join(ckpt, "state", "compact"))
