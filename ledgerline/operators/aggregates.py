@@ -14,9 +14,11 @@ from ledgerline.functions.columns import is_positive_revenue
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 
-# Relative standard deviation of the distinct-count sketch: about 1% error,
-# so 5% is five standard deviations away.
-APPROX_DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2%, i.e. 4,096
+# registers per day and column. A 5% error is 2.5 standard deviations (about
+# 99% of days within it) and 15% is 7.5, while the sketch stays a quarter of
+# the size of a 1% one in every partial aggregate.
+APPROX_DISTINCT_RSD = 0.02
 
 
 def _additive_daily_aggs():
