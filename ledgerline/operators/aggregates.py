@@ -139,7 +139,7 @@ def estimate_size(df: DataFrame, bytes_per_row: int = 1000) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over views named like the tables).
+# Expected results as SQL (DuckDB dialect, over views named like the tables).
 # Daily metrics over any enriched relation, given as {enriched}.
 DAILY_METRICS_OVER_SQL = """
 SELECT date,

@@ -95,7 +95,7 @@ def transaction_id_conflicts(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named txns).
+# Expected results as SQL (DuckDB dialect, over a view named txns).
 DEDUP_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txns"
 
 QUARANTINE_REASON_SQL = """

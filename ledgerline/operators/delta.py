@@ -83,7 +83,7 @@ def apply_daily_refresh(spark: SparkSession, metrics_root: str, base: DataFrame,
     return versioned.commit_version(refresh_daily_metrics(stored, base, delivery), metrics_root)
 
 
-# Reference SQL (DuckDB dialect, over views txns and txns_delta).
+# Expected results as SQL (DuckDB dialect, over views txns and txns_delta).
 MERGE_TRANSACTION_DELTA_SQL = """
 SELECT * FROM txns t
 WHERE t.transaction_id IS NULL

@@ -58,7 +58,7 @@ def enrich_transactions(df: DataFrame, as_of: dt.date | str | None = None) -> Da
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named txns) stating what the row
+# Expected results as SQL (DuckDB dialect, over a view named txns) stating what the row
 # steps return; the tests compare the DataFrame results with it.
 POSITIVE_REVENUE_SQL = "SELECT * FROM txns WHERE revenue > 0 AND NOT isnan(revenue)"
 

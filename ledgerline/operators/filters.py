@@ -47,7 +47,7 @@ def conform_schema(df: DataFrame, schema: T.StructType = DAILY_METRICS_SCHEMA) -
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Reference SQL (DuckDB dialect) with the default parameters: no threshold
+# Expected results as SQL (DuckDB dialect) with the default parameters: no threshold
 # keeps every day; the conformed table is the daily metrics as they are.
 FILTER_MIN_REVENUE_SQL = DAILY_METRICS_SQL
 

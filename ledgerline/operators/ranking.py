@@ -139,7 +139,7 @@ def sample_rows(enriched: DataFrame, n: int = 100) -> DataFrame:
     return top_rows(enriched, n, sample_order([c for c in keys if c in enriched.columns] + rest))
 
 
-# Reference SQL (DuckDB dialect) for the default limits.
+# Expected results as SQL (DuckDB dialect) for the default limits.
 SAMPLE_ROWS_SQL = f"""
 SELECT * FROM ({ENRICH_TRANSACTIONS_SQL}) AS e
 ORDER BY transaction_id ASC NULLS FIRST, product_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,

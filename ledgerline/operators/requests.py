@@ -133,7 +133,7 @@ def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
     return slots.join(side, "_slot").select("request_id", *PRODUCT_METRICS_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect, over views txns and report_requests). It
+# Expected results as SQL (DuckDB dialect, over views txns and report_requests). It
 # answers each request by brute force, which is fine for a check.
 INVALID_REQUESTS_SQL = """
 SELECT request_id, endpoint, reason FROM (

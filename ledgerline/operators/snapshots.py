@@ -147,7 +147,7 @@ def status_history(listing: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named landed_files). The first
+# Expected results as SQL (DuckDB dialect, over a view named landed_files). The first
 # part splits the distinct keys into folders and marks data files.
 SNAPSHOT_OBJECTS_SQL = """
 WITH keys AS (

@@ -209,7 +209,7 @@ def enrich_benchmark(spark: SparkSession, source: str, as_of: dt.date | str | No
     return BenchmarkResult(rows, seconds)
 
 
-# Reference SQL (DuckDB dialect, over a view named txns). The ETL returns the
+# Expected results as SQL (DuckDB dialect, over a view named txns). The ETL returns the
 # daily metrics; the benchmark the number of enriched rows; the scheduled run
 # its one summary row, dated today.
 DAILY_ETL_SQL = DAILY_METRICS_SQL

@@ -62,6 +62,6 @@ def pipeline_status(report: DataFrame, daily_name: str = "daily_metrics", sample
     )
 
 
-# Reference SQL (DuckDB dialect): a run whose two outputs were both written
+# Expected results as SQL (DuckDB dialect): a run whose two outputs were both written
 # reports both present and 'completed'.
 PIPELINE_STATUS_SQL = "SELECT true AS daily_metrics, true AS sample_data, 'completed' AS etl_status"

@@ -49,7 +49,7 @@ def product_report_sample_scope(enriched: DataFrame, top_n: int = 10, sample: in
     return top_products(product_metrics(sample_rows(enriched, sample)), top_n)
 
 
-# Reference SQL (DuckDB dialect) for the default parameters.
+# Expected results as SQL (DuckDB dialect) for the default parameters.
 DAILY_REPORT_SQL = f"""
 SELECT *, COUNT(*) OVER () AS records_returned
 FROM (SELECT * FROM ({DAILY_METRICS_SQL}) AS d ORDER BY date DESC NULLS LAST LIMIT 7) AS latest

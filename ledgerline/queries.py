@@ -279,7 +279,7 @@ def pipeline_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pipeline_status(report)
 
 
-# Reference SQL (DuckDB dialect) for the queries composed here.
+# Expected results as SQL (DuckDB dialect) for the queries composed here.
 READ_TRANSACTIONS_SQL = "SELECT * FROM txns"
 
 DAILY_METRICS_CLEAN_SQL = aggregates.DAILY_METRICS_OVER_SQL.format(
