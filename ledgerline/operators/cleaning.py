@@ -75,6 +75,39 @@ def quarantine_invalid_transactions(
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
+OUTLIER_FACTOR = 1000.0
+# Rank accuracy of the median sketch: within 0.1% of the rows of the true median.
+MEDIAN_ACCURACY = 1_000
+
+
+def revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Positive-revenue sales whose revenue is more than ``factor`` times the
+    median revenue of their product, with that median and the ratio.
+
+    Such sales are usually amounts recorded in the wrong unit, and a few of
+    them dominate a day's revenue. The median per product is a quantile sketch
+    (``percentile_approx``), merged map-side, so a product holding a large share
+    of all sales never gathers its values in one task; with a factor of 1000 an
+    approximate median changes no verdict but those within a hair of the bound.
+    Sales without a product are not judged.
+    """
+    if factor <= 0:
+        raise ValueError("factor must be positive")
+    positive = df.filter(F.coalesce(is_positive_revenue("revenue"), F.lit(False)) & F.col("product_id").isNotNull())
+    medians = positive.groupBy("product_id").agg(
+        F.percentile_approx("revenue", 0.5, accuracy).cast("double").alias("median_revenue")
+    )
+    return (
+        positive.join(medians, "product_id")
+        .filter(F.col("revenue") > F.lit(factor) * F.col("median_revenue"))
+        .select(
+            *TRANSACTION_COLUMNS,
+            "median_revenue",
+            (F.col("revenue").cast("double") / F.col("median_revenue")).alias("ratio"),
+        )
+    )
+
+
 def transaction_id_conflicts(df: DataFrame) -> DataFrame:
     """Ids delivered as two or more distinct rows, with their row and version counts.
 

@@ -90,6 +90,10 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
 
+def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.revenue_outliers(_txns(spark, data_dir))
+
+
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.transaction_id_conflicts(_txns(spark, data_dir))
 

@@ -99,3 +99,14 @@ def test_delta_laws_on_the_odd_tables(spark):
     joined = clean.alias("c").join(full.alias("f"), F.col("c.date").eqNullSafe(F.col("f.date")))
     assert joined.filter("c.transaction_count > f.transaction_count").count() == 0
     assert joined.filter("c.unique_products != f.unique_products OR c.unique_customers != f.unique_customers").count() == 0
+
+
+def test_revenue_outliers_against_exact_medians(spark):
+    rows = [(i, 1, 1, 10.0 + i % 5, 1.0, ts("2024-01-01"), "2024-01-01") for i in range(200)]
+    rows += [(900, 1, 1, 120000.0, 1.0, ts("2024-01-01"), "2024-01-01"), (901, 1, 1, 11000.0, 1.0, ts("2024-01-01"), "2024-01-01")]
+    rows += [(902, 2, 1, 5.0, 1.0, ts("2024-01-01"), "2024-01-01"), (903, None, 1, 1e9, 1.0, ts("2024-01-01"), "2024-01-01")]
+    rows += [(904, 1, 1, float("nan"), 1.0, ts("2024-01-01"), "2024-01-01")]
+    got = cleaning.revenue_outliers(edge_frame(spark, rows)).collect()
+    assert [r["transaction_id"] for r in got] == [900]
+    assert got[0]["median_revenue"] == 12.0 and got[0]["ratio"] == 10000.0
+    assert cleaning.revenue_outliers(edge_frame(spark, rows), factor=900).count() == 2
