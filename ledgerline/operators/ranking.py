@@ -36,33 +36,39 @@ def check_limit(n, name: str = "n") -> int:
     return n
 
 
+ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order``, computed without a single-task window.
 
-    The rows are range-partitioned and sorted, each row gets its number within
-    its partition, and each partition's offset is the count of rows in the
-    partitions before it (a table of one row per partition). The sorted rows
-    are checkpointed first, so the partition each row sits in is fixed and
-    survives executor loss. Rows equal in ``order`` get distinct positions in an
-    arbitrary but fixed order.
+    The rows are range-partitioned and sorted, then checkpointed, which fixes
+    each row's partition and its place inside it (and survives executor loss).
+    ``monotonically_increasing_id`` then yields, with no shuffle, the partition
+    index and the row's index within it; a partition's offset is the count of
+    rows in the partitions before it, from a table of one row per partition.
+    Rows equal in ``order`` get distinct positions in an arbitrary but fixed
+    order.
     """
-    part = "_ll_part"
-    local = "_ll_local"
-    sorted_rows = df.orderBy(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
-    numbered = sorted_rows.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
-    sizes = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("_ll_rows"))
+    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    tagged = sorted_rows.withColumn("_ll_id", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright(F.col("_ll_id"), ROW_BITS).alias("_ll_part"),
+        (F.col("_ll_id") - F.shiftleft(F.shiftright(F.col("_ll_id"), ROW_BITS), ROW_BITS) + 1).alias("_ll_local"),
+    )
+    sizes = tagged.groupBy("_ll_part").agg(F.count(F.lit(1)).alias("_ll_rows"))
     offsets = sizes.select(
-        part,
+        "_ll_part",
         F.coalesce(
-            F.sum("_ll_rows").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_ll_rows").over(Window.orderBy("_ll_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_ll_offset"),
     )
     # One row per partition: a bounded broadcast.
     return (
-        numbered.join(F.broadcast(offsets), part)
-        .withColumn(name, F.col("_ll_offset") + F.col(local))
-        .drop(part, local, "_ll_offset")
+        tagged.join(F.broadcast(offsets), "_ll_part")
+        .withColumn(name, F.col("_ll_offset") + F.col("_ll_local"))
+        .drop("_ll_id", "_ll_part", "_ll_local", "_ll_offset")
     )
 
 

@@ -1,9 +1,10 @@
 """Answering the logged analytics requests in bulk, and finding the invalid ones.
 
 The request log grows with traffic; the daily metrics have one row per day
-label and the product ranking one row per product. Every request is answered by
-narrow work on its own row or by an equi-join, so the work grows with the
-answer, never with requests times days.
+label and the product ranking one row per product. Requests are answered by
+narrow work on their own rows or by an equi-join on rank slots, so no
+(request, day) or (request, product) pairs beyond the answer are ever
+materialised or shuffled.
 """
 
 from __future__ import annotations
