@@ -2,7 +2,8 @@
 (``txns``, ``txns_delta``, ``landed_files``, ``report_requests``).
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Parameters take their
-documented defaults; run dates and ``as_of`` default to the current UTC date.
+documented defaults; run dates and ``as_of`` are the current UTC date, taken
+once per query, whatever the session time zone.
 Queries that write (snapshots, versioned tables, ETL outputs) write under a
 fresh folder of the session's shared scratch root (``spark.checkpoint.dir``).
 """
@@ -31,8 +32,8 @@ def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "txns")
 
 
-def _enriched(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return enrich.enrich_transactions(_txns(spark, data_dir), as_of)
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.enrich_transactions(_txns(spark, data_dir), today())
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_processing_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.with_processing_date(_txns(spark, data_dir))
+    return enrich.with_processing_date(_txns(spark, data_dir), today())
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +116,12 @@ def daily_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_metrics_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped = cleaning.dedup_transactions(_txns(spark, data_dir))
-    return aggregates.daily_metrics(enrich.enrich_transactions(deduped))
+    return aggregates.daily_metrics(enrich.enrich_transactions(deduped, today()))
 
 
 def daily_metrics_utc_day(spark: SparkSession, data_dir: str) -> DataFrame:
     relabelled = enrich.with_date_key(_txns(spark, data_dir))
-    return aggregates.daily_metrics(enrich.enrich_transactions(relabelled))
+    return aggregates.daily_metrics(enrich.enrich_transactions(relabelled, today()))
 
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def daily_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _etl_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    enriched = _enriched(spark, data_dir, today())
+    enriched = _enriched(spark, data_dir)
     return {
         etl.DAILY_DATASET: aggregates.daily_metrics(enriched),
         etl.SAMPLE_DATASET: ranking.sample_rows(enriched, etl.SAMPLE_SIZE),

@@ -33,12 +33,15 @@ def build_session(app_name: str = "ledgerline", master: str | None = None, conf:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    It is read from the session. Only when the setting is absent (a local test
-    session) a fresh local folder is made and set, so reliable checkpoints and
-    intermediate tables always have a home.
+    It is read from the session. Only when the setting is absent and the
+    session runs in local mode (a test) a fresh local folder is made and set;
+    on a cluster a missing setting is an error, because executors on other
+    machines could not see a local folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
