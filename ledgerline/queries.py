@@ -191,9 +191,11 @@ def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_transaction_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The merged table is committed as a new version of a versioned table, in
+    # one write: readers of that table see the old or the new version.
     root = scratch_path(spark, "sales-table")
-    versioned.commit_version(_txns(spark, data_dir), root)
-    delta.upsert_delivery(spark, root, load(spark, data_dir, "txns_delta"))
+    merged = delta.merge_transaction_delta(_txns(spark, data_dir), load(spark, data_dir, "txns_delta"))
+    versioned.commit_version(merged, root)
     return versioned.read_current(spark, root)
 
 
