@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_positive_revenue, utc_day
-from ledgerline.schemas import TRANSACTION_COLUMNS
+from ledgerline.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from ledgerline.session import join_path
+from ledgerline.sources import files
 
 REASON_MISSING_ID = "missing_transaction_id"
 REASON_REVENUE = "revenue_not_positive"
@@ -44,35 +45,39 @@ def tag_invalid_transactions(df: DataFrame) -> DataFrame:
     return df.select(*TRANSACTION_COLUMNS, quarantine_reason().alias("reason"))
 
 
-def quarantine_invalid_transactions(
-    df: DataFrame, clean_path: str, quarantine_path: str, compression: str = "snappy"
-) -> tuple[DataFrame, DataFrame]:
-    """Split sales into a clean table (valid rows, stored columns) and a
-    quarantine table (invalid rows with their reason); both folders are replaced.
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
-    The tagged rows are persisted so the source is scanned once for both
-    writes; lost blocks are recomputed from the source.
-    Returns both tables read back.
+
+def quarantine_invalid_transactions(df: DataFrame, root: str, compression: str = "snappy") -> tuple[DataFrame, DataFrame]:
+    """Split sales into a clean table (valid rows, stored columns) at
+    ``<root>/outcome=clean`` and a quarantine table (invalid rows with their
+    reason) at ``<root>/outcome=quarantine``, replacing both.
+
+    One scan and one write: the tagged rows are written partitioned by outcome,
+    so nothing is cached and the source is read once. Returns both tables read
+    back.
     """
-    tagged = tag_invalid_transactions(df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            tagged.filter(F.col("reason").isNull())
-            .select(*TRANSACTION_COLUMNS)
-            .write.mode("overwrite")
-            .option("compression", compression)
-            .parquet(clean_path)
-        )
-        (
-            tagged.filter(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .option("compression", compression)
-            .parquet(quarantine_path)
-        )
-    finally:
-        tagged.unpersist()
     spark = df.sparkSession
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    outcome = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    (
+        tag_invalid_transactions(df)
+        .withColumn("outcome", outcome)
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .option("compression", compression)
+        .parquet(root)
+    )
+
+    empty = spark.createDataFrame([], TRANSACTION_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
+
+    def read_part(name: str, columns: list[str]) -> DataFrame:
+        # An outcome without rows writes no folder.
+        path = join_path(root, f"outcome={name}")
+        source = spark.read.parquet(path) if files.exists(spark, path) else empty
+        return source.select(*columns)
+
+    return read_part(CLEAN, TRANSACTION_COLUMNS), read_part(QUARANTINE, TRANSACTION_COLUMNS + ["reason"])
 
 
 OUTLIER_FACTOR = 1000.0

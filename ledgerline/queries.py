@@ -84,10 +84,7 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "quarantine")
-    clean, held = cleaning.quarantine_invalid_transactions(
-        _txns(spark, data_dir), join_path(root, "clean"), join_path(root, "quarantine")
-    )
+    clean, held = cleaning.quarantine_invalid_transactions(_txns(spark, data_dir), scratch_path(spark, "quarantine"))
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
 

@@ -35,11 +35,13 @@ def test_quarantine_reasons_and_tables(spark, scratch):
     assert tagged[(7, "2024-01-08")] == "date_mismatch"
     assert tagged[(8, None)] == "revenue_not_positive"
     assert tagged[(1, "2024-01-01")] is None
-    clean, held = cleaning.quarantine_invalid_transactions(
-        edge_frame(spark, rows), os.path.join(scratch, "clean"), os.path.join(scratch, "held")
-    )
+    clean, held = cleaning.quarantine_invalid_transactions(edge_frame(spark, rows), os.path.join(scratch, "split"))
     assert clean.count() == 3 and "reason" not in clean.columns
     assert held.count() == len(rows) - 3 and held.filter(F.col("reason").isNull()).count() == 0
+    folders = {n for n in os.listdir(os.path.join(scratch, "split")) if n.startswith("outcome=")}
+    assert folders == {"outcome=clean", "outcome=quarantine"}
+    only_valid, none_held = cleaning.quarantine_invalid_transactions(edge_frame(spark, rows[:1]), os.path.join(scratch, "one"))
+    assert only_valid.count() == 1 and none_held.count() == 0 and "reason" in none_held.columns
 
 
 def test_merge_replaces_ids_keeps_nulls_and_is_idempotent(spark):
