@@ -103,7 +103,7 @@ def ranked_top(df: DataFrame, n: int, order: Sequence[Column], name: str = "rank
         return df.limit(0).withColumn(name, F.lit(None).cast("long"))
     if n <= TOP_K_IN_MEMORY:
         # At most TOP_K_IN_MEMORY rows reach this window.
-        top = df.orderBy(*order).limit(n)
+        top = top_rows(df, n, order)
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return with_position(df, order, name).filter(F.col(name) <= n)
 
