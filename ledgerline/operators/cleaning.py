@@ -85,26 +85,35 @@ OUTLIER_FACTOR = 1000.0
 MEDIAN_ACCURACY = 1_000
 
 
-def revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Positive-revenue sales whose revenue is more than ``factor`` times the
-    median revenue of their product, with that median and the ratio.
+def flag_revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Every sale, plus ``median_revenue`` of its product and ``is_outlier``:
+    positive revenue more than ``factor`` times that median.
 
     Such sales are usually amounts recorded in the wrong unit, and a few of
     them dominate a day's revenue. The median per product is a quantile sketch
     (``percentile_approx``), merged map-side, so a product holding a large share
     of all sales never gathers its values in one task; with a factor of 1000 an
     approximate median changes no verdict but those within a hair of the bound.
-    Sales without a product are not judged.
+    Sales without a product, or without positive revenue, are never outliers.
     """
     if factor <= 0:
         raise ValueError("factor must be positive")
-    positive = df.filter(F.coalesce(is_positive_revenue("revenue"), F.lit(False)) & F.col("product_id").isNotNull())
-    medians = positive.groupBy("product_id").agg(
-        F.percentile_approx("revenue", 0.5, accuracy).cast("double").alias("median_revenue")
+    positive = F.coalesce(is_positive_revenue("revenue"), F.lit(False))
+    medians = (
+        df.filter(positive & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.percentile_approx("revenue", 0.5, accuracy).cast("double").alias("median_revenue"))
     )
+    flagged = df.select(*TRANSACTION_COLUMNS).join(medians, "product_id", "left")
+    outlier = positive & F.coalesce(F.col("revenue") > F.lit(factor) * F.col("median_revenue"), F.lit(False))
+    return flagged.select(*TRANSACTION_COLUMNS, "median_revenue", outlier.alias("is_outlier"))
+
+
+def revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """The outlying sales with their product's median revenue and the ratio."""
     return (
-        positive.join(medians, "product_id")
-        .filter(F.col("revenue") > F.lit(factor) * F.col("median_revenue"))
+        flag_revenue_outliers(df, factor, accuracy)
+        .filter(F.col("is_outlier"))
         .select(
             *TRANSACTION_COLUMNS,
             "median_revenue",
@@ -113,6 +122,11 @@ def revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: in
     )
 
 
+def without_revenue_outliers(df: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Every sale except the outlying ones, columns unchanged."""
+    return flag_revenue_outliers(df, factor, accuracy).filter(~F.col("is_outlier")).select(*TRANSACTION_COLUMNS)
+
+
 def transaction_id_conflicts(df: DataFrame) -> DataFrame:
     """Ids delivered as two or more distinct rows, with their row and version counts.
 

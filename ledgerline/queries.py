@@ -92,6 +92,11 @@ def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.revenue_outliers(_txns(spark, data_dir))
 
 
+def daily_metrics_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = cleaning.without_revenue_outliers(_txns(spark, data_dir))
+    return aggregates.daily_metrics(enrich.enrich_transactions(kept, today()))
+
+
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.transaction_id_conflicts(_txns(spark, data_dir))
 

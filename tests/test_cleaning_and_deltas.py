@@ -112,3 +112,14 @@ def test_revenue_outliers_against_exact_medians(spark):
     assert [r["transaction_id"] for r in got] == [900]
     assert got[0]["median_revenue"] == 12.0 and got[0]["ratio"] == 10000.0
     assert cleaning.revenue_outliers(edge_frame(spark, rows), factor=900).count() == 2
+
+
+def test_without_outliers_keeps_every_other_row(spark):
+    rows = [(i, 1, 1, 10.0 + i % 5, 1.0, ts("2024-01-01"), "2024-01-01") for i in range(200)]
+    rows += [(900, 1, 1, 120000.0, 1.0, ts("2024-01-02"), "2024-01-02"), (903, None, 1, 1e9, 1.0, ts("2024-01-01"), "2024-01-01")]
+    rows += [(904, 1, 1, -3.0, 1.0, ts("2024-01-01"), "2024-01-01"), (904, 1, 1, -3.0, 1.0, ts("2024-01-01"), "2024-01-01")]
+    kept = cleaning.without_revenue_outliers(edge_frame(spark, rows))
+    assert kept.count() == len(rows) - 1
+    assert kept.filter("transaction_id = 900").count() == 0
+    daily = {r["date"] for r in aggregates.daily_metrics(enrich.enrich_transactions(kept)).collect()}
+    assert daily == {"2024-01-01"}
