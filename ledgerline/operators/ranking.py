@@ -80,6 +80,13 @@ def _reduce_partition_groups(df: DataFrame, n: int, order: Sequence[Column], fan
     return ranked.filter(F.col(rank) <= n).drop(group, rank)
 
 
+def estimated_partitions(df: DataFrame) -> int:
+    """Scan tasks a plan starts from: its input files (each at least one split),
+    and at least the default parallelism. Taken from the plan alone; nothing is
+    executed."""
+    return max(len(df.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``, returned in that order."""
     check_limit(n)
@@ -89,7 +96,7 @@ def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
         ranked = with_position(df, order, "_ll_position")
         return ranked.filter(F.col("_ll_position") <= n).orderBy("_ll_position").drop("_ll_position")
     if n <= WINDOW_GROUP_LIMIT:
-        partitions = df.rdd.getNumPartitions()
+        partitions = estimated_partitions(df)
         while partitions * n > SINGLE_MERGE_ROWS:
             df = _reduce_partition_groups(df, n, order, FAN_IN)
             partitions = max(1, -(-partitions // FAN_IN))
