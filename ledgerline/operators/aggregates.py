@@ -116,14 +116,24 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(stages))
 
 
-def storage_reduction(raw: DataFrame) -> DataFrame:
+def storage_reduction(raw: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """``(1 - daily_rows / raw_rows) * 100``, comparing rows; null on empty input.
-    Both counts come from one pass over the raw rows."""
-    counts = etl_stage_counts(raw)
+
+    Without ``daily`` both counts come from one pass over the raw rows. Given
+    an already computed (or written) daily table, its rows are counted instead
+    of aggregating the raw rows again; each count is a scalar subquery.
+    """
+    if daily is None:
+        counts = etl_stage_counts(raw)
+        raw_rows, daily_rows = F.col("raw_rows"), F.col("daily_rows")
+    else:
+        counts = raw.sparkSession.range(1)
+        raw_rows = raw.select(F.count(F.lit(1))).scalar()
+        daily_rows = daily.select(F.count(F.lit(1))).scalar()
     return counts.select(
-        F.col("raw_rows").cast("long").alias("raw_rows"),
-        F.col("daily_rows").cast("long").alias("daily_rows"),
-        ((F.lit(1.0) - F.try_divide(F.col("daily_rows").cast("double"), F.col("raw_rows").cast("double"))) * 100).alias(
+        raw_rows.cast("long").alias("raw_rows"),
+        daily_rows.cast("long").alias("daily_rows"),
+        ((F.lit(1.0) - F.try_divide(daily_rows.cast("double"), raw_rows.cast("double"))) * 100).alias(
             "storage_reduction"
         ),
     )

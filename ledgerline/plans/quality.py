@@ -62,6 +62,13 @@ def pipeline_status(report: DataFrame, daily_name: str = "daily_metrics", sample
     )
 
 
+def etl_status(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The pipeline status straight from the output folders: the quality
+    report of ``paths`` (keys ``daily_metrics`` and ``sample_data``), reduced to
+    one row."""
+    return pipeline_status(data_quality_report(spark, paths))
+
+
 # Expected results as SQL (DuckDB dialect): a run whose two outputs were both written
 # reports both present and 'completed'.
 PIPELINE_STATUS_SQL = "SELECT true AS daily_metrics, true AS sample_data, 'completed' AS etl_status"

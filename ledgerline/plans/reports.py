@@ -36,9 +36,12 @@ def daily_report(daily: DataFrame, days: int = 7, min_revenue: float | None = No
     return picked.select(*DAILY_METRICS_COLUMNS, returned.alias("records_returned"))
 
 
-def product_report(enriched: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` products by total revenue over all enriched sales."""
+def product_report(enriched: DataFrame, top_n: int = 10, sample: int | None = None) -> DataFrame:
+    """The ``top_n`` products by total revenue over all enriched sales, or over
+    the first ``sample`` enriched sales when a sample size is given."""
     check_limit(top_n, "top_n")
+    if sample is not None:
+        return product_report_sample_scope(enriched, top_n, sample)
     return top_products(product_metrics(enriched), top_n)
 
 

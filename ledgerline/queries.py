@@ -284,8 +284,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def pipeline_status(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "status")
     run = etl.daily_etl(spark, table_path(data_dir, "txns"), join_path(root, "out"), join_path(root, "published"), today())
-    report = quality.data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
-    return quality.pipeline_status(report)
+    return quality.etl_status(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
 
 
 # Expected results as SQL (DuckDB dialect) for the queries composed here.

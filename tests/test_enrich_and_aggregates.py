@@ -81,6 +81,8 @@ def test_storage_reduction_and_empty_input(spark):
     empty = edge_frame(spark, [])
     (e,) = aggregates.storage_reduction(empty).collect()
     assert e["raw_rows"] == 0 and e["storage_reduction"] is None
+    daily = aggregates.daily_metrics(enrich.enrich_transactions(raw))
+    assert tuple(aggregates.storage_reduction(raw, daily).first()) == tuple(r)
 
 
 def test_estimate_size(spark):

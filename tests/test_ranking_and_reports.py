@@ -100,6 +100,8 @@ def test_product_report_sample_scope_uses_sample_only(spark):
     enriched = enrich.enrich_transactions(edge_frame(spark, rows))
     scoped = {r["product_id"]: r["transaction_count"] for r in reports.product_report_sample_scope(enriched, 10).collect()}
     assert sum(scoped.values()) == 100
+    same = {r["product_id"]: r["transaction_count"] for r in reports.product_report(enriched, 10, sample=100).collect()}
+    assert same == scoped
 
 
 def test_partition_group_reduction_keeps_the_exact_top(spark, monkeypatch):

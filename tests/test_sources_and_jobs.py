@@ -100,6 +100,8 @@ def test_quality_report_and_status(spark, scratch):
     assert status["etl_status"] == "completed"
     status = quality.pipeline_status(quality.data_quality_report(spark, {"daily_metrics": good})).first()
     assert status["etl_status"] == "no_data" and status["sample_data"] is False
+    status = quality.etl_status(spark, {"daily_metrics": good, "sample_data": broken}).first()
+    assert (status["daily_metrics"], status["sample_data"], status["etl_status"]) == (True, False, "no_data")
 
 
 def test_daily_etl_and_scheduled_run(spark, scratch):
