@@ -139,3 +139,16 @@ def test_enrich_benchmark_counts_enriched_rows(spark, scratch):
     edge_frame(spark).write.parquet(source)
     result = etl.enrich_benchmark(spark, source)
     assert result.enriched_rows == 4 and result.seconds >= 0
+
+
+def test_read_transactions_rejects_a_folder_with_mixed_file_schemas(spark, scratch):
+    mixed = os.path.join(scratch, "mixed")
+    edge_frame(spark).coalesce(1).write.parquet(os.path.join(mixed, "a"))
+    edge_frame(spark).withColumn("revenue", F.col("revenue").cast("double")).coalesce(1).write.parquet(os.path.join(mixed, "b"))
+    with pytest.raises(Exception):
+        parquet.read_transactions(spark, mixed + "/*").count()
+    extra = os.path.join(scratch, "extra")
+    edge_frame(spark).coalesce(1).write.parquet(os.path.join(extra, "a"))
+    edge_frame(spark).withColumn("note", F.lit("x")).coalesce(1).write.parquet(os.path.join(extra, "b"))
+    with pytest.raises(parquet.SchemaMismatchError):
+        parquet.read_transactions(spark, extra + "/*")
