@@ -87,3 +87,14 @@ def test_daily_stream_compaction_keeps_exact_results(spark, scratch, monkeypatch
     expected = aggregates.daily_metrics(enrich.enrich_transactions(edge_frame(spark, rows + rows)))
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
     assert os.listdir(os.path.join(ckpt, "state", "compact"))
+
+
+def test_state_day_key_separates_empty_and_null_labels(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming.daily_stream import _day_keys, day_key
+
+    df = spark.createDataFrame([("2024-01-05",), ("2024-01-30",), ("",), (None,), ("2024-02-01",)], "date string")
+    keys = [r[0] for r in df.select(day_key(F.col("date"))).collect()]
+    assert keys == ["v2024-01", "v2024-01", "v", "null", "v2024-02"]
+    assert _day_keys(["2024-01-05", "", None]) == ["null", "v", "v2024-01"]
