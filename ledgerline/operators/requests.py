@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
-from ledgerline.operators.ranking import TOP_K_IN_MEMORY, ranked_top, revenue_rank_order
+from ledgerline.operators.ranking import (
+    TOP_K_IN_MEMORY,
+    newest_days_order,
+    ranked_top,
+    revenue_rank_order,
+    with_position,
+)
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 
 DAILY_ENDPOINT = "/analytics/daily"
@@ -72,12 +78,26 @@ def _daily_answers_by_array(wanted: DataFrame, daily: DataFrame) -> DataFrame:
     ).select("request_id", *[F.col("_row")[c].alias(c) for c in DAILY_METRICS_COLUMNS], "records_returned")
 
 
-def _daily_answers_by_join(wanted: DataFrame, daily: DataFrame) -> DataFrame:
-    # Beyond the array bound: answer each distinct parameter pair once, then
-    # join the answers back to the requests (AQE splits a hot pair).
-    pairs = wanted.select("days", "min_revenue").distinct()
+def _daily_answers_by_join(wanted: DataFrame, daily: DataFrame, rows: int) -> DataFrame:
+    # Beyond the array bound. Requests without a revenue filter take rank slots
+    # 1..min(days, rows) and equi-join the daily rows numbered newest first:
+    # output-sized work. Filtered requests are answered once per distinct
+    # parameter pair and joined back (AQE splits a hot pair).
+    numbered = with_position(daily, newest_days_order(), "_slot")
+    open_requests = wanted.filter(F.col("min_revenue").isNull())
+    cap = F.least(F.col("days").cast("long"), F.lit(rows).cast("long"))
+    slots = open_requests.select(
+        "request_id",
+        cap.alias("records_returned"),
+        F.explode(F.when(cap > 0, F.sequence(F.lit(1).cast("long"), cap)).otherwise(F.array().cast("array<long>"))).alias(
+            "_slot"
+        ),
+    )
+    unfiltered = slots.join(numbered, "_slot").select("request_id", *DAILY_METRICS_COLUMNS, "records_returned")
+
+    pairs = wanted.filter(F.col("min_revenue").isNotNull()).select("days", "min_revenue").distinct()
     m = pairs["min_revenue"]
-    cond = m.isNull() | ((daily["total_revenue"] >= m) & ~F.isnan(daily["total_revenue"]))
+    cond = (daily["total_revenue"] >= m) & ~F.isnan(daily["total_revenue"])
     per_pair = Window.partitionBy("days", "min_revenue")
     answers = (
         pairs.join(daily, cond, "inner")
@@ -87,11 +107,13 @@ def _daily_answers_by_join(wanted: DataFrame, daily: DataFrame) -> DataFrame:
         .withColumnRenamed("days", "_days")
         .withColumnRenamed("min_revenue", "_min_revenue")
     )
-    joined = wanted.join(
+    filtered_requests = wanted.filter(F.col("min_revenue").isNotNull())
+    joined = filtered_requests.join(
         answers,
-        (wanted["days"] == answers["_days"]) & wanted["min_revenue"].eqNullSafe(answers["_min_revenue"]),
+        (filtered_requests["days"] == answers["_days"]) & (filtered_requests["min_revenue"] == answers["_min_revenue"]),
     )
-    return joined.select("request_id", *DAILY_METRICS_COLUMNS, "records_returned")
+    filtered = joined.select("request_id", *DAILY_METRICS_COLUMNS, "records_returned")
+    return unfiltered.unionByName(filtered)
 
 
 def daily_report_batch(requests: DataFrame, daily: DataFrame) -> DataFrame:
@@ -101,13 +123,15 @@ def daily_report_batch(requests: DataFrame, daily: DataFrame) -> DataFrame:
     The daily table is checkpointed, then its row count decides the plan: up
     to ``DAILY_ARRAY_MAX_ROWS`` rows it travels to every task as one sorted
     array and each request is answered in place, with no shuffle of requests;
-    beyond that, answers are computed per distinct parameter pair and joined.
+    beyond that, unfiltered requests join rank slots of the numbered daily
+    rows and filtered ones are answered per distinct parameter pair.
     """
     wanted = valid_daily_requests(requests)
     daily = daily.select(*DAILY_METRICS_COLUMNS).checkpoint(eager=True)
-    if daily.count() <= DAILY_ARRAY_MAX_ROWS:
+    rows = daily.count()
+    if rows <= DAILY_ARRAY_MAX_ROWS:
         return _daily_answers_by_array(wanted, daily)
-    return _daily_answers_by_join(wanted, daily)
+    return _daily_answers_by_join(wanted, daily, rows)
 
 
 def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
