@@ -20,3 +20,17 @@ def test_daily_etl_then_reports_from_the_command_line(spark, scratch, capsys):
     assert main(["product-report", "--source", source, "--top-n", "1"]) == 0
     (top,) = capsys.readouterr().out.strip().splitlines()
     assert json.loads(top)["product_id"] == 1
+
+
+def test_scheduled_run_from_the_command_line(spark, scratch, capsys):
+    import pytest
+
+    source = os.path.join(scratch, "raw")
+    edge_frame(spark).write.parquet(source)
+    args = ["--output", os.path.join(scratch, "out"), "--publish", os.path.join(scratch, "pub"), "--run-date", "2024-01-09"]
+    assert main(["scheduled-run", "--source", source, *args]) == 0
+    (row,) = capsys.readouterr().out.strip().splitlines()
+    summary = json.loads(row)
+    assert (summary["raw_rows"], summary["enriched_rows"], summary["status"]) == (6, 4, "completed")
+    with pytest.raises(Exception):
+        main(["scheduled-run", "--source", os.path.join(scratch, "missing"), *args])
