@@ -29,3 +29,17 @@ def test_upsert_scans_the_stored_table_once(spark, capsys):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "txns.parquet" in line]
     assert len(scans) == 1
     assert "LeftAnti" in text
+
+
+def test_request_batches_do_not_shuffle_the_requests(spark, capsys):
+    from ledgerline.operators import requests
+
+    folder = data_dir("sf0.001")
+    txns = spark.read.parquet(os.path.join(folder, "txns.parquet"))
+    log = spark.read.parquet(os.path.join(folder, "report_requests.parquet"))
+    enriched = enrich.enrich_transactions(txns, "2024-01-01")
+    daily_text = plan_text(requests.daily_report_batch(log, aggregates.daily_metrics(enriched)), capsys)
+    main_plan = daily_text.split("Subquery")[0]
+    assert "Exchange" not in main_plan and "Join" not in main_plan
+    product_text = plan_text(requests.product_report_batch(log, aggregates.product_metrics(enriched)), capsys)
+    assert "BroadcastHashJoin" in product_text and "SortMergeJoin" not in product_text
