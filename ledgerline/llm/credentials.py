@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.personal_data import SPANS
-from ledgerline.llm.text import map_rows
+from ledgerline.llm.text import hash_sample, map_rows
 from ledgerline.session import scratch_path
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -147,7 +147,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``<id_col>, spans`` for every row; ``spans`` lists ``kind, start, end`` by place.
 
     The grammar is learned from ``samples`` credentials of each known kind and as
-    many ordinary runs, chosen by checksum from the whole corpus; runs with digits
+    many ordinary runs, chosen by hash from the whole corpus; runs with digits
     don't count as ordinary. Where no credential is known, nothing is added to
     the known patterns. Null and empty texts have no spans."""
     spark = docs.sparkSession
@@ -171,7 +171,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def sample(column: str, kind: str | None = None) -> list[str]:
         values = stored.select(F.explode(column).alias("x")).where(F.lit(True) if kind is None else F.col("x.kind") == kind)
         values = values.select("x.value").where(F.lit(kind is not None) | ~F.col("value").rlike("[0-9]")).distinct()
-        return [r["value"] for r in values.orderBy(F.crc32(F.col("value").cast("binary")), "value").limit(samples).collect()]
+        return [r["value"] for r in hash_sample(values, ["value"], samples, values.count()).collect()]
 
     grammar = learn_grammar({kind: sample("known", kind) for kind in KINDS[:3]}, sample("runs"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.text import map_rows, utf8, words
+from ledgerline.llm.text import hash_sample, map_rows, utf8, words
 from ledgerline.session import scratch_path
 
 END = b""
@@ -213,17 +213,20 @@ def first_chain(sample: list[np.ndarray], unigram: np.ndarray, rounds: int, seed
     return chain
 
 
-def train_chain(encoded: DataFrame, unigram: np.ndarray, sample_size: int = 1500, sample_rounds: int = 25, corpus_rounds: int = 2) -> Chain:
+def train_chain(
+    encoded: DataFrame, unigram: np.ndarray, tokens: int, sample_size: int = 1500, sample_rounds: int = 25, corpus_rounds: int = 2
+) -> Chain:
     """Baum-Welch: first on ``sample_size`` passages, then over all of them."""
 
     def passages(found: Iterator[dict]) -> Iterator[tuple]:
         for row in found:
             for part in segments(row["codes"]):
-                yield zlib.crc32(part.tobytes()), part.tobytes()
+                yield (part.tobytes(),)
 
     codes = encoded.select("codes")
-    parts = map_rows(codes, [T.StructField("place", T.LongType()), T.StructField("part", T.BinaryType())], passages)
-    sample = [np.frombuffer(r["part"], np.uint16) for r in parts.orderBy("place", "part").limit(sample_size).collect()]
+    parts = map_rows(codes, [T.StructField("part", T.BinaryType())], passages)
+    sample = hash_sample(parts, ["part"], sample_size, tokens // SEGMENT)
+    sample = [np.frombuffer(r["part"], np.uint16) for r in sample.collect()]
     chain = first_chain(sample, unigram, sample_rounds)
     for _ in range(corpus_rounds):
 
@@ -270,7 +273,7 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
     path = scratch_path(spark, "encoded-texts")
     map_rows(source, [source.schema["id"], source.schema["learn"], *ENCODED], coded).write.parquet(path)
     encoded = spark.read.parquet(path)
-    chain = train_chain(encoded.where("learn"), lexicon.unigram)
+    chain = train_chain(encoded.where("learn"), lexicon.unigram, lexicon.tokens)
 
     def scored(found: Iterator[dict]) -> Iterator[tuple]:
         def out(held: list[dict]) -> Iterator[tuple]:

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.text import map_rows, utf8, words
+from ledgerline.llm.text import hash_sample, map_rows, utf8, words
 from ledgerline.session import scratch_path
 
-SHARD_SIZE = 20_000
+SHARD_SIZE = 8_000
 SAMPLE_PER_SHARD = 32
 MAX_SAMPLE = 200_000
 LEAF_SIZE = 2000
@@ -164,7 +164,7 @@ def link_prints(prints: DataFrame, max_distance: int) -> DataFrame:
     total = prints.count()
     shards = max(1, round(total / SHARD_SIZE))
     wanted = min(MAX_SAMPLE, shards * SAMPLE_PER_SHARD)
-    sample = prints.orderBy(F.xxhash64("print"), "print").limit(wanted) if shards > 1 else prints.limit(0)
+    sample = hash_sample(prints, ["print"], wanted, total) if shards > 1 else prints.limit(0)
     tree, _ = build_tree(np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64), shards, max_distance)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

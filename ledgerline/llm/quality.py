@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.text import map_rows, utf8
+from ledgerline.llm.text import hash_sample, map_rows, utf8
 
 BUCKETS = 1 << 17
 GRAMS = (2, 4)
@@ -98,7 +98,7 @@ def train(
     are left out; of an id's repeated labels one counts."""
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     chosen = (chosen if where is None else chosen.where(where)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    chosen = hash_sample(chosen, ["id"], max_rows, chosen.count())
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("data")).join(F.broadcast(chosen), "id")
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:

@@ -54,3 +54,13 @@ def _dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def hash_sample(df: DataFrame, by: list[str], size: int, total: int) -> DataFrame:
+    """Up to ``size`` of about ``total`` rows, those with the smallest hash of ``by``.
+
+    Only around four times as many rows pass the first cut, so what the tasks hand
+    over doesn't grow with their number."""
+    part = min(1.0, 4 * size / max(1, total))
+    place = F.shiftrightunsigned(F.xxhash64(*by), 24)
+    return df.where(place <= int(part * (1 << 40))).orderBy(place, *by).limit(size)
