@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerline.session import scratch_path
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 
 
 @dataclass
