@@ -8,6 +8,7 @@ them by segment number, checks the total length and decodes the chunked body.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 
@@ -80,7 +81,7 @@ def page_records(row: dict, segment_bytes: int) -> Iterator[bytes]:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str, html_col: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write one response or revisit per page into WARC files under ``path``.
+    """Write one response or revisit per page into compressed WARC files under ``path``.
 
     Of pages with equal payloads of at least 1000 bytes the one with the largest id
     is stored, and the others revisit it. Null html is an empty payload.
@@ -96,7 +97,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str, html_col: str, segm
             yield from ((record,) for record in page_records(row, segment_bytes))
 
     records = map_rows(source, [T.StructField("record", T.BinaryType())], rows)
-    records.select(F.col("record").cast("string")).write.options(lineSep=RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE).text(path)
+    records.select(F.col("record").cast("string")).write.options(lineSep=RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE, compression="gzip").text(path)
 
 
 RECORD = [
@@ -132,7 +133,7 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """The pages of WARC files given as Spark's ``binaryFile`` rows.
+    """The pages of compressed WARC files given as Spark's ``binaryFile`` rows.
 
     Returns ``page, record_type, refers_to, digest, payload, payload_bytes``. A revisit has no
     payload of its own, only its length and digest. A record that lacks a segment,
@@ -142,7 +143,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     def parsed(found: Iterator[dict]) -> Iterator[tuple]:
         for row in found:
-            yield from parse_archive(row["content"])
+            yield from parse_archive(gzip.decompress(row["content"]))
 
     records = map_rows(files.select("content"), RECORD, parsed)
     parts = records.where("number is not null").groupBy("origin").agg(
