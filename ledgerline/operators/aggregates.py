@@ -7,7 +7,7 @@ hot product costs one row per task, not one row per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_positive_revenue
@@ -18,7 +18,6 @@ from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
 # registers per day and column. A 5% error is 2.5 standard deviations (about
 # 99% of days within it) and 15% is 7.5, while the sketch stays a quarter of
 # the size of a 1% one in every partial aggregate.
-APPROX_DISTINCT_RSD = 0.02
 
 
 def _additive_daily_aggs():
@@ -53,17 +52,21 @@ def daily_distinct_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics_approx(enriched: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Daily metrics with HyperLogLog++ estimates for the distinct counts.
+def _estimated_distinct(column: str) -> Column:
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column)), F.lit(0)).cast("long")
+
+
+def daily_metrics_approx(enriched: DataFrame) -> DataFrame:
+    """Daily metrics with theta-sketch estimates for the distinct counts.
 
     The sketches merge map-side, so no (day, id) pairs are shuffled at all: each
-    task sends one fixed-size sketch per day. Small counts use linear counting
-    and come out exact.
+    task sends one sketch of bounded size per day. Counts up to 4096 come out
+    exact, larger ones within a few percent.
     """
     out = enriched.groupBy("date").agg(
         *_additive_daily_aggs(),
-        F.approx_count_distinct("product_id", rsd).alias("unique_products"),
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
+        _estimated_distinct("product_id").alias("unique_products"),
+        _estimated_distinct("customer_id").alias("unique_customers"),
     )
     return out.select(*DAILY_METRICS_COLUMNS)
 

@@ -78,11 +78,19 @@ def upsert_delivery(spark: SparkSession, table_root: str, delivery: DataFrame) -
 def apply_daily_refresh(spark: SparkSession, metrics_root: str, base: DataFrame, delivery: DataFrame) -> str:
     """Replace the affected days of the versioned daily metrics table at
     ``metrics_root`` and return the new version's folder; other days are copied
-    unchanged."""
+    unchanged. ``base`` is the sales table from before the delivery's upsert, since
+    the days that its replaced rows leave are affected too."""
     stored = versioned.read_current(spark, metrics_root)
     return versioned.commit_version(refresh_daily_metrics(stored, base, delivery), metrics_root)
 
 
+def apply_delivery(spark: SparkSession, table_root: str, metrics_root: str, delivery: DataFrame) -> None:
+    """Bring the daily metrics and then the sales table up to date with a delivery.
+    If it stops in between, applying the same delivery again finishes it."""
+    apply_daily_refresh(spark, metrics_root, versioned.read_current(spark, table_root), delivery)
+    upsert_delivery(spark, table_root, delivery)
+
+
 # Expected results as SQL (DuckDB dialect, over views txns and txns_delta).
 MERGE_TRANSACTION_DELTA_SQL = """
 SELECT * FROM txns t

@@ -1,10 +1,4 @@
-"""Ordering, top-k and global row positions.
-
-Small limits run as Spark's TakeOrderedAndProject: every task keeps only its
-best ``n`` rows in a bounded heap and one task merges ``n`` rows per input
-partition. Past ``TOP_K_IN_MEMORY`` the merge would hold too much in one task,
-so large limits number the rows with a distributed position instead.
-"""
+"""Ordering, top-k and global row positions."""
 
 from __future__ import annotations
 
@@ -16,16 +10,6 @@ from pyspark.sql import functions as F
 from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 
-TOP_K_IN_MEMORY = 10_000
-
-# The final merge of a top-k takes n rows from every input partition. When that
-# would exceed SINGLE_MERGE_ROWS, groups of FAN_IN partitions are first reduced
-# to n rows each. Spark plans ``row_number() <= n`` per group as a partial
-# limit inside each map task, for n up to its window group limit threshold.
-SINGLE_MERGE_ROWS = 2_000_000
-FAN_IN = 256
-WINDOW_GROUP_LIMIT = 1000
-
 
 def check_limit(n, name: str = "n") -> int:
     """Validate a row limit: a non-negative integer."""
@@ -72,47 +56,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
-def _reduce_partition_groups(df: DataFrame, n: int, order: Sequence[Column], fan_in: int) -> DataFrame:
-    group = "_ll_group"
-    rank = "_ll_rank"
-    grouped = df.withColumn(group, F.floor(F.spark_partition_id() / fan_in))
-    ranked = grouped.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return ranked.filter(F.col(rank) <= n).drop(group, rank)
-
-
-def estimated_partitions(df: DataFrame) -> int:
-    """Scan tasks a plan starts from: its input files (each at least one split),
-    and at least the default parallelism. Taken from the plan alone; nothing is
-    executed."""
-    return max(len(df.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
-
-
 def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order``, returned in that order."""
-    check_limit(n)
-    if n == 0:
-        return df.limit(0)
-    if n > TOP_K_IN_MEMORY:
-        ranked = with_position(df, order, "_ll_position")
-        return ranked.filter(F.col("_ll_position") <= n).orderBy("_ll_position").drop("_ll_position")
-    if n <= WINDOW_GROUP_LIMIT:
-        partitions = estimated_partitions(df)
-        while partitions * n > SINGLE_MERGE_ROWS:
-            df = _reduce_partition_groups(df, n, order, FAN_IN)
-            partitions = max(1, -(-partitions // FAN_IN))
-    return df.orderBy(*order).limit(n)
-
+    """The first ``n`` rows of ``df`` in ``order``, returned in that order.
 
-def ranked_top(df: DataFrame, n: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` with their 1-based rank."""
+    Every task keeps its best ``n`` rows in a bounded heap, and one task merges
+    them, so the answer's ``n`` rows pass through a single task."""
     check_limit(n)
-    if n == 0:
-        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
-    if n <= TOP_K_IN_MEMORY:
-        # At most TOP_K_IN_MEMORY rows reach this window.
-        top = top_rows(df, n, order)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return with_position(df, order, name).filter(F.col(name) <= n)
+    return df.orderBy(*order).limit(n)
 
 
 def newest_days_order(day: str = "date") -> list[Column]:

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
 from ledgerline.operators.ranking import (
-    TOP_K_IN_MEMORY,
     newest_days_order,
-    ranked_top,
     revenue_rank_order,
     with_position,
 )
@@ -137,14 +135,11 @@ def daily_report_batch(requests: DataFrame, daily: DataFrame) -> DataFrame:
 def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
     """For every valid product request, its top products by revenue.
 
-    Products are ranked once, up to the largest ``top_n`` asked for. Each
-    request expands into rank slots 1..min(top_n, ranked products), which
+    Products are ranked once. Each request expands into rank slots 1..min(top_n, ranked products), which
     equi-join the ranking: output-sized work with no pairs beyond the answer.
     """
     wanted = valid_product_requests(requests)
-    largest = wanted.agg(F.max("top_n")).first()[0] or 0
-    ranked = ranked_top(products.select(*PRODUCT_METRICS_COLUMNS), largest, revenue_rank_order(), "_slot")
-    ranked = ranked.checkpoint(eager=True)
+    ranked = with_position(products.select(*PRODUCT_METRICS_COLUMNS), revenue_rank_order(), "_slot")
     available = ranked.count()
     cap = F.least(F.col("top_n").cast("long"), F.lit(available).cast("long"))
     slots = wanted.select(
@@ -153,9 +148,7 @@ def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
             "_slot"
         ),
     )
-    # The ranking holds at most TOP_K_IN_MEMORY rows here: a bounded broadcast.
-    side = F.broadcast(ranked) if available <= TOP_K_IN_MEMORY else ranked
-    return slots.join(side, "_slot").select("request_id", *PRODUCT_METRICS_COLUMNS)
+    return slots.join(ranked, "_slot").select("request_id", *PRODUCT_METRICS_COLUMNS)
 
 
 # Expected results as SQL (DuckDB dialect, over views txns and report_requests). It

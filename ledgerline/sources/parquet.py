@@ -41,8 +41,8 @@ def read_transactions(spark: SparkSession, path: str, schema: T.StructType = TRA
     """Read the raw transactions folder and verify it against its declared schema.
 
     Footers of all files are merged (a distributed job on large folders), so a
-    file whose columns differ from the others fails here rather than being read
-    as nulls. A missing folder, an unreadable footer or a column of another name
+    column that is unknown, of another type or missing from every file fails
+    here; one missing from some files only is read as nulls there. A missing folder, an unreadable footer or a column of another name
     or type raises; an unreadable data page raises when the scan runs, because
     corrupt files are never skipped. Rows pass through unchanged.
     """

@@ -123,3 +123,15 @@ def test_approx_distinct_within_bounds(spark):
     assert abs(got["2024-01-01"]["unique_products"] - 700) <= 35
     assert abs(got["2024-01-01"]["unique_customers"] - 1900) <= 95
     assert got["2024-01-02"]["unique_products"] == 1 and got["2024-01-02"]["unique_customers"] == 1
+
+
+def test_approx_distinct_is_exact_on_small_days(spark):
+    from pyspark.sql import functions as F
+
+    sales = spark.range(0, 12_000).select(
+        (F.col("id") % 2000).cast("string").alias("date"), F.lit(2.0).alias("revenue"), F.lit(1.0).alias("profit"),
+        F.lit(0.5).alias("profit_margin"), F.col("id").alias("transaction_id"),
+        F.hash("id").alias("product_id"), (F.hash("id") % 100_000_007).alias("customer_id"),
+    )
+    days = aggregates.daily_metrics_approx(sales)
+    assert days.where("unique_products <> 6 or unique_customers <> 6").count() == 0

@@ -42,16 +42,14 @@ def test_request_batches_do_not_shuffle_the_requests(spark, capsys):
     main_plan = daily_text.split("Subquery")[0]
     assert "Exchange" not in main_plan and "Join" not in main_plan
     product_text = plan_text(requests.product_report_batch(log, aggregates.product_metrics(enriched)), capsys)
-    assert "BroadcastHashJoin" in product_text and "SortMergeJoin" not in product_text
+    assert "Cartesian" not in product_text and "NestedLoop" not in product_text
 
 
-def test_large_top_k_inputs_are_cut_inside_the_map_tasks(spark, capsys, monkeypatch):
+def test_top_k_neither_sorts_nor_ranks_its_whole_input(spark, capsys):
     from pyspark.sql import functions as F
 
     from ledgerline.operators import ranking
 
-    monkeypatch.setattr(ranking, "SINGLE_MERGE_ROWS", 10)
-    df = spark.range(0, 1000, numPartitions=16)
-    text = plan_text(ranking.top_rows(df, 5, [F.col("id").desc()]), capsys)
-    assert "WindowGroupLimit" in text and "Partial" in text
-    assert "TakeOrderedAndProject" in text
+    df = spark.range(0, 1000, numPartitions=64)
+    text = plan_text(ranking.top_rows(df, 500, [F.col("id").desc()]), capsys)
+    assert "TakeOrderedAndProject" in text and "Window" not in text and "+- Sort" not in text

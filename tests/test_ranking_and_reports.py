@@ -78,15 +78,6 @@ def test_with_position_matches_a_global_row_number(spark):
     assert got == want
 
 
-def test_large_limit_path_equals_small_path(spark, monkeypatch):
-    df = spark.range(0, 300).select((F.col("id") % 17).alias("k"), "id")
-    order = [F.col("k").asc(), F.col("id").desc()]
-    small = [tuple(r) for r in ranking.top_rows(df, 120, order).collect()]
-    monkeypatch.setattr(ranking, "TOP_K_IN_MEMORY", 10)
-    large = [tuple(r) for r in ranking.top_rows(df, 120, order).collect()]
-    assert small == large
-
-
 def test_conform_schema(spark):
     daily = daily_of(spark).withColumn("extra", F.lit(1)).withColumn("transaction_count", F.col("transaction_count").cast("int"))
     out = conform_schema(daily)
@@ -102,13 +93,3 @@ def test_product_report_sample_scope_uses_sample_only(spark):
     assert sum(scoped.values()) == 100
     same = {r["product_id"]: r["transaction_count"] for r in reports.product_report(enriched, 10, sample=100).collect()}
     assert same == scoped
-
-
-def test_partition_group_reduction_keeps_the_exact_top(spark, monkeypatch):
-    df = spark.range(0, 20000, numPartitions=40).select((F.col("id") * 7919 % 20011).alias("k"), "id")
-    order = [F.col("k").asc(), F.col("id").asc()]
-    plain = [tuple(r) for r in df.orderBy(*order).limit(50).collect()]
-    monkeypatch.setattr(ranking, "SINGLE_MERGE_ROWS", 100)
-    monkeypatch.setattr(ranking, "FAN_IN", 4)
-    reduced = ranking.top_rows(df, 50, order)
-    assert [tuple(r) for r in reduced.collect()] == plain

@@ -98,3 +98,11 @@ def test_state_day_key_separates_empty_and_null_labels(spark):
     keys = [r[0] for r in df.select(day_key(F.col("date"))).collect()]
     assert keys == ["v2024-01", "v2024-01", "v", "null", "v2024-02"]
     assert _day_keys(["2024-01-05", "", None]) == ["null", "v", "v2024-01"]
+
+
+def test_daily_stream_without_positive_sales_is_empty(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    land(spark, [(1, 1, 1, -5.0, 1.0, ts("2024-01-01"), "2024-01-01")], landing, "a")
+    assert stream_daily_metrics(spark, landing + "/*", out, ckpt).count() == 0
+    land(spark, LATE, landing, "b")
+    assert stream_daily_metrics(spark, landing + "/*", out, ckpt).count() == 3
