@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import DAILY_METRICS_SQL, PRODUCT_METRICS_SQL
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
+from ledgerline.session import scratch_root
 
 
 def check_limit(n, name: str = "n") -> int:
@@ -34,6 +35,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     Rows equal in ``order`` get distinct positions in an arbitrary but fixed
     order.
     """
+    scratch_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).checkpoint(eager=True)
     tagged = sorted_rows.withColumn("_ll_id", F.monotonically_increasing_id()).select(
         "*",

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import aggregates, cleaning, delta, enrich, ranking, requests, snapshots
+from ledgerline.operators import aggregates, cleaning, customers, delta, enrich, ranking, requests, snapshots
 from ledgerline.operators.filters import conform_schema as conform_to_schema
 from ledgerline.operators.filters import filter_min_revenue as keep_min_revenue
 from ledgerline.plans import etl, quality, reports
@@ -222,6 +222,29 @@ def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.invalid_requests(load(spark, data_dir, "report_requests"))
 
 
+# Customers and trends
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return customers.customer_segments(_txns(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return customers.cohort_retention(_txns(spark, data_dir))
+
+
+def trailing_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of the seven days ending on each calendar day."""
+    return customers.trailing_week_metrics(_txns(spark, data_dir))
+
+
+def sale_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the sales of each day reached the warehouse."""
+    return customers.sale_lateness(load(spark, data_dir, "sale_arrivals"))
+
+
 # Deliveries
 
 
