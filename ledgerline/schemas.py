@@ -16,6 +16,10 @@ TRANSACTION_SCHEMA = T.StructType(
 
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
 
+ARRIVAL_SCHEMA = T.StructType(
+    [T.StructField("arrival_no", T.LongType()), T.StructField("arrived_at", T.TimestampType()), *TRANSACTION_SCHEMA.fields]
+)
+
 ENRICHED_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
     + [

@@ -1,54 +1,20 @@
-"""Continuous upserts of delivered sale records into the sales table.
-
-A micro-batch writes only its own delivered rows, under
-``<table_root>/_deliveries/batch=<id>`` with overwrite, so its cost is the size
-of the batch, not of the table, and a batch replayed after a restart rewrites
-the same folder. The current table is the latest committed version of the
-stored table with every delivery merged in: re-applying a delivery changes
-nothing, so deliveries already folded into a version by ``compact_deliveries``
-may be applied again without harm.
-"""
+"""Continuous upserts of delivered sale records into the sales table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.delta import merge_transaction_delta
 from ledgerline.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from ledgerline.session import join_path
-from ledgerline.sources import versioned
-from ledgerline.streaming.sources import read_sales_stream, run_to_completion
-
-DELIVERIES = "_deliveries"
-
-
-def _deliveries_dir(table_root: str) -> str:
-    return join_path(table_root, DELIVERIES)
-
-
-def record_delivery(batch: DataFrame, batch_id: int, table_root: str) -> None:
-    """Store one micro-batch's distinct delivered rows under its batch id."""
-    folder = join_path(_deliveries_dir(table_root), f"batch={batch_id:012d}")
-    batch.select(*TRANSACTION_COLUMNS).distinct().write.mode("overwrite").parquet(folder)
-
+from ledgerline.streaming.batch_log import BATCH, feed_table
 
-def delivered_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    """Every delivered row recorded so far (empty when none)."""
-    folder = _deliveries_dir(table_root)
-    if not versioned.path_exists(spark, folder):
-        return spark.createDataFrame([], TRANSACTION_SCHEMA)
-    return spark.read.schema(TRANSACTION_SCHEMA).parquet(folder).select(*TRANSACTION_COLUMNS)
 
-
-def current_sales(spark: SparkSession, table_root: str) -> DataFrame:
-    """The sales table as of now: the latest version upserted with every delivery."""
-    return merge_transaction_delta(versioned.read_current(spark, table_root), delivered_rows(spark, table_root))
-
-
-def compact_deliveries(spark: SparkSession, table_root: str) -> str:
-    """Fold the deliveries into a new committed version, so that reads merge
-    against a fresh base. Returns the new version's folder."""
-    return versioned.commit_version(current_sales(spark, table_root), table_root)
+def newest_deliveries(delivered: DataFrame) -> DataFrame:
+    """Of each id the rows of the last batch that delivered it; rows without an id all stay."""
+    last = delivered.where("transaction_id is not null").groupBy(F.col("transaction_id").alias("id")).agg(F.max(BATCH).alias("last"))
+    older = (F.col("transaction_id") == F.col("id")) & (F.col(BATCH) < F.col("last"))
+    return delivered.join(last, older, "left_anti").select(*TRANSACTION_COLUMNS)
 
 
 def stream_merge_delta(
@@ -58,12 +24,15 @@ def stream_merge_delta(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Upsert every delivery file landing in ``delivery_dir`` into the sales
-    table at ``table_root``. Processes what is available and stops; a rerun with
-    the same checkpoint continues. Returns the current table."""
-    run_to_completion(
-        read_sales_stream(spark, delivery_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: record_delivery(batch, batch_id, table_root))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return current_sales(spark, table_root)
+    """Upsert every delivery file landing in ``delivery_dir`` into the versioned sales
+    table at ``table_root``, and return the updated table.
+
+    Processes what is available and stops; a rerun with the same checkpoint
+    continues. Of an id delivered more than once the newest delivery counts.
+    """
+
+    def merge(stored: DataFrame | None, delivered: DataFrame) -> DataFrame:
+        stored = spark.createDataFrame([], TRANSACTION_SCHEMA) if stored is None else stored
+        return merge_transaction_delta(stored, newest_deliveries(delivered))
+
+    return feed_table(spark, table_root, delivery_dir, checkpoint_dir, TRANSACTION_SCHEMA, merge, max_files_per_trigger)

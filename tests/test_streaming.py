@@ -1,11 +1,15 @@
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerline.operators import aggregates, delta, enrich
+from ledgerline.schemas import ARRIVAL_SCHEMA
 from ledgerline.sources import versioned
 from ledgerline.streaming.daily_stream import stream_daily_metrics
 from ledgerline.streaming.enrich_stream import stream_enrich_transactions
-from ledgerline.streaming.merge_stream import compact_deliveries, current_sales, stream_merge_delta
+from ledgerline.streaming.corrected_stream import stream_corrected_metrics
+from ledgerline.streaming.merge_stream import stream_merge_delta
 from ledgerline.streaming.watermarked import stream_daily_metrics_watermarked
 from tests.cleaning_rows import BASE, DELIVERY
 from tests.edge_rows import EDGE_ROWS, edge_frame, ts
@@ -55,9 +59,52 @@ def test_merge_stream_matches_batch_merge(spark, scratch):
     result = stream_merge_delta(spark, table, landing + "/*", ckpt)
     expected = delta.merge_transaction_delta(edge_frame(spark, BASE), edge_frame(spark, DELIVERY))
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
-    compact_deliveries(spark, table)
-    assert versioned.committed_versions(spark, table) == [1, 2]
-    assert_same_rows(rows_of_spark(current_sales(spark, table)), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(versioned.read_current(spark, table)), rows_of_spark(expected))
+    versions = versioned.committed_versions(spark, table)
+    stream_merge_delta(spark, table, landing + "/*", ckpt)
+    assert versioned.committed_versions(spark, table) == versions, "nothing new, no new version"
+
+
+def test_newest_delivery_of_a_sale_wins(spark, scratch):
+    table, landing, ckpt = (os.path.join(scratch, p) for p in ("table", "landing", "ckpt"))
+
+    def sale(revenue, number=1):
+        return (number, 1, 10, revenue, 1.0, ts("2024-01-01"), "2024-01-01")
+
+    def stored():
+        return {r["transaction_id"]: r["revenue"] for r in versioned.read_current(spark, table).collect()}
+
+    versioned.commit_version(edge_frame(spark, [sale(1.0), sale(5.0, 2)]), table)
+    land(spark, [sale(2.0)], landing, "a")
+    stream_merge_delta(spark, table, landing + "/*", ckpt)
+    land(spark, [sale(3.0)], landing, "b")
+    assert stream_merge_delta(spark, table, landing + "/*", ckpt).count() == 2
+    assert stored() == {1: 3.0, 2: 5.0}
+    delta.upsert_delivery(spark, table, edge_frame(spark, [sale(4.0)]))
+    land(spark, [sale(6.0, 2)], landing, "c")
+    stream_merge_delta(spark, table, landing + "/*", ckpt)
+    assert stored() == {1: 4.0, 2: 6.0}, "a correction made between two runs stays"
+    with pytest.raises(ValueError, match="checkpoint"):
+        stream_merge_delta(spark, table, landing + "/*", ckpt + "-new")
+
+
+def test_corrected_stream_counts_each_sale_in_its_latest_version(spark, scratch):
+    table, landing, ckpt = (os.path.join(scratch, p) for p in ("table", "landing", "ckpt"))
+
+    def arrival(number, day, sale, revenue, label="2024-01-01"):
+        return (number, ts(day), sale, 1, 10, revenue, 1.0, ts("2024-01-01"), label)
+
+    def arrive(rows, name):
+        spark.createDataFrame(rows, ARRIVAL_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        found = stream_corrected_metrics(spark, table, landing + "/*", ckpt).collect()
+        return {r["date"]: (r["total_revenue"], r["transaction_count"]) for r in found}
+
+    # The later correction of sale 1 lands first.
+    assert arrive([arrival(5, "2024-01-05", 1, 9.0), arrival(2, "2024-01-01", None, 4.0)], "a") == {"2024-01-01": (13.0, 1)}
+    found = arrive([arrival(1, "2024-01-01", 1, 5.0), arrival(3, "2024-01-01", 2, 7.0), arrival(4, "2024-01-01", 2, 8.0)], "b")
+    assert found == {"2024-01-01": (21.0, 2)}
+    found = arrive([arrival(6, "2024-01-06", 1, 0.0), arrival(7, "2024-01-06", 2, 8.0, "2024-01-02"), arrival(8, "2024-01-06", None, 1.0, None)], "c")
+    assert found == {"2024-01-01": (4.0, 0), "2024-01-02": (8.0, 1), None: (1.0, 0)}
 
 
 def test_watermark_drops_sales_later_than_the_allowance(spark, scratch):
