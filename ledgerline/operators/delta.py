@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.aggregates import DAILY_METRICS_OVER_SQL, daily_metrics
 from ledgerline.operators.enrich import ENRICHED_OVER_SQL, enrich_transactions
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, TRANSACTION_COLUMNS
+from ledgerline.session import scratch_root
 from ledgerline.sources import versioned
 
 
@@ -56,12 +57,13 @@ def refresh_daily_metrics(stored_daily: DataFrame, base: DataFrame, delta: DataF
 
     Distinct counts cannot be added, so each affected day is recomputed from all
     of its merged rows; other days keep their stored rows. A day left with no
-    positive-revenue sale disappears.
+    positive-revenue sale disappears. ``base`` is read twice: its ids and labels to
+    find the affected days, which are saved, then the rows of those days.
     """
-    days = affected_labels(base, delta).select(F.col("date").alias("_day"))
-    merged = merge_transaction_delta(base, delta)
-    touched_rows = merged.join(days, merged["date"].eqNullSafe(days["_day"]), "left_semi")
-    recomputed = daily_metrics(enrich_transactions(touched_rows))
+    scratch_root(base.sparkSession)
+    days = affected_labels(base, delta).select(F.col("date").alias("_day")).checkpoint()
+    stored_rows = base.join(days, base["date"].eqNullSafe(days["_day"]), "left_semi")
+    recomputed = daily_metrics(enrich_transactions(merge_transaction_delta(stored_rows, delta)))
     kept = stored_daily.join(days, stored_daily["date"].eqNullSafe(days["_day"]), "left_anti")
     return kept.select(*DAILY_METRICS_COLUMNS).unionByName(recomputed)
 
