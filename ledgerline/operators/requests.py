@@ -2,9 +2,8 @@
 
 The request log grows with traffic; the daily metrics have one row per day
 label and the product ranking one row per product. Requests are answered by
-narrow work on their own rows or by an equi-join on rank slots, so no
-(request, day) or (request, product) pairs beyond the answer are ever
-materialised or shuffled.
+equi-joins on rank slots, so no (request, day) or (request, product) pairs far
+beyond the answer are ever materialised or shuffled.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ PRODUCTS_ENDPOINT = "/analytics/products"
 DEFAULT_DAYS = 7
 DEFAULT_TOP_N = 10
 
-# Up to this many day rows are shipped to every task as one sorted array.
-DAILY_ARRAY_MAX_ROWS = 100_000
-
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """Requests whose parameters the reports reject, with the first reason that
@@ -60,76 +56,53 @@ def valid_product_requests(requests: DataFrame) -> DataFrame:
     ).select("request_id", F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)).alias("top_n"))
 
 
-def _daily_answers_by_array(wanted: DataFrame, daily: DataFrame) -> DataFrame:
-    # The whole daily table, newest first (a null label last), as one array
-    # computed once by a scalar subquery. It is projected as a column first:
-    # Spark does not allow a subquery inside a higher-order function.
-    newest_first = daily.select(F.sort_array(F.collect_list(F.struct(*DAILY_METRICS_COLUMNS)), asc=False)).scalar()
-    with_days = wanted.select("request_id", "days", "min_revenue", newest_first.alias("_newest_first"))
-    m = F.col("min_revenue")
-    passing = F.filter(
-        "_newest_first", lambda r: m.isNull() | ((r["total_revenue"] >= m) & ~F.isnan(r["total_revenue"]))
-    )
-    picked = F.slice(passing, 1, F.col("days"))
-    return with_days.select(
-        "request_id", F.size(picked).cast("long").alias("records_returned"), F.explode(picked).alias("_row")
-    ).select("request_id", *[F.col("_row")[c].alias(c) for c in DAILY_METRICS_COLUMNS], "records_returned")
-
-
-def _daily_answers_by_join(wanted: DataFrame, daily: DataFrame, rows: int) -> DataFrame:
-    # Beyond the array bound. Requests without a revenue filter take rank slots
-    # 1..min(days, rows) and equi-join the daily rows numbered newest first:
-    # output-sized work. Filtered requests are answered once per distinct
-    # parameter pair and joined back (AQE splits a hot pair).
-    numbered = with_position(daily, newest_days_order(), "_slot")
-    open_requests = wanted.filter(F.col("min_revenue").isNull())
-    cap = F.least(F.col("days").cast("long"), F.lit(rows).cast("long"))
-    slots = open_requests.select(
-        "request_id",
-        cap.alias("records_returned"),
-        F.explode(F.when(cap > 0, F.sequence(F.lit(1).cast("long"), cap)).otherwise(F.array().cast("array<long>"))).alias(
-            "_slot"
-        ),
-    )
-    unfiltered = slots.join(numbered, "_slot").select("request_id", *DAILY_METRICS_COLUMNS, "records_returned")
-
-    pairs = wanted.filter(F.col("min_revenue").isNotNull()).select("days", "min_revenue").distinct()
-    m = pairs["min_revenue"]
-    cond = (daily["total_revenue"] >= m) & ~F.isnan(daily["total_revenue"])
-    per_pair = Window.partitionBy("days", "min_revenue")
-    answers = (
-        pairs.join(daily, cond, "inner")
-        .withColumn("_rank", F.row_number().over(per_pair.orderBy(F.col("date").desc_nulls_last())))
-        .filter(F.col("_rank") <= F.col("days"))
-        .withColumn("records_returned", F.count(F.lit(1)).over(per_pair))
-        .withColumnRenamed("days", "_days")
-        .withColumnRenamed("min_revenue", "_min_revenue")
-    )
-    filtered_requests = wanted.filter(F.col("min_revenue").isNotNull())
-    joined = filtered_requests.join(
-        answers,
-        (filtered_requests["days"] == answers["_days"]) & (filtered_requests["min_revenue"] == answers["_min_revenue"]),
-    )
-    filtered = joined.select("request_id", *DAILY_METRICS_COLUMNS, "records_returned")
-    return unfiltered.unionByName(filtered)
+def _days_in_blocks(ranked: DataFrame, levels: int) -> DataFrame:
+    """The days, numbered by revenue in ``rank``, in blocks of 1, 2, 4, ... neighbours,
+    each with its ``slot``, newest first. The first k days are always one block
+    for each bit that is set in k; blocks with odd numbers are never needed."""
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    blocks = ranked.select("*", level).withColumn("block", F.call_function("shiftright", F.col("rank") - 1, F.col("level")))
+    placed = with_position(blocks.where("block % 2 = 0").drop("rank"), [F.col("level"), F.col("block"), *newest_days_order()], "place")
+    first = placed.groupBy("level", "block").agg(F.min("place").alias("first"))
+    return placed.join(first, ["level", "block"]).withColumn("slot", F.col("place") - F.col("first") + 1).drop("place", "first")
 
 
 def daily_report_batch(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """For every valid daily request, the rows its daily report returns, each
     with the request id and the request's ``records_returned``.
 
-    The daily table is checkpointed, then its row count decides the plan: up
-    to ``DAILY_ARRAY_MAX_ROWS`` rows it travels to every task as one sorted
-    array and each request is answered in place, with no shuffle of requests;
-    beyond that, unfiltered requests join rank slots of the numbered daily
-    rows and filtered ones are answered per distinct parameter pair.
+    A minimum revenue comes down to how many days reach it, found by sorting the
+    minimums among the days. Requests that reach as many days and ask for as many
+    are answered once, from the newest days of a few blocks that make up those
+    days. So the work is about the size of the answers, whatever the number of days.
     """
     wanted = valid_daily_requests(requests)
-    daily = daily.select(*DAILY_METRICS_COLUMNS).checkpoint(eager=True)
-    rows = daily.count()
-    if rows <= DAILY_ARRAY_MAX_ROWS:
-        return _daily_answers_by_array(wanted, daily)
-    return _daily_answers_by_join(wanted, daily, rows)
+    # NaN totals reach no minimum and sort last, as null ones do.
+    days = daily.select(*DAILY_METRICS_COLUMNS, F.nanvl("total_revenue", F.lit(None).cast("double")).alias("amount"))
+    minimums = wanted.where("min_revenue is not null").select("min_revenue", F.col("min_revenue").alias("amount")).distinct()
+    is_day = F.col("min_revenue").isNull()
+    ranked = with_position(
+        days.unionByName(minimums, allowMissingColumns=True), [F.col("amount").desc_nulls_last(), ~is_day], "rank", counted=is_day
+    )
+    total = ranked.where(is_day).count()
+    reached = ranked.where(~is_day).select("min_revenue", F.col("rank").alias("reached"))
+    asked = wanted.join(reached, "min_revenue", "left").select(
+        "request_id", F.when(is_day, F.lit(total)).otherwise(F.col("reached")).cast("long").alias("reached"), "days"
+    )
+    asked = asked.withColumn("days", F.least("days", "reached")).where("days > 0")
+
+    levels = max(1, total.bit_length())
+    part = F.call_function("shiftright", F.col("reached"), F.col("level"))
+    questions = asked.select("reached", "days").distinct()
+    blocks = questions.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")).withColumn("block", part - 1)
+    slots = F.sequence(F.lit(1).cast("long"), F.least("days", F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))))
+    slots = blocks.where("block >= 0 and block % 2 = 0").select("*", F.explode(slots).alias("slot"))
+    found = slots.join(_days_in_blocks(ranked.where(is_day).select(*DAILY_METRICS_COLUMNS, "rank"), levels), ["level", "block", "slot"])
+    newest = F.row_number().over(Window.partitionBy("reached", "days").orderBy(*newest_days_order()))
+    answers = found.withColumn("newest", newest).where("newest <= days")
+    return asked.join(answers, ["reached", "days"]).select(
+        "request_id", *DAILY_METRICS_COLUMNS, F.col("days").alias("records_returned")
+    )
 
 
 def product_report_batch(requests: DataFrame, products: DataFrame) -> DataFrame:
