@@ -2,6 +2,8 @@
 
     python -m ledgerline daily-etl --source S --output O --publish P [--fallback F] [--run-date D]
     python -m ledgerline scheduled-run --source S --output O --publish P [--run-date D]
+    python -m ledgerline daily-run --source S --output O --publish P [--run-date D]
+    python -m ledgerline benchmark --source S
     python -m ledgerline daily-report --metrics M [--days 7] [--min-revenue X]
     python -m ledgerline product-report --source S [--top-n 10] [--sample N]
 
@@ -30,13 +32,15 @@ def _today() -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m ledgerline", description="Sales analytics jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
-    for name in ("daily-etl", "scheduled-run"):
+    for name in ("daily-etl", "scheduled-run", "daily-run"):
         job = jobs.add_parser(name)
         job.add_argument("--source", required=True, help="raw transactions Parquet folder")
         job.add_argument("--output", required=True, help="root for the daily-metrics and sample-data folders")
         job.add_argument("--publish", required=True, help="snapshot root; snapshots go to processed-data/<dataset>/<run date>/")
         job.add_argument("--fallback", help="snapshot root to use when publishing fails")
         job.add_argument("--run-date", default=_today(), help="yyyy-MM-dd, default today (UTC)")
+    benchmark = jobs.add_parser("benchmark", help="time the enrichment of every row")
+    benchmark.add_argument("--source", required=True, help="raw transactions Parquet folder")
     daily = jobs.add_parser("daily-report")
     daily.add_argument("--metrics", required=True, help="daily metrics Parquet folder")
     daily.add_argument("--days", type=int, default=7)
@@ -66,11 +70,17 @@ def main(argv: list[str] | None = None) -> int:
             "daily_rows": run.daily_rows,
             "sample_rows": run.sample_rows,
             "storage_reduction": run.storage_reduction,
+            "seconds": run.seconds,
         }
         print(json.dumps(summary))
         _print_rows(run.publication)
     elif args.job == "scheduled-run":
         _print_rows(etl.scheduled_run(spark, args.source, args.output, args.publish, args.run_date, args.fallback))
+    elif args.job == "daily-run":
+        _print_rows(etl.daily_run(spark, args.source, args.output, args.publish, args.run_date, args.fallback))
+    elif args.job == "benchmark":
+        result = etl.enrich_benchmark(spark, args.source)
+        print(json.dumps({"enriched_rows": result.enriched_rows, "seconds": result.seconds}))
     elif args.job == "daily-report":
         _print_rows(reports.daily_report(spark.read.parquet(args.metrics), args.days, args.min_revenue))
     else:

@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.aggregates import DAILY_METRICS_SQL, daily_metrics
+from ledgerline.operators.aggregates import DAILY_METRICS_SQL, daily_metrics, etl_stage_counts
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL, enrich_transactions
 from ledgerline.operators.ranking import sample_rows
-from ledgerline.plans.quality import data_quality_report
+from ledgerline.plans.quality import data_quality_report, pipeline_status
 from ledgerline.session import join_path
 from ledgerline.sources.parquet import read_transactions, write_table
 from ledgerline.sources.publish import run_date_text, snapshot_folder
@@ -36,7 +37,7 @@ PUBLICATION_SCHEMA = T.StructType(
 
 @dataclass
 class EtlRun:
-    """What one ETL run wrote, where, and the row counts seen while writing."""
+    """What one ETL run wrote, where, how many rows each stage has, and how long it took."""
 
     run_date: str
     daily: DataFrame
@@ -48,6 +49,7 @@ class EtlRun:
     enriched_rows: int
     daily_rows: int
     sample_rows: int
+    seconds: float
 
     @property
     def storage_reduction(self) -> float | None:
@@ -74,11 +76,6 @@ def _publish(spark, datasets, local_paths, publish_root, run_date, fallback_root
     return spark.createDataFrame(placed, PUBLICATION_SCHEMA)
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    seen = Observation(name)
-    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
-
-
 def daily_etl(
     spark: SparkSession,
     source: str,
@@ -91,23 +88,20 @@ def daily_etl(
     as Snappy Parquet under ``output_root`` (replacing both folders), and
     publish both to ``<publish_root>/processed-data/<dataset>/<run_date>/``.
 
-    Row counts of the raw, enriched, daily and sample rows are observed while
-    the outputs are written, so the run summary costs no extra pass over the
-    source. Publication copies the written outputs, not a recomputation. When
+    The stages' row counts come from a pass over two columns of the source, which
+    stays exact when tasks are repeated. Publication copies the written outputs, not a recomputation. When
     it fails, the dataset is written under ``fallback_root`` if given, else it
     stays in the local output folder; ``publication`` reports where each one
     is. Any other failure raises.
     """
+    started = time.perf_counter()
     day = run_date_text(run_date)
     raw = read_transactions(spark, source)
-    counted_raw, raw_seen = _counted(raw, "raw_rows")
-    enriched, enriched_seen = _counted(enrich_transactions(counted_raw, day), "enriched_rows")
+    enriched = enrich_transactions(raw, day)
     daily_path = join_path(output_root, DAILY_DATASET)
     sample_path = join_path(output_root, SAMPLE_DATASET)
-    daily_out, daily_seen = _counted(daily_metrics(enriched), "daily_rows")
-    daily = write_table(daily_out, daily_path)
-    sample_out, sample_seen = _counted(sample_rows(enrich_transactions(raw, day), SAMPLE_SIZE), "sample_rows")
-    sample = write_table(sample_out, sample_path)
+    daily = write_table(daily_metrics(enriched), daily_path)
+    sample = write_table(sample_rows(enriched, SAMPLE_SIZE), sample_path)
     publication = _publish(
         spark,
         {DAILY_DATASET: daily, SAMPLE_DATASET: sample},
@@ -116,6 +110,7 @@ def daily_etl(
         day,
         fallback_root,
     )
+    counts = etl_stage_counts(raw).first()
     return EtlRun(
         day,
         daily,
@@ -123,10 +118,11 @@ def daily_etl(
         daily_path,
         sample_path,
         publication,
-        raw_seen.get["rows"],
-        enriched_seen.get["rows"],
-        daily_seen.get["rows"],
-        sample_seen.get["rows"],
+        counts["raw_rows"],
+        counts["enriched_rows"],
+        counts["daily_rows"],
+        min(SAMPLE_SIZE, counts["enriched_rows"]),
+        time.perf_counter() - started,
     )
 
 
@@ -157,15 +153,13 @@ def scheduled_run(
 ) -> DataFrame:
     """The daily run: the ETL, then the quality report on both outputs and the
     status, summarised in one row. The outputs must exist, read without error
-    and hold the rows the ETL observed writing (the sample min(100, enriched));
+    and hold as many rows as follow from the source (the sample min(100, enriched));
     otherwise the run fails rather than reporting success."""
     run = daily_etl(spark, source, output_root, publish_root, run_date, fallback_root)
-    report = {
-        r["dataset"]: r
-        for r in data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path}).collect()
-    }
+    checked = data_quality_report(spark, {"daily_metrics": run.daily_path, "sample_data": run.sample_path})
+    report = {r["dataset"]: r for r in checked.collect()}
     problems = [f"{name}: {r['error'] or 'missing'}" for name, r in report.items() if not r["exists"] or r["error"]]
-    expected = {"daily_metrics": run.daily_rows, "sample_data": min(SAMPLE_SIZE, run.enriched_rows)}
+    expected = {"daily_metrics": run.daily_rows, "sample_data": run.sample_rows}
     if not problems:
         problems = [
             f"{name} has {report[name]['record_count']} rows, expected {rows}"
@@ -181,11 +175,18 @@ def scheduled_run(
         report["daily_metrics"]["record_count"],
         report["sample_data"]["record_count"],
         run.storage_reduction,
-        "completed",
+        pipeline_status(checked).first()["etl_status"],
     )
     return spark.createDataFrame([row], SCHEDULED_RUN_SCHEMA)
 
 
+def _rows_read(df: DataFrame) -> int:
+    """How many rows ``df`` has, every column of every row computed."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return seen.get["rows"]
+
+
 @dataclass
 class BenchmarkResult:
     enriched_rows: int
@@ -200,15 +201,74 @@ def enrich_benchmark(spark: SparkSession, source: str, as_of: dt.date | str | No
     bare ``count()`` would let the optimizer drop profit and margin.
     """
     enriched = enrich_transactions(read_transactions(spark, source), as_of)
-    seen = Observation("enrich_benchmark")
     started = time.perf_counter()
-    enriched.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    rows = _rows_read(enriched)
     seconds = time.perf_counter() - started
-    rows = seen.get["rows"]
     log.info("enriched %d rows in %.3f s", rows, seconds)
     return BenchmarkResult(rows, seconds)
 
 
+DAILY_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.StringType()),
+        T.StructField("step_no", T.IntegerType()),
+        T.StructField("rows_in", T.LongType()),
+        T.StructField("rows_out", T.LongType()),
+        T.StructField("elapsed_seconds", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def with_retries(name: str, step: Callable[[], tuple[int, int]], retries: int) -> tuple[int, int, float]:
+    """The row counts that ``step`` returns and the seconds of its successful attempt.
+    Raises RunFailed once it has failed ``retries + 1`` times."""
+    for attempt in range(retries + 1):
+        started = time.perf_counter()
+        try:
+            return *step(), time.perf_counter() - started
+        except Exception as err:
+            log.warning("%s failed, attempt %d of %d: %s", name, attempt + 1, retries + 1, err)
+            failure = err
+    raise RunFailed(f"{name} failed {retries + 1} times: {failure}") from failure
+
+
+def daily_run(
+    spark: SparkSession,
+    source: str,
+    output_root: str,
+    publish_root: str,
+    run_date: dt.date | str,
+    fallback_root: str | None = None,
+) -> DataFrame:
+    """The whole daily schedule, one row per step: the ETL (retried twice), the
+    enrichment benchmark and the quality check of both outputs (retried once each).
+
+    A step starts when the one before it has completed; one that keeps failing
+    fails the run. The quality check fails when an output is missing or unreadable
+    or lacks rows."""
+    written: list[EtlRun] = []
+
+    def run_etl() -> tuple[int, int]:
+        written.append(daily_etl(spark, source, output_root, publish_root, run_date, fallback_root))
+        return written[-1].raw_rows, written[-1].daily_rows
+
+    def run_benchmark() -> tuple[int, int]:
+        return written[-1].raw_rows, enrich_benchmark(spark, source, run_date).enriched_rows
+
+    def run_quality() -> tuple[int, int]:
+        run = written[-1]
+        # Every column is read, so that an unreadable page is found, not only a bad footer.
+        found = sum(_rows_read(spark.read.parquet(path)) for path in (run.daily_path, run.sample_path))
+        if found != run.daily_rows + run.sample_rows:
+            raise RunFailed(f"outputs hold {found} rows, expected {run.daily_rows + run.sample_rows}")
+        return run.daily_rows + run.sample_rows, found
+
+    steps = [("etl", run_etl, 2), ("benchmark", run_benchmark, 1), ("quality", run_quality, 1)]
+    rows = [(name, number, *with_retries(name, step, retries), "completed") for number, (name, step, retries) in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, DAILY_RUN_SCHEMA)
+
+
 # Expected results as SQL (DuckDB dialect, over a view named txns). The ETL returns the
 # daily metrics; the benchmark the number of enriched rows; the scheduled run
 # its one summary row, dated today.

@@ -1,5 +1,5 @@
 """Named queries over a data folder holding the warehouse tables
-(``txns``, ``txns_delta``, ``landed_files``, ``report_requests``).
+(``txns``, ``txns_delta``, ``landed_files``, ``report_requests``, ``sale_arrivals``).
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Parameters take their
 documented defaults; run dates and ``as_of`` are the current UTC date, taken
@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import aggregates, cleaning, customers, delta, enrich, ranking, requests, snapshots
+from ledgerline.operators import aggregates, cleaning, customers, delta, enrich, ranking, requests, revisions, snapshots
 from ledgerline.operators.filters import conform_schema as conform_to_schema
 from ledgerline.operators.filters import filter_min_revenue as keep_min_revenue
 from ledgerline.plans import etl, quality, reports
 from ledgerline.session import join_path, scratch_path
-from ledgerline.sources import parquet, publish, versioned
+from ledgerline.sources import by_day, parquet, publish, versioned
 from ledgerline.tables import load, table_path
 
 
@@ -245,6 +245,18 @@ def sale_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sale_lateness(load(spark, data_dir, "sale_arrivals"))
 
 
+def daily_metrics_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's metrics as every later daily run would have seen them."""
+    return revisions.daily_metrics_revisions(load(spark, data_dir, "sale_arrivals"))
+
+
+def store_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched sales stored by day, and what each day holds when read back."""
+    path = scratch_path(spark, "sales-by-day")
+    by_day.store_sales_by_day(_enriched(spark, data_dir), path)
+    return by_day.day_totals(by_day.read_sales_by_day(spark, path))
+
+
 # Deliveries
 
 
@@ -338,6 +350,12 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily schedule (ETL, benchmark, quality check), one row per step."""
+    root = scratch_path(spark, "daily-run")
+    return etl.daily_run(spark, table_path(data_dir, "txns"), join_path(root, "out"), join_path(root, "published"), today())
+
+
 def enrich_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows the full enrichment processed."""
     result = etl.enrich_benchmark(spark, table_path(data_dir, "txns"))
@@ -368,3 +386,8 @@ DAILY_METRICS_CLEAN_SQL = aggregates.DAILY_METRICS_OVER_SQL.format(
 DAILY_METRICS_UTC_DAY_SQL = aggregates.DAILY_METRICS_OVER_SQL.format(
     enriched=enrich.ENRICHED_OVER_SQL.format(source=enrich.WITH_DATE_KEY_SQL)
 )
+
+STORE_SALES_BY_DAY_SQL = f"""
+SELECT date, COUNT(*) AS row_count, SUM(CAST(revenue AS DOUBLE)) AS total_revenue, SUM(CAST(profit AS DOUBLE)) AS total_profit
+FROM ({enrich.ENRICH_TRANSACTIONS_SQL}) AS e GROUP BY date
+"""

@@ -4,9 +4,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import enrich
 from ledgerline.plans import etl, quality
-from ledgerline.sources import parquet, publish
-from tests.edge_rows import EDGE_ROWS, edge_frame
+from ledgerline.sources import by_day, parquet, publish
+from tests.edge_rows import EDGE_ROWS, edge_frame, ts
+from tests.frames import assert_same_rows, rows_of_spark
 
 
 def test_read_transactions_passes_rows_through(spark, scratch):
@@ -152,3 +154,39 @@ def test_read_transactions_rejects_a_folder_with_mixed_file_schemas(spark, scrat
     edge_frame(spark).withColumn("note", F.lit("x")).coalesce(1).write.parquet(os.path.join(extra, "b"))
     with pytest.raises(parquet.SchemaMismatchError):
         parquet.read_transactions(spark, extra + "/*")
+
+
+def test_daily_run_retries_and_fails_with_its_step(spark, scratch, monkeypatch):
+    source, out, published = (os.path.join(scratch, p) for p in ("raw", "out", "pub"))
+    edge_frame(spark).write.parquet(source)
+    tried = []
+
+    def breaks_twice(*args):
+        tried.append(args)
+        if len(tried) < 3:
+            raise OSError("storage is away")
+        return whole_etl(*args)
+
+    whole_etl = etl.daily_etl
+    monkeypatch.setattr(etl, "daily_etl", breaks_twice)
+    rows = etl.daily_run(spark, source, out, published, "2024-01-09").orderBy("step_no").collect()
+    assert [tuple(r)[:4] for r in rows] == [("etl", 1, 6, 2), ("benchmark", 2, 6, 4), ("quality", 3, 6, 6)]
+    assert len(tried) == 3 and all(r["elapsed_seconds"] > 0 and r["status"] == "completed" for r in rows)
+    with pytest.raises(etl.RunFailed, match="etl failed 3 times"):
+        etl.daily_run(spark, os.path.join(scratch, "nothing"), out, published, "2024-01-09")
+
+
+def test_sales_by_day_keep_odd_labels_and_replace_chosen_days(spark, scratch):
+    path = os.path.join(scratch, "by-day")
+    labels = ["2024-01-01", "2024-01-02", "", None, "null", "a/b=c", "x" * 300]
+    rows = [(i, 1, 1, 5.0, 1.0, ts("2024-01-01"), label) for i, label in enumerate(labels)]
+    sales = enrich.enrich_transactions(edge_frame(spark, rows + rows), "2024-01-09")
+    for _ in range(2):
+        by_day.store_sales_by_day(sales, path)
+    assert_same_rows(rows_of_spark(by_day.read_sales_by_day(spark, path)), rows_of_spark(sales))
+    by_day.store_sales_by_day(sales.where("transaction_id <> 1").distinct(), path, ["2024-01-02", None])
+    counts = {r["date"]: r["row_count"] for r in by_day.day_totals(by_day.read_sales_by_day(spark, path)).collect()}
+    assert counts == {label: 1 if label is None else 2 for label in labels if label != "2024-01-02"}
+    one = by_day.read_sales_by_day(spark, path, ["2024-01-01"])
+    assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().toString()
+    assert one.count() == 2 and by_day.read_sales_by_day(spark, path, [None]).count() == 1
