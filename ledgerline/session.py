@@ -34,19 +34,17 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     It is read from the session. Only when the setting is absent and the
-    session runs in local mode (a test) a fresh local folder is made and set;
-    on a cluster a missing setting is an error, because executors on other
-    machines could not see a local folder.
+    session runs in local mode (a test) a fresh local folder is made, once for
+    each session; on a cluster a missing setting is an error, because executors
+    on other machines could not see a local folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="ledgerline-checkpoints-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
