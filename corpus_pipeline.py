@@ -4,6 +4,9 @@ benchmark passages, and mix the sources.
 Each stage takes the documents that the one before it kept, and its result is
 stored in the shared folder before the next begins, so a lost executor repeats
 one stage at most.
+
+Documents are told apart by ``doc_id``: rows without one are left out by the first
+stage, and rows that share one stand or fall together. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -33,8 +36,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each set of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """One document of each set of equal texts, and one row of each repeated one."""
+    found = exact_duplicates(docs)
+    kept = _only(docs, found.where("kept"))
+    # Whole texts are only shuffled once more if an id does repeat.
+    repeats = found.groupBy("doc_id").count().where("count > 1")
+    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,6 +58,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 def in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix reads, with the words taken of each and its position."""
     mix = mix_sources(docs, SCHEDULES, total_share=1.5).where("taken > 0").withColumnRenamed("doc_id", "mixed_id")
+    mix = mix.select([c for c in mix.columns if c == "mixed_id" or c not in docs.columns]).dropDuplicates(["mixed_id"])
     return docs.join(mix, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id").orderBy("position", "doc_id")
 
 
