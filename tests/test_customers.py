@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from ledgerline import queries
@@ -12,6 +10,5 @@ from tests.frames import assert_same_rows, rows_of_duck, rows_of_spark
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_matches_expected_sql(spark, name, size):
     con = duck_views(data_dir(size))
-    con.execute(f"CREATE VIEW sale_arrivals AS SELECT * FROM read_parquet('{os.path.join(data_dir(size), 'sale_arrivals.parquet')}')")
     expected = rows_of_duck(con.sql(getattr(customers, f"{name.upper()}_SQL")))
     assert_same_rows(rows_of_spark(getattr(queries, name)(spark, data_dir(size))), expected)
