@@ -44,6 +44,18 @@ def known_secrets(text: str) -> Iterator[tuple[str, int, int, str]]:
             yield kind, *match.span(), match[0]
 
 
+def free_runs(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, str]]:
+    """Start and text of each long run of credential characters that no known span touches."""
+    taken = sorted((start, end) for _, start, end, _ in spans)
+    at, reach = 0, 0
+    for match in RUN.finditer(text):
+        while at < len(taken) and taken[at][0] < match.end():
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= match.start():
+            yield match.start(), match[0]
+
+
 @dataclass
 class State:
     """How often each symbol was seen here, and the state that follows it."""
@@ -156,9 +168,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         for row in found:
             text = row["text"] or ""
             spans = list(known_secrets(text))
-            taken = [(start, end) for _, start, end, _ in spans]
-            runs = [m for m in RUN.finditer(text) if not any(m.start() < e and s < m.end() for s, e in taken)] if text else []
-            yield row["id"], spans, [(m.start(), m[0]) for m in runs]
+            yield row["id"], spans, list(free_runs(text, spans))
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     value = T.StructField("value", T.StringType())

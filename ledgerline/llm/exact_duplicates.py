@@ -62,10 +62,6 @@ def directory(counts: dict[int, int], depth: int, capacity: int) -> list[int]:
     return table
 
 
-def _prefix(key: Column) -> Column:
-    return (F.shiftright(key, 64 - MAX_DEPTH) + (1 << (MAX_DEPTH - 1))).cast("int")
-
-
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_bits: int = 64, capacity: int = BUCKET_RECORDS
 ) -> DataFrame:

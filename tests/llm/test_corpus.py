@@ -139,6 +139,15 @@ def test_known_and_learned_credentials(spark):
     assert found[101] == found[102] == []
 
 
+def test_only_runs_clear_of_known_credentials_are_candidates():
+    rng = random.Random(5)
+    for _ in range(2000):
+        sample = "".join(rng.choice(["token=", "abcdef012345", "AKIA", "QWERTY1234", " ", "/", ": ", "xyz"]) for _ in range(25))
+        spans = list(credentials.known_secrets(sample))
+        clear = [m for m in credentials.RUN.finditer(sample) if all(m.end() <= start or end <= m.start() for _, start, end, _ in spans)]
+        assert list(credentials.free_runs(sample, spans)) == [(m.start(), m[0]) for m in clear]
+
+
 def test_personal_data_matches_plain_patterns():
     rng, automaton = random.Random(1), private.anchors()
     for _ in range(3000):
@@ -147,6 +156,10 @@ def test_personal_data_matches_plain_patterns():
         assert found["email"] == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", sample)]
         phones = [m for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", sample) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
         assert found["phone"] == [m.span() for m in phones]
+        hosts = [m for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", sample) if max(map(int, m[0].split("."))) <= 255]
+        assert found["ip"] == [m.span() for m in hosts]
+        cards = [(m, re.sub("[^0-9]", "", m[0])) for m in re.finditer(r"[0-9]([ -]?[0-9])+", sample)]
+        assert found["card"] == [m.span() for m, digits in cards if 13 <= len(digits) <= 19 and private.luhn(digits)]
     found = private.find_personal_data("ftp://me:pass@host.example IBAN: GB82 WEST 1234 5698 7654 32 x", automaton)
     assert found["login"] == [(6, 13)] and found["iban"] == [(33, 60)]
 
