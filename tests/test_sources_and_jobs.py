@@ -39,6 +39,17 @@ def test_read_transactions_failures(spark, scratch):
         parquet.read_transactions(spark, corrupt).count()
 
 
+@pytest.mark.parametrize("column", ["transaction_id", "cost", "timestamp", "date"])
+def test_read_transactions_rejects_one_file_without_a_column(spark, scratch, column):
+    path = os.path.join(scratch, "sales by file")
+    edge_frame(spark, EDGE_ROWS).write.parquet(path)
+    edge_frame(spark, EDGE_ROWS).withColumn(column, F.lit(None).cast(edge_frame(spark).schema[column].dataType)).write.mode("append").parquet(path)
+    assert parquet.read_transactions(spark, path).count() == 2 * len(EDGE_ROWS)
+    edge_frame(spark, EDGE_ROWS).drop(column).write.mode("append").parquet(path)
+    with pytest.raises(parquet.SchemaMismatchError, match=f"missing column {column}"):
+        parquet.read_transactions(spark, path)
+
+
 def test_read_transactions_empty_table(spark, scratch):
     path = os.path.join(scratch, "empty")
     edge_frame(spark, []).write.parquet(path)
