@@ -1,11 +1,12 @@
 """Benchmark passages in documents, by latent semantic search.
 
 Benchmark items become vectors of their words, weighted by how rare a word is
-over all documents. A randomised singular value decomposition, whose products
-Spark sums over the items, reduces them to a few dimensions. Every stretch of
-every document is placed in the same space, and where it is close to an item the
-words themselves are compared: enough of the item must occur in order, and the
-answer with it. So light rewording doesn't hide a passage.
+over all documents; longer items are cut into overlapping pieces, a vector each.
+A randomised singular value decomposition, whose products Spark sums over the
+pieces, reduces them to a few dimensions. Every stretch of every document is
+placed in the same space, and where it is close to a piece the words themselves
+are compared: enough of the whole item must occur in order, and the answer with
+it. So neither light rewording nor its length hides a passage.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from ledgerline.llm.text import map_rows, utf8
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 DIMENSIONS = 64
 WINDOW, STRIDE = 32, 8
-WINDOWS_AT_ONCE = 1 << 14
+PIECE_STRIDE = WINDOW // 2
+WINDOWS_AT_ONCE, PRODUCTS_AT_ONCE = 1 << 14, 1 << 25
 ITEMS_AT_ONCE = 5000
 MIN_WORDS = 5
 
@@ -42,13 +44,15 @@ class Item:
 
 @dataclass
 class Space:
-    """Words, their weights and latent vectors, and the items' vectors with their lengths."""
+    """Words and their latent vectors, and the vectors of the items' pieces with
+    their lengths and the number of the item that each is from."""
 
     words: dict[bytes, int]
     latent: np.ndarray
     items: list[Item]
     points: np.ndarray
     lengths: np.ndarray
+    owners: np.ndarray
     answers: frozenset[bytes]
 
 
@@ -57,6 +61,11 @@ def tokens(data: bytes) -> list[bytes]:
     return WORD.findall(data)
 
 
+def pieces(words: list[bytes]) -> list[list[bytes]]:
+    """Overlapping stretches, no longer than a document's, that together hold every word."""
+    return [words[k : k + WINDOW] for k in range(0, max(1, len(words) - WINDOW + PIECE_STRIDE), PIECE_STRIDE)]
+
+
 def document_frequency(docs: DataFrame, words: dict[bytes, int], text_col: str) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and how many documents there are."""
 
@@ -74,7 +83,7 @@ def document_frequency(docs: DataFrame, words: dict[bytes, int], text_col: str)
 
 
 def _gram_product(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """The items' matrix, transposed, times itself, times ``basis``; summed over tasks."""
+    """The pieces' matrix, transposed, times itself, times ``basis``; summed over tasks."""
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:
         sums: dict[int, np.ndarray] = {}
@@ -106,19 +115,23 @@ def build_space(docs: DataFrame, items: list[Item], text_col: str) -> Space:
     words = {w: k for k, w in enumerate(sorted({w for item in items for w in item.words}))}
     seen, total = document_frequency(docs, words, text_col)
     weights = (np.log((total + 2) / (seen + 1))) ** 2
+    parts = [(number, piece) for number, item in enumerate(items) for piece in pieces(item.words)]
     rows = []
-    for item in items:
-        counts = Counter(words[w] for w in item.words)
+    for _, piece in parts:
+        counts = Counter(words[w] for w in piece)
         length = sum((n * weights[k]) ** 2 for k, n in counts.items()) ** 0.5 or 1
         rows.append((list(counts), [float(n * weights[k] / length) for k, n in counts.items()]))
+    for item in items:
         if not item.answer:
             rare = sorted(set(item.words), key=lambda w: (-weights[words[w]], w))
             item.answer = frozenset(rare[: max(3, len(rare) // 4)])
     vectors = docs.sparkSession.createDataFrame(rows, "places array<int>, weights array<double>")
     latent = latent_words(vectors, len(words))
     latent = (latent * weights[:, None]).astype(np.float32)
-    points = np.array([latent[[words[w] for w in item.words]].sum(axis=0) for item in items])
-    return Space(words, latent, items, points, np.linalg.norm(points, axis=1), frozenset().union(*(item.answer for item in items)))
+    points = np.array([latent[[words[w] for w in piece]].sum(axis=0) for _, piece in parts])
+    owners = np.array([number for number, _ in parts])
+    answers = frozenset().union(*(item.answer for item in items))
+    return Space(words, latent, items, points, np.linalg.norm(points, axis=1), owners, answers)
 
 
 def common_in_order(a: list[bytes], b: list[bytes]) -> int:
@@ -149,17 +162,21 @@ def find_items(data: bytes, space: Space, needed: int, longest: int, closeness:
     near = np.flatnonzero(np.searchsorted(marks, starts) < np.searchsorted(marks, starts + WINDOW))
     least = 0.4 * space.lengths
     done: set[int] = set()
-    for first in range(0, len(near), WINDOWS_AT_ONCE):
-        at = near[first : first + WINDOWS_AT_ONCE]
+    at_once = max(1, min(WINDOWS_AT_ONCE, PRODUCTS_AT_ONCE // len(space.points)))
+    for first in range(0, len(near), at_once):
+        at = near[first : first + at_once]
         parts = ([space.words[w] for w in found[k : k + WINDOW] if w in space.words] for k in starts[at])
         sums = np.array([space.latent[part].sum(axis=0) for part in parts])
         along = sums @ space.points.T / np.maximum(space.lengths, 1e-9)
         close = (along >= least) & (along >= closeness * np.linalg.norm(sums, axis=1)[:, None])
         hits = np.argwhere(close)
-        for k, number in hits[np.argsort(-along[close], kind="stable")]:
+        compared: set[tuple[int, int]] = set()
+        for k, point in hits[np.argsort(-along[close], kind="stable")]:
+            number = int(space.owners[point])
             item = space.items[number]
-            if number in done:
+            if number in done or (k, number) in compared:
                 continue
+            compared.add((k, number))
             start, size = int(starts[at[k]]), len(item.words)
             region = found[max(0, start - size) : start + WINDOW + size]
             share = common_in_order(item.words, region) / size

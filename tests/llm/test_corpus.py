@@ -187,6 +187,16 @@ def test_reworded_benchmark_passage_is_found(spark):
     assert leaks.benchmark_leaks(docs, items.where("false")).count() == 0
 
 
+def test_long_benchmark_passages_are_found(spark):
+    items = {k: text(2000 + k, size) for k, size in enumerate([33, 59, 120, 300, 2000])}
+    reworded = " ".join("other" if k % 5 == 2 else w for k, w in enumerate(items[3].split()))
+    rows = [(k, f"{text(k, 101)} {item} {text(k + 50)}") for k, item in items.items()]
+    rows += [(5, f"{text(8)} {reworded} {text(9)}"), (6, " ".join(items[3].split()[:150])), (7, text(10, 400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = leaks.benchmark_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 3)]
+
+
 def test_archives_round_trip_with_segments(spark, scratch):
     html = {1: "é" * 900, 2: "é" * 900, 3: None, 4: "", 5: "x\r\n\r\nWARC/1.1\r\n" * 300, 6: text(1, 5000)}
     pages = spark.createDataFrame(list(html.items()), "page_id long, html string")
