@@ -1,11 +1,11 @@
-"""Exact duplicates through an extendible-hash index on shared files.
+"""Exact duplicates by joining hash keys and comparing bytes.
 
 Every text, white space removed, gets a 64-bit hash key. Records whose key
-occurs more than once go into an index on shared storage. Its directory looks at
-the leading bits of the key and doubles until no bucket is overfull, so a bucket
-is a range of keys, and the tasks that own it see all copies of its texts. Within a bucket, records with
-the same key form a chain: each is compared, byte by byte, with the head of its
-chain; those that differ form the chain's next link and are compared again.
+occurs more than once are stored and joined by key. Those with the same key form
+a chain: each is compared, byte by byte, with the head of its chain; those that
+differ form the chain's next link and are compared again. Records also carry the
+bucket of an extendible-hash directory, a range of keys. It follows from the key,
+so it neither lays out the files nor decides which task sees a record.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def _index(records: DataFrame, capacity: int) -> DataFrame:
-    """The records in files on shared storage, one folder for each bucket."""
+    """The records, stored on shared storage, with the bucket of each as a column."""
     records = _stored(records.withColumn("row", F.monotonically_increasing_id()), "chained-records")
     prefix = (F.shiftright("key", 64 - MAX_DEPTH) + (1 << (MAX_DEPTH - 1))).cast("int")
     counts = {r["prefix"]: r["count"] for r in records.groupBy(prefix.alias("prefix")).count().collect()}
