@@ -95,11 +95,12 @@ def train(
 ) -> QualityModel:
     """Fit the classifier on at most ``max_rows`` labelled documents, chosen by the
     hash of their id among the labels that meet ``where``. Null labels and ids
-    are left out; of an id's repeated labels one counts."""
+    are left out; of an id's repeated labels one counts, and of its texts one."""
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     chosen = (chosen if where is None else chosen.where(where)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     chosen = hash_sample(chosen, ["id"], max_rows, chosen.count())
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("data")).join(F.broadcast(chosen), "id")
+    texts = texts.groupBy("id", "label").agg(F.max("data").alias("data"))
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:
         for row in found:

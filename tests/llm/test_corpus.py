@@ -125,6 +125,13 @@ def test_classifier_tells_held_out_noise_from_prose(spark):
     assert 0 <= scores[500] <= 1
 
 
+def test_classifier_learns_from_one_text_of_a_repeated_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(k % 3, text(k)) for k in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(3)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "fit", lambda samples: [label for _, _, label in samples])
+    assert quality.train(docs, labels, "quality") == [0, 1, 0]
+
+
 def test_known_and_learned_credentials(spark):
     rng = random.Random(3)
 
