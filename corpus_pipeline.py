@@ -5,13 +5,15 @@ Each stage takes the documents that the one before it kept, and its result is
 stored in the shared folder before the next begins, so a lost executor repeats
 one stage at most.
 
-Documents are told apart by ``doc_id``: rows without one are left out by the first
-stage, and rows that share one stand or fall together. A null text counts as empty.
+Every row is a document of its own, told apart by a key that the first stage adds and
+the last one drops. So rows without a ``doc_id`` and rows that share one are judged each
+by its own text; of equals, the one with the smallest ``doc_id`` stays. A null text
+counts as empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.benchmark_leaks import benchmark_leaks
@@ -24,42 +26,62 @@ from ledgerline.session import scratch_path
 from ledgerline.tables import load
 
 
+ROW = "corpus_row"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique key each, in the order of ``doc_id``, null last. New
+    keys are stored with their rows, since computing them again could deal them anew."""
+    if ROW in docs.columns:
+        return docs
+    path = scratch_path(spark, "keyed-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn(ROW, key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _number(key: str) -> Column:
+    """The part of a key that is unique by itself."""
+    return F.col(key)["number"]
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in the first column of ``kept``."""
-    return docs.join(kept.select(F.col(kept.columns[0]).alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The documents whose key is in ``kept``."""
+    return docs.join(kept.select(_number(ROW).alias("kept_row")), _number(ROW) == F.col("kept_row"), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from all labels, accepts."""
+    docs = _keyed(spark, docs)
     model = train(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), "quality")
-    return _only(docs, quality_scores(docs, model).where(F.col("score") >= QUALITY_THRESHOLD))
+    return _only(docs, quality_scores(docs, model, ROW).where(F.col("score") >= QUALITY_THRESHOLD))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each set of equal texts, and one row of each repeated one."""
-    found = exact_duplicates(docs)
-    kept = _only(docs, found.where("kept"))
-    # Whole texts are only shuffled once more if an id does repeat.
-    repeats = found.groupBy("doc_id").count().where("count > 1")
-    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """One document of each set of equal texts."""
+    docs = _keyed(spark, docs)
+    return _only(docs, exact_duplicates(docs, ROW).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_duplicate_groups(docs).where("doc_id = component_id"))
+    docs = _keyed(spark, docs)
+    return _only(docs, near_duplicate_groups(docs, ROW).where(_number(ROW) == _number("component_id")))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = benchmark_leaks(docs, load(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaks, F.col("doc_id") == F.col("leak_id"), "left_anti")
+    docs = _keyed(spark, docs)
+    leaks = benchmark_leaks(docs, load(spark, data_dir, "benchmark"), ROW).select(_number(ROW).alias("leak_row"))
+    return docs.join(leaks, _number(ROW) == F.col("leak_row"), "left_anti")
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix reads, with the words taken of each and its position."""
-    mix = mix_sources(docs, SCHEDULES, total_share=1.5).where("taken > 0").withColumnRenamed("doc_id", "mixed_id")
-    mix = mix.select([c for c in mix.columns if c == "mixed_id" or c not in docs.columns]).dropDuplicates(["mixed_id"])
-    return docs.join(mix, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id").orderBy("position", "doc_id")
+    docs = _keyed(spark, docs)
+    mix = mix_sources(docs, SCHEDULES, total_share=1.5, id_col=ROW, order_cols=("doc_id", "text")).where("taken > 0")
+    mix = mix.select(_number(ROW).alias("mixed_row"), *(c for c in mix.columns if c not in docs.columns))
+    return docs.join(mix, _number(ROW) == F.col("mixed_row")).orderBy("position", ROW).drop("mixed_row", ROW)
 
 
 STAGES = [

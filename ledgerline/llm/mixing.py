@@ -57,6 +57,7 @@ def targets(sizes: list[int], shares: list[float], total: float, most: float = 2
 def mix_sources(
     docs: DataFrame, schedules: list[Schedule], total_share: float = 1.0, most: float = 2.0,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    order_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document in training order: ``size`` in words, ``source_size``, the
     source's ``target``, the words ``taken`` of the document (repeats counted), and
@@ -64,7 +65,8 @@ def mix_sources(
 
     Sources, by code point and null last, take the schedules in turn and share
     ``total_share`` of all words; none is read more than ``most`` (at most 2) times.
-    A source is read in an order set by the hash of the ids, so reruns agree; the
+    A source is read in an order set by the hash of the ids, or of ``order_cols`` if
+    given, so reruns agree; the
     last document may be taken in part. Documents not reached and empty ones have
     nothing taken and no position. One row per source comes to the driver, as
     many as there are weights. Running totals are summed in blocks, so a source
@@ -74,7 +76,7 @@ def mix_sources(
     path = scratch_path(spark, "document-sizes")
     docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-        F.xxhash64(id_col).alias("place"),
+        F.xxhash64(*(order_cols or (id_col,))).alias("place"),
     ).write.parquet(path)
     sized = spark.read.parquet(path)
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()

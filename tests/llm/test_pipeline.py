@@ -44,9 +44,18 @@ def test_each_stage_drops_what_it_should_and_no_more(spark, folder):
         assert ids(stage, docs.where("false")) == []
 
 
+def test_rows_without_an_id_or_sharing_one_are_judged_alone(spark, folder):
+    texts = [text(k + 300, 80) for k in range(4)]
+    rows = [(None, texts[0], "s0"), (None, texts[1], "s0"), (5, texts[2], "s0"), (5, f"{texts[3]} {PASSAGE}", "s0"), (None, PASSAGE, "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for name, stage in corpus_pipeline.STAGES:
+        kept = sorted(r["text"] for r in stage(spark, docs, folder).collect())
+        assert kept == sorted(texts[:3] if name == "benchmark passages" else [r[1] for r in rows]), name
+
+
 def test_pipeline_returns_each_document_once_in_training_order(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     found = [r["doc_id"] for r in rows]
-    assert len(found) == len(set(found)) and None not in found
+    assert len(found) == len(set(found)) and None in found, "a good text without an id stays"
     assert not set(found) & {1, 202, 203, 204, *range(100, 140)}
     assert {r["size"] for r in rows} == {"as given"} and all(r["taken"] > 0 for r in rows)
