@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import benchmark_leaks as leaks
 from ledgerline.llm import exact_duplicates as exact
-from ledgerline.llm import credentials, language_model, mixing, quality, url_filter, web_archive
+from ledgerline.llm import credentials, language_model, lexical_search, mixing, quality, url_filter, web_archive, whitening
 from ledgerline.llm import near_duplicates as near
 from ledgerline.llm import personal_data as private
 from ledgerline.session import scratch_path
@@ -116,3 +116,14 @@ URL_RULES = [
 def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page URLs to crawl: by rule, or by a model of accepted and rejected URLs."""
     return url_filter.filter_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.ranked_search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in steps of 1/1024."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", whitening.quantised("embedding").alias("x"))
+    return whitening.whiten(vectors)
