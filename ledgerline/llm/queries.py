@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import benchmark_leaks as leaks
 from ledgerline.llm import exact_duplicates as exact
-from ledgerline.llm import credentials, language_model, lexical_search, mixing, quality, url_filter, web_archive, whitening
+from ledgerline.llm import credentials, language_model, lexical_search, mixing, quality, shingle_join, url_filter, web_archive, whitening
 from ledgerline.llm import near_duplicates as near
 from ledgerline.llm import personal_data as private
 from ledgerline.session import scratch_path
@@ -127,3 +127,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight whitened components of every embedding, in steps of 1/1024."""
     vectors = load(spark, data_dir, "embeddings").select("vec_id", whitening.quantised("embedding").alias("x"))
     return whitening.whiten(vectors)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return shingle_join.similar_documents(load(spark, data_dir, "documents"))

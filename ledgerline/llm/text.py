@@ -64,3 +64,23 @@ def hash_sample(df: DataFrame, by: list[str], size: int, total: int) -> DataFram
     part = min(1.0, 4 * size / max(1, total))
     place = F.shiftrightunsigned(F.xxhash64(*by), 24)
     return df.where(place <= int(part * (1 << 40))).orderBy(place, *by).limit(size)
+
+
+HOT_GROUPS = 1000
+SALTS = 64
+
+
+def join_copies(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """Every row with its group's columns, by ``key``; ``groups`` has one row per key, with
+    its number of ``rows`` out of ``total``.
+
+    Rows of large groups are dealt to several tasks by their ``id``. At most ``HOT_GROUPS``
+    groups can be that large, so their list can be broadcast."""
+    hot = groups.where(F.col("rows") > max(total // HOT_GROUPS, SALTS)).select(key, F.lit(SALTS).alias("salts"))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "salt", F.coalesce(F.pmod(F.xxhash64("id"), "salts"), F.lit(0)).cast("int")
+    )
+    copied = groups.join(F.broadcast(hot), key, "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
+    )
+    return salted.drop("salts").join(copied.drop("salts", "rows"), [key, "salt"])

@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.text import join_copies
 from ledgerline.session import scratch_path
 
 LARGEST = 1 << 40
-HOT_GROUPS = 1000  # at most so many vectors can each hold more than this part of all rows
-SALTS = 64
 NO_VARIANCE = 1e-12
 
 
@@ -110,10 +109,12 @@ def _project(groups: DataFrame, sums: list[int], n: int, values: np.ndarray, axe
                 far = [int(v) if v < 1 << 63 else None for v in (whole * whole).sum(axis=1)]
                 flat = pa.array(((away / n).astype(float) @ scaled).ravel())
                 white = pa.ListArray.from_arrays(pa.array(range(0, len(flat) + 1, len(values)), pa.int32()), flat)
-                arrays = [batch.column("x"), batch.column("copies"), pa.array(far, pa.int64()), white]
-                yield pa.RecordBatch.from_arrays(arrays, ["x", "copies", "deviation", "white"])
+                arrays = [*(batch.column(c) for c in ("x", "rows", "copies")), pa.array(far, pa.int64()), white]
+                yield pa.RecordBatch.from_arrays(arrays, ["x", "rows", "copies", "deviation", "white"])
 
-    return groups.select("x", "copies").mapInArrow(whiten, "x array<long>, copies long, deviation long, white array<double>")
+    return groups.select("x", "rows", "copies").mapInArrow(
+        whiten, "x array<long>, rows long, copies long, deviation long, white array<double>"
+    )
 
 
 def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "x", components: int = 8, by_copies: bool = True) -> DataFrame:
@@ -158,7 +159,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "x", co
     white = spark.read.parquet(path)
     means = list(white.agg(*(F.sum(F.col("white")[k] * F.col("copies")) for k in range(used))).first())
     error = float(np.abs(covariance(white, "white", means, n) - np.eye(used)).max())
-    found = _join_back(rows, white, groups, common["rows"])
+    found = join_copies(rows, white, "x", common["rows"])
     shares = F.array(*(F.lit(float(v)) for v in values / np.trace(matrix)))
     return found.select(F.col("id").alias(id_col), "deviation", F.posexplode("white").alias("place", "whitened")).select(
         id_col,
@@ -169,16 +170,3 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "x", co
         shares[F.col("place")].alias("explained"),
         F.lit(error).alias("identity_error"),
     )
-
-
-def _join_back(rows: DataFrame, white: DataFrame, groups: DataFrame, total: int) -> DataFrame:
-    """Every row with its vector's results. Rows of frequent vectors are dealt to several
-    tasks; there are at most ``HOT_GROUPS`` such vectors, so their list can be broadcast."""
-    hot = groups.where(F.col("rows") > max(total // HOT_GROUPS, SALTS)).select("x", F.lit(SALTS).alias("salts"))
-    salted = rows.join(F.broadcast(hot), "x", "left").withColumn(
-        "salt", F.coalesce(F.pmod(F.xxhash64("id"), "salts"), F.lit(0)).cast("int")
-    )
-    copied = white.join(F.broadcast(hot), "x", "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
-    )
-    return salted.drop("salts").join(copied.drop("salts", "copies"), ["x", "salt"])
