@@ -5,7 +5,8 @@ shingles are hashed into segments, and by the pigeonhole principle two such sets
 on some segment, or differ there in one shingle only. Each set is therefore indexed by
 its part of each segment, and for some segments also by that part less one shingle.
 How many segments there are of each kind is chosen for each band of set sizes by what
-it costs. Sets that share an index entry are compared shingle by shingle.
+it costs. Sets that share an index entry are compared shingle by shingle, unless short profiles
+of them already show too many differences.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ BAND_GROWTH = 1.5
 SAMPLE_SETS = 4000
 FREQUENT_SHINGLES = 50_000
 REMEMBERED_SETS = 100_000
-COMPARED_AT_ONCE = 16
+COMPARED_AT_ONCE = (16, 64, 256)  # sets of an entry in the first rounds and all later ones
+PROFILE_CELLS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
 
 
@@ -121,6 +123,13 @@ def index_entries(shingles: np.ndarray, cuts: list[Band], frequent: np.ndarray,
     return np.unique(np.concatenate(entries)).view(np.int64)
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """Sums of the shingles in each of 256 cells. Two sets differ in at least as many shingles as their profiles in cells."""
+    cells = np.zeros(PROFILE_CELLS, np.uint64)
+    np.add.at(cells, (shingles >> np.uint64(56)).astype(np.int64), shingles)
+    return cells.astype(np.uint16).tobytes()
+
+
 def _sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """``id, node, size, shingles`` of every row, where ``node`` is the same for equal sets only."""
 
@@ -140,14 +149,14 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> Da
 
 
 def _entries(sets: DataFrame, cuts: list[Band], frequent: np.ndarray, percent: int) -> DataFrame:
-    """``node, size, entries`` of the distinct sets; a set that repeats within a task is mostly read once."""
+    """``node, size, profile, entries`` of the distinct sets; a set that repeats within a task is mostly read once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             flat, ends = batch.column("shingles").flatten().to_numpy(zero_copy_only=False), 0
             nodes, sizes = batch.column("node").to_pylist(), batch.column("size").to_pylist()
-            kept, found = [], []
+            kept, found, profiles = [], [], []
             for k, (node, size) in enumerate(zip(nodes, sizes, strict=True)):
                 start, ends = ends, ends + size
                 if node not in seen:
@@ -155,11 +164,15 @@ def _entries(sets: DataFrame, cuts: list[Band], frequent: np.ndarray, percent: i
                         seen.clear()
                     seen.add(node)
                     kept.append(k)
-                    found.append(index_entries(flat[start:ends].view(np.uint64), cuts, frequent, percent))
+                    shingles = flat[start:ends].view(np.uint64)
+                    found.append(index_entries(shingles, cuts, frequent, percent))
+                    profiles.append(profile(shingles))
             own = batch.select(["node", "size"]).take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found, pa.list_(pa.int64()))], ["node", "size", "entries"])
+            columns = [*own.columns, pa.array(profiles, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "profile", "entries"])
 
-    return sets.where("size > 0").select("node", "size", "shingles").mapInArrow(read, "node long, size long, entries array<long>")
+    rows = sets.where("size > 0").select("node", "size", "shingles")
+    return rows.mapInArrow(read, "node long, size long, profile binary, entries array<long>")
 
 
 def _frequent(sets: DataFrame, total: int) -> np.ndarray:
@@ -176,22 +189,40 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _fits(a: str, b: str, percent: int):
-    return (F.least(a, b) * 100) >= (F.greatest(a, b) * percent)
+def _maybe_similar(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` without those that are too far apart by their sizes or profiles."""
 
-
-def _similar(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, compared shingle by shingle."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, PROFILE_CELLS) for c in ("left", "right")
+            )
+            sizes = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("left_size", "right_size")]
+            apart = np.maximum((one != other).sum(axis=1), np.abs(sizes[0] - sizes[1]))
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
+
+    one = profiles.select(F.col("node").alias("a"), F.col("size").alias("left_size"), F.col("profile").alias("left"))
+    other = profiles.select(F.col("node").alias("b"), F.col("size").alias("right_size"), F.col("profile").alias("right"))
+    return pairs.join(one, "a").join(other, "b").mapInArrow(keep, "a long, b long")
+
+
+def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar. Only sets of pairs that their profiles
+    leave open are compared shingle by shingle."""
+    pairs = _stored(_maybe_similar(pairs, profiles, percent), "likely-pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    bodies = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
     one = bodies.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     other = bodies.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right")).cast("long")
     compared = pairs.join(one, "a").join(other, "b").select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("all"))
-    return compared.where(F.col("both") * 100 >= (F.col("all") - F.col("both")) * percent).select("a", "b")
+    similar = compared.where(F.col("both") * 100 >= (F.col("all") - F.col("both")) * percent)
+    return _stored(similar.select("a", "b"), "similar-sets")
 
 
-def link_sets(members: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, root`` of all sets that are connected by similar pairs, from ``members``: the
-    ``entry, node, size`` of shared index entries.
+    ``entry, node`` of shared index entries.
 
     First each set is compared with one other that shares an entry, which connects most copies.
     After that only entries that still join different groups matter: in every round some of
@@ -199,28 +230,26 @@ def link_sets(members: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     then done with. So every similar pair ends up connected, pairs within a connected group
     aren't listed, and no task holds all sets of an entry.
     """
-    least = members.groupBy("entry").agg(F.min(F.struct("node", "size")).alias("rep"))
-    near = members.join(least, "entry").where((F.col("node") > F.col("rep.node")) & _fits("size", "rep.size", percent))
-    pairs = near.groupBy(F.col("node").alias("a")).agg(F.min("rep.node").alias("b"))
-    found = _stored(_similar(pairs, bodies, percent), "similar-sets")
+    least = members.groupBy("entry").agg(F.min("node").alias("least"))
+    pairs = members.join(least, "entry").where("node > least").groupBy(F.col("node").alias("a")).agg(F.min("least").alias("b"))
+    found = _similar(pairs, profiles, sets, percent)
     links, roots = [found], None
-    while True:
+    for slot_count in chain(COMPARED_AT_ONCE, repeat(COMPARED_AT_ONCE[-1])):
         if roots is None or not found.isEmpty():
             roots = _stored(connected_components(reduce(DataFrame.unionByName, links)), "set-groups")
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        slots = placed.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(COMPARED_AT_ONCE)).alias("slot")).agg(
-            F.min(F.struct("node", "size", "root")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
+        slots = placed.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(slot_count)).alias("slot")).agg(
+            F.min(F.struct("node", "root")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         mixed = slots.groupBy("entry").agg(F.collect_list("rep").alias("reps"), F.min("low").alias("low"), F.max("high").alias("high"))
         open_members = _stored(placed.join(mixed.where("low < high").select("entry", "reps"), "entry"), "open-entries")
         if open_members.isEmpty():
             return roots
-        paired = open_members.select("node", "size", "root", F.explode("reps").alias("rep"))
-        paired = paired.where((F.col("root") != F.col("rep.root")) & _fits("size", "rep.size", percent))
+        paired = open_members.select("node", "root", F.explode("reps").alias("rep")).where(F.col("root") != F.col("rep.root"))
         pairs = paired.select(F.greatest("node", "rep.node").alias("a"), F.least("node", "rep.node").alias("b")).distinct()
-        found = _stored(_similar(pairs, bodies, percent), "similar-sets")
+        found = _similar(pairs, profiles, sets, percent)
         links.append(found)
-        members = open_members.where(~F.array_contains("reps.node", F.col("node"))).select("entry", "node", "size")
+        members = open_members.where(~F.array_contains("reps.node", F.col("node"))).select("entry", "node")
 
 
 def similar_documents(
@@ -241,12 +270,12 @@ def similar_documents(
     facts = sets.agg(F.count("*"), F.max("size")).first()
     cuts = bands(facts[1] or 0, facts[0], percent)
     index = _stored(_entries(sets, cuts, _frequent(sets, facts[0]), percent), "set-index")
-    entries = index.select(F.explode("entries").alias("entry"), "node", "size")
+    entries = index.select(F.explode("entries").alias("entry"), "node")
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = _stored(entries.join(shared.select("entry"), "entry").distinct(), "shared-entries")
-    wanted = members.select("node").distinct()
-    bodies = _stored(sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "compared-sets")
-    roots = link_sets(members, bodies, percent)
+    profiles = index.join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
+    profiles = _stored(profiles.agg(F.first("size").alias("size"), F.first("profile").alias("profile")), "set-profiles")
+    roots = link_sets(members, profiles, sets, percent)
     named = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
     rooted = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
