@@ -34,6 +34,7 @@ FREQUENT_SHINGLES = 50_000
 REMEMBERED_SETS = 100_000
 COMPARED_AT_ONCE = (16, 64, 256)  # sets of an entry in the first rounds and all later ones
 PROFILE_CELLS = 256
+LARGEST_SET = 1 << 31  # more shingles than a text column can hold
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
 
 
@@ -130,55 +131,37 @@ def profile(shingles: np.ndarray) -> bytes:
     return cells.astype(np.uint16).tobytes()
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id, node, size, shingles`` of every row, where ``node`` is the same for equal sets only."""
+def _sets(source: DataFrame, shingle_words: int, cuts: list[Band], frequent: np.ndarray, percent: int) -> DataFrame:
+    """``id, node, size, shingles, profile, entries`` of every row, where ``node`` is the same for
+    equal sets only. Of sets that repeat within a task, mostly the first one only has a profile and entries."""
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:
+        seen: set[int] = set()
         for row in found:
             shingles = shingle_set(row["data"], shingle_words)
-            yield row["id"], xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63), len(shingles), shingles.view(np.int64)
+            node = xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
+            new = len(shingles) and node not in seen
+            if new:
+                if len(seen) >= REMEMBERED_SETS:
+                    seen.clear()
+                seen.add(node)
+            index = (profile(shingles), index_entries(shingles, cuts, frequent, percent)) if new else (None, None)
+            yield row["id"], node, len(shingles), shingles.view(np.int64), *index
 
-    source = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("data"))
-    fields = [
-        T.StructField("id", source.schema["id"].dataType),
-        T.StructField("node", T.LongType()),
-        T.StructField("size", T.LongType()),
-        T.StructField("shingles", T.ArrayType(T.LongType())),
-    ]
-    return map_rows(source, fields, rows)
+    longs = T.ArrayType(T.LongType())
+    kinds = {"node": T.LongType(), "size": T.LongType(), "shingles": longs, "profile": T.BinaryType(), "entries": longs}
+    return map_rows(source, [T.StructField("id", source.schema["id"].dataType), *(T.StructField(n, t) for n, t in kinds.items())], rows)
 
 
-def _entries(sets: DataFrame, cuts: list[Band], frequent: np.ndarray, percent: int) -> DataFrame:
-    """``node, size, profile, entries`` of the distinct sets; a set that repeats within a task is mostly read once."""
+def _frequent(source: DataFrame, total: int, shingle_words: int) -> np.ndarray:
+    """Shingles in at least one of 500 sampled texts. They only decide which segments are left out first."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            flat, ends = batch.column("shingles").flatten().to_numpy(zero_copy_only=False), 0
-            nodes, sizes = batch.column("node").to_pylist(), batch.column("size").to_pylist()
-            kept, found, profiles = [], [], []
-            for k, (node, size) in enumerate(zip(nodes, sizes, strict=True)):
-                start, ends = ends, ends + size
-                if node not in seen:
-                    if len(seen) >= REMEMBERED_SETS:
-                        seen.clear()
-                    seen.add(node)
-                    kept.append(k)
-                    shingles = flat[start:ends].view(np.uint64)
-                    found.append(index_entries(shingles, cuts, frequent, percent))
-                    profiles.append(profile(shingles))
-            own = batch.select(["node", "size"]).take(pa.array(kept, pa.int64()))
-            columns = [*own.columns, pa.array(profiles, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "profile", "entries"])
-
-    rows = sets.where("size > 0").select("node", "size", "shingles")
-    return rows.mapInArrow(read, "node long, size long, profile binary, entries array<long>")
-
-
-def _frequent(sets: DataFrame, total: int) -> np.ndarray:
-    """Shingles in at least one of 500 sampled sets. They only decide which segments are left out first."""
-    sample = hash_sample(sets.select("id", "node", "shingles"), ["id", "node"], SAMPLE_SETS, total)
-    counted = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    def rows(found: Iterator[dict]) -> Iterator[tuple]:
+        for row in found:
+            yield from ((int(shingle),) for shingle in shingle_set(row["data"], shingle_words).view(np.int64))
+
+    sample = hash_sample(source, ["id", "data"], SAMPLE_SETS, total)
+    counted = map_rows(sample.select("data"), [T.StructField("shingle", T.LongType())], rows).groupBy("shingle").count()
     often = counted.where(F.col("count") > max(2, min(total, SAMPLE_SETS) // 500)).orderBy(F.desc("count"), "shingle")
     return np.sort(np.array([r["shingle"] for r in often.limit(FREQUENT_SHINGLES).collect()], np.int64).view(np.uint64))
 
@@ -266,10 +249,10 @@ def similar_documents(
     """
     if not 1 <= percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, got {percent}")
-    sets = _stored(_sets(docs, id_col, text_col, shingle_words), "shingle-sets")
-    facts = sets.agg(F.count("*"), F.max("size")).first()
-    cuts = bands(facts[1] or 0, facts[0], percent)
-    index = _stored(_entries(sets, cuts, _frequent(sets, facts[0]), percent), "set-index")
+    source, total = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("data")), docs.count()
+    frequent = _frequent(source, total, shingle_words)
+    sets = _stored(_sets(source, shingle_words, bands(LARGEST_SET, total, percent), frequent, percent), "shingle-sets")
+    index = sets.where("entries is not null")
     entries = index.select(F.explode("entries").alias("entry"), "node")
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = _stored(entries.join(shared.select("entry"), "entry").distinct(), "shared-entries")
@@ -280,7 +263,7 @@ def similar_documents(
     rooted = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = _stored(rooted.join(least, "root").select("node", "rows", "component_id"), "named-sets")
-    linked = join_copies(sets.where("size > 0").select("id", "node", "size"), groups, "node", facts[0])
+    linked = join_copies(sets.where("size > 0").select("id", "node", "size"), groups, "node", total)
     alone = sets.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
     found = linked.select("id", "size", "component_id").unionByName(alone)
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
