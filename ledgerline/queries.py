@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import aggregates, cleaning, customers, delta, enrich, ranking, requests, revisions, snapshots
+from ledgerline.operators import aggregates, audit, cleaning, customers, delta, enrich, products, ranking, requests, revisions, snapshots, visits
 from ledgerline.operators.filters import conform_schema as conform_to_schema
 from ledgerline.operators.filters import filter_min_revenue as keep_min_revenue
 from ledgerline.plans import etl, quality, reports
@@ -24,6 +24,9 @@ from ledgerline.sources import by_day, parquet, publish, versioned
 from ledgerline.tables import load, table_path
 
 
+WAREHOUSE_TABLES = ("txns", "txns_delta", "sale_arrivals", "landed_files", "report_requests")
+
+
 def today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
@@ -245,6 +248,41 @@ def sale_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sale_lateness(load(spark, data_dir, "sale_arrivals"))
 
 
+def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of each customer grouped into visits, 30 idle minutes apart."""
+    return visits.customer_visits(_txns(spark, data_dir))
+
+
+def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers who buy again within each number of days."""
+    return visits.time_to_next_purchase(_txns(spark, data_dir))
+
+
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least five of the same customers bought, and how unlikely that is by chance."""
+    return products.also_bought(_txns(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with what its product was last sold for."""
+    return products.price_changes(_txns(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month and product with all subtotals."""
+    return products.sales_cube(_txns(spark, data_dir))
+
+
+def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of the warehouse tables."""
+    return audit.warehouse_profile({name: load(spark, data_dir, name) for name in WAREHOUSE_TABLES})
+
+
+def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent sales that the stored table lacks, holds in an old version or repeats."""
+    return audit.reconcile_sales(_txns(spark, data_dir), load(spark, data_dir, "sale_arrivals"))
+
+
 def daily_metrics_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's metrics as every later daily run would have seen them."""
     return revisions.daily_metrics_revisions(load(spark, data_dir, "sale_arrivals"))
