@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import is_positive_revenue
+from ledgerline.operators.delta import MERGE_TRANSACTION_DELTA_SQL
 from ledgerline.schemas import TRANSACTION_COLUMNS
 
 
@@ -91,6 +92,18 @@ def reconcile_sales(sales: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that differ between two versions of a table, with ``copies``: how many more there
+    are ``after`` than ``before``, negative if fewer. Null equals null and NaN equals NaN.
+
+    Equal rows are added up before they are shuffled, and each table is read once."""
+    if "copies" in before.columns:
+        raise ValueError("the tables have a column named copies")
+    columns = [F.col(f"`{c}`") for c in before.columns]
+    both = before.select(*columns, F.lit(-1).alias("copies")).unionByName(after.select(*columns, F.lit(1).alias("copies")))
+    return both.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+
 def profile_sql(columns: dict[str, dict[str, str]]) -> str:
     """The expected profile as SQL (DuckDB dialect), given each table's columns and their
     types there."""
@@ -108,7 +121,12 @@ def profile_sql(columns: dict[str, dict[str, str]]) -> str:
     return " UNION ALL ".join(parts)
 
 
-# Expected result as SQL (DuckDB dialect, over the views txns and sale_arrivals).
+# Expected results as SQL (DuckDB dialect, over the views txns, txns_delta and sale_arrivals).
+TABLE_CHANGES_SQL = f"""
+SELECT transaction_id, product_id, customer_id, revenue, cost, timestamp, date, sum(n)::bigint AS copies
+FROM (SELECT *, -1 AS n FROM txns UNION ALL SELECT *, 1 FROM ({MERGE_TRANSACTION_DELTA_SQL})) GROUP BY ALL HAVING sum(n) <> 0
+"""
+
 RECONCILE_SALES_SQL = """
 WITH a AS (
     SELECT * FROM sale_arrivals WHERE transaction_id IS NOT NULL

@@ -308,6 +308,15 @@ def merge_transaction_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.read_current(spark, root)
 
 
+def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the later delivery added to the stored sales table or removed from it."""
+    root = scratch_path(spark, "sales-table")
+    versioned.commit_version(_txns(spark, data_dir), root)
+    delta.upsert_delivery(spark, root, load(spark, data_dir, "txns_delta"))
+    before, after = versioned.committed_versions(spark, root)
+    return audit.table_changes(versioned.read_version(spark, root, before), versioned.read_version(spark, root, after))
+
+
 def affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day labels the later delivery may change, and whether each is already stored."""
     return delta.affected_days(_txns(spark, data_dir), load(spark, data_dir, "txns_delta"))

@@ -16,6 +16,7 @@ CASES = {
     "price_changes": products.PRICE_CHANGES_SQL,
     "sales_cube": products.SALES_CUBE_SQL,
     "reconcile_sales": audit.RECONCILE_SALES_SQL,
+    "table_changes": audit.TABLE_CHANGES_SQL,
 }
 
 

@@ -9,6 +9,7 @@ from ledgerline.sources import versioned
 from ledgerline.streaming.daily_stream import stream_daily_metrics
 from ledgerline.streaming.enrich_stream import stream_enrich_transactions
 from ledgerline.streaming.corrected_stream import stream_corrected_metrics
+from ledgerline.streaming.corrections import stream_match_corrections
 from ledgerline.streaming.merge_stream import stream_merge_delta
 from ledgerline.streaming.watermarked import stream_daily_metrics_watermarked
 from tests.cleaning_rows import BASE, DELIVERY
@@ -153,3 +154,19 @@ def test_daily_stream_without_positive_sales_is_empty(spark, scratch):
     assert stream_daily_metrics(spark, landing + "/*", out, ckpt).count() == 0
     land(spark, LATE, landing, "b")
     assert stream_daily_metrics(spark, landing + "/*", out, ckpt).count() == 3
+
+
+def test_corrections_are_matched_to_the_first_arrival_across_restarts(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+
+    def arrive(name, *rows):
+        sold = ts("2024-01-01")
+        rows = [(n, ts(f"2024-01-{day:02}"), i, 1, 2, revenue, 1.0, sold, "2024-01-01") for n, day, i, revenue in rows]
+        spark.createDataFrame(rows, ARRIVAL_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        return stream_match_corrections(spark, landing + "/*", out, ckpt).orderBy("arrival_no").collect()
+
+    # Sale 1 is corrected twice, 2 is sent again unchanged, 3 is corrected too late.
+    assert [r.arrival_no for r in arrive("a", (1, 1, 1, 5.0), (2, 1, 2, 5.0), (3, 1, 3, 5.0), (4, 2, 1, 6.0))] == [4]
+    found = arrive("b", (5, 9, 1, 7.0), (6, 9, 2, 5.0), (7, 20, 3, 9.0), (8, 20, None, 1.0))
+    assert [(r.arrival_no, r.first_revenue, r.corrected_revenue) for r in found] == [(4, 5.0, 6.0), (5, 5.0, 7.0)]
+    assert len(stream_match_corrections(spark, landing + "/*", out, ckpt).collect()) == 2
