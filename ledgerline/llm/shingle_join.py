@@ -32,7 +32,8 @@ BAND_GROWTH = 1.5
 SAMPLE_SETS = 4000
 FREQUENT_SHINGLES = 50_000
 REMEMBERED_SETS = 100_000
-COMPARED_AT_ONCE = (16, 64, 256)  # sets of an entry in the first rounds and all later ones
+COMPARED_AT_ONCE = (64, 512)  # sets of an entry in the first rounds and all later ones
+REGROUPED_ROUNDS = 2
 PROFILE_CELLS = 256
 LARGEST_SET = 1 << 31  # more shingles than a text column can hold
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
@@ -203,6 +204,10 @@ def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: in
     return _stored(similar.select("a", "b"), "similar-sets")
 
 
+def _groups(links: list[DataFrame]) -> DataFrame:
+    return _stored(connected_components(reduce(DataFrame.unionByName, links)), "set-groups")
+
+
 def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, root`` of all sets that are connected by similar pairs, from ``members``: the
     ``entry, node`` of shared index entries.
@@ -211,15 +216,17 @@ def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent:
     After that only entries that still join different groups matter: in every round some of
     an entry's sets are compared with all its others that aren't connected to them yet, and are
     then done with. So every similar pair ends up connected, pairs within a connected group
-    aren't listed, and no task holds all sets of an entry.
+    aren't listed, and no task holds all sets of an entry. Later rounds find few links, so
+    the groups are updated in the first ones and at the end.
     """
     least = members.groupBy("entry").agg(F.min("node").alias("least"))
     pairs = members.join(least, "entry").where("node > least").groupBy(F.col("node").alias("a")).agg(F.min("least").alias("b"))
     found = _similar(pairs, profiles, sets, percent)
-    links, roots = [found], None
-    for slot_count in chain(COMPARED_AT_ONCE, repeat(COMPARED_AT_ONCE[-1])):
-        if roots is None or not found.isEmpty():
-            roots = _stored(connected_components(reduce(DataFrame.unionByName, links)), "set-groups")
+    links, roots, outdated = [found], None, True
+    for step, slot_count in enumerate(chain(COMPARED_AT_ONCE, repeat(COMPARED_AT_ONCE[-1]))):
+        outdated = outdated or not found.isEmpty()
+        if outdated and step < REGROUPED_ROUNDS:
+            roots, outdated = _groups(links), False
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         slots = placed.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(slot_count)).alias("slot")).agg(
             F.min(F.struct("node", "root")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
@@ -227,7 +234,7 @@ def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent:
         mixed = slots.groupBy("entry").agg(F.collect_list("rep").alias("reps"), F.min("low").alias("low"), F.max("high").alias("high"))
         open_members = _stored(placed.join(mixed.where("low < high").select("entry", "reps"), "entry"), "open-entries")
         if open_members.isEmpty():
-            return roots
+            return _groups(links) if outdated else roots
         paired = open_members.select("node", "root", F.explode("reps").alias("rep")).where(F.col("root") != F.col("rep.root"))
         pairs = paired.select(F.greatest("node", "rep.node").alias("a"), F.least("node", "rep.node").alias("b")).distinct()
         found = _similar(pairs, profiles, sets, percent)
