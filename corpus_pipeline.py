@@ -7,8 +7,9 @@ one stage at most.
 
 Every row is a document of its own, told apart by a key that the first stage adds and
 the last one drops. So rows without a ``doc_id`` and rows that share one are judged each
-by its own text; of equals, the one with the smallest ``doc_id`` stays. A null text
-counts as empty.
+by its own text. Of equal texts, the one with the longest original stays, and of near
+copies the one with the smallest ``doc_id``. A null text counts as empty. Documents
+may have any other columns, except one named like that key.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ledgerline.session import scratch_path
 from ledgerline.tables import load
 
 
-ROW = "corpus_row"
+ROW = "__corpus_row__"
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -45,9 +46,18 @@ def _number(key: str) -> Column:
     return F.col(key)["number"]
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have, in any case of letters."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose key is in ``kept``."""
-    return docs.join(kept.select(_number(ROW).alias("kept_row")), _number(ROW) == F.col("kept_row"), "left_semi")
+    name = _unused(docs, "kept_row")
+    return docs.join(kept.select(_number(ROW).alias(name)), _number(ROW) == F.col(name), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,16 +82,19 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     docs = _keyed(spark, docs)
-    leaks = benchmark_leaks(docs, load(spark, data_dir, "benchmark"), ROW).select(_number(ROW).alias("leak_row"))
-    return docs.join(leaks, _number(ROW) == F.col("leak_row"), "left_anti")
+    name = _unused(docs, "leak_row")
+    leaks = benchmark_leaks(docs, load(spark, data_dir, "benchmark"), ROW).select(_number(ROW).alias(name))
+    return docs.join(leaks, _number(ROW) == F.col(name), "left_anti")
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix reads, with the words taken of each and its position."""
+    """The documents that the mix reads, with the words taken of each and its position. Columns
+    of the mix that the documents have too keep the documents' values."""
     docs = _keyed(spark, docs)
     mix = mix_sources(docs, SCHEDULES, total_share=1.5, id_col=ROW, order_cols=("doc_id", "text")).where("taken > 0")
-    mix = mix.select(_number(ROW).alias("mixed_row"), *(c for c in mix.columns if c not in docs.columns))
-    return docs.join(mix, _number(ROW) == F.col("mixed_row")).orderBy("position", ROW).drop("mixed_row", ROW)
+    row, place, own = _unused(docs, "mixed_row"), _unused(docs, "mixed_place"), {c.lower() for c in docs.columns}
+    mix = mix.select(_number(ROW).alias(row), F.col("position").alias(place), *(c for c in mix.columns if c.lower() not in own))
+    return docs.join(mix, _number(ROW) == F.col(row)).orderBy(place, ROW).drop(row, place, ROW)
 
 
 STAGES = [
