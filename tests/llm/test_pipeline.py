@@ -59,3 +59,13 @@ def test_pipeline_returns_each_document_once_in_training_order(spark, folder):
     assert len(found) == len(set(found)) and None in found, "a good text without an id stays"
     assert not set(found) & {1, 202, 203, 204, *range(100, 140)}
     assert {r["size"] for r in rows} == {"as given"} and all(r["taken"] > 0 for r in rows)
+
+
+def test_columns_named_like_internal_ones_change_nothing(spark, folder):
+    docs = spark.createDataFrame([(k, text(k + 900, 50), f"s{k % 2}") for k in range(30)], "doc_id long, text string, source string")
+    names = ("position", "Taken", "corpus_row", "kept_row", "leak_row", "mixed_row", "mixed_place")
+    clashing = docs.withColumns({name: -F.col("doc_id") for name in names})
+    for name in ("exact duplicates", "benchmark passages", "source mix"):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        plain, odd = ([r["doc_id"] for r in stage(spark, d, folder).collect()] for d in (docs, clashing))
+        assert (odd == plain) if name == "source mix" else (sorted(odd) == sorted(plain)), name
