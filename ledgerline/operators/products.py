@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +96,24 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     return found.select(level.alias("level"), "month", "product_id", *measures.values(), "unique_customers")
 
 
+def demand_forecast(sales: DataFrame, first_day: dt.date, days: int = 28, memory_days: float = 100) -> DataFrame:
+    """How many sales of each product to expect in the ``days`` from ``first_day`` on, and how many there were.
+
+    The forecast is the product's average daily sales before ``first_day``, where a day's weight falls
+    by 1/e every ``memory_days``: long enough to even out chance, short enough to follow
+    trends. Days without sales count as 0, back to the first sale of any product. Products without an
+    earlier sale have no forecast. Later sales change ``actual_sales`` only."""
+    if days < 1 or memory_days <= 0:
+        raise ValueError("days and memory_days must be positive")
+    sold = filter_positive_revenue(sales).where("product_id is not null and timestamp is not null")
+    sold = sold.select("product_id", F.datediff(utc_day("timestamp"), F.lit(first_day)).alias("day"))
+    history = -(sold.agg(F.min("day")).first()[0] or 0)
+    weights = sum(math.exp(-age / memory_days) for age in range(1, history + 1))
+    past = F.when(F.col("day") < 0, F.exp(F.col("day") / memory_days))
+    found = sold.groupBy("product_id").agg(F.sum(past).alias("weight"), F.count_if(F.col("day").between(0, days - 1)).alias("actual_sales"))
+    return found.where("weight is not null").select("product_id", (F.col("weight") * days / (weights or 1.0)).alias("forecast_sales"), "actual_sales")
+
+
 # Expected results as SQL (DuckDB dialect, over the view txns).
 ALSO_BOUGHT_SQL = """
 WITH b AS (
@@ -128,3 +149,13 @@ SELECT CASE grouping(month, product_id) WHEN 0 THEN 'month_product' WHEN 1 THEN
        count(transaction_id) AS transaction_count, count(DISTINCT customer_id) AS unique_customers
 FROM s GROUP BY CUBE (month, product_id) HAVING count(*) > 0
 """
+
+DEMAND_FORECAST_SQL = """
+WITH s AS (
+    SELECT product_id, (timestamp AT TIME ZONE 'UTC')::date - DATE '2026-12-04' AS day FROM txns
+    WHERE revenue > 0 AND NOT isnan(revenue) AND product_id IS NOT NULL AND timestamp IS NOT NULL
+), w AS (SELECT sum(exp(-age / 100)) AS total FROM range(1, (SELECT 1 - min(day) FROM s)) AS r(age))
+SELECT product_id, 28 * sum(exp(day / 100)) FILTER (day < 0) / (SELECT total FROM w) AS forecast_sales,
+       count(*) FILTER (day BETWEEN 0 AND 27) AS actual_sales
+FROM s GROUP BY product_id HAVING count(*) FILTER (day < 0) > 0
+"""

@@ -273,6 +273,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_cube(_txns(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sales of each product in the four weeks from 2026-12-04 on, beside the real ones."""
+    return products.demand_forecast(_txns(spark, data_dir), dt.date(2026, 12, 4))
+
+
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the warehouse tables."""
     return audit.warehouse_profile({name: load(spark, data_dir, name) for name in WAREHOUSE_TABLES})

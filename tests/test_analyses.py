@@ -15,6 +15,7 @@ CASES = {
     "also_bought": products.ALSO_BOUGHT_SQL,
     "price_changes": products.PRICE_CHANGES_SQL,
     "sales_cube": products.SALES_CUBE_SQL,
+    "demand_forecast": products.DEMAND_FORECAST_SQL,
     "reconcile_sales": audit.RECONCILE_SALES_SQL,
     "table_changes": audit.TABLE_CHANGES_SQL,
 }
@@ -100,3 +101,17 @@ def test_analyses_of_no_sales(spark):
     sales = spark.createDataFrame([], SALE_COLUMNS)
     jobs = (visits.customer_visits, visits.time_to_next_purchase, products.also_bought, products.price_changes, products.sales_cube)
     assert [job(sales).count() for job in jobs] == [0] * 5
+
+
+def test_forecast_learns_from_earlier_sales_only_and_beats_the_last_count(spark):
+    sales = spark.read.parquet(data_dir("sf0.01") + "/txns.parquet")
+    first = dt.date(2026, 6, 1)
+    found = {r.product_id: r for r in products.demand_forecast(sales, first).collect()}
+    known = products.demand_forecast(sales.where("timestamp < '2026-06-01'"), first).collect()
+    assert {r.product_id: r.forecast_sales for r in known} == {p: pytest.approx(r.forecast_sales) for p, r in found.items()}
+    # The simplest forecast: as many as in the four weeks before.
+    last = {r.product_id: r.actual_sales for r in products.demand_forecast(sales, first - dt.timedelta(28)).collect()}
+    error = sum(abs(r.forecast_sales - r.actual_sales) for r in found.values())
+    assert error < 0.9 * sum(abs(last.get(p, 0) - r.actual_sales) for p, r in found.items())
+    assert products.demand_forecast(sales, dt.date(2020, 1, 1)).count() == 0
+    assert products.demand_forecast(sales.where("false"), first).count() == 0
