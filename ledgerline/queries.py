@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import aggregates, audit, cleaning, customers, delta, enrich, products, ranking, requests, revisions, snapshots, visits
 from ledgerline.operators.filters import conform_schema as conform_to_schema
 from ledgerline.operators.filters import filter_min_revenue as keep_min_revenue
-from ledgerline.plans import etl, quality, reports
+from ledgerline.plans import backfill, etl, quality, reports
 from ledgerline.session import join_path, scratch_path
 from ledgerline.sources import by_day, parquet, publish, versioned
 from ledgerline.tables import load, table_path
@@ -379,6 +379,12 @@ def stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.stray_files(load(spark, data_dir, "landed_files"))
 
 
+def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots missing from the published listing for 2025 and 2026, made and read back."""
+    listing, root = load(spark, data_dir, "landed_files"), scratch_path(spark, "backfill")
+    return backfill.backfill_snapshots(spark, _txns(spark, data_dir), listing, root, dt.date(2025, 1, 1), dt.date(2026, 12, 31))
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL status of every run day in the published listing."""
     return snapshots.status_history(load(spark, data_dir, "landed_files"))

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline import queries
 from ledgerline.operators import audit, products, visits
+from ledgerline.plans import backfill
 from tests.conftest import data_dir, duck_views
 from tests.frames import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -18,6 +19,7 @@ CASES = {
     "demand_forecast": products.DEMAND_FORECAST_SQL,
     "reconcile_sales": audit.RECONCILE_SALES_SQL,
     "table_changes": audit.TABLE_CHANGES_SQL,
+    "backfill_snapshots": backfill.BACKFILL_SNAPSHOTS_SQL,
 }
 
 
