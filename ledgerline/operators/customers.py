@@ -18,18 +18,23 @@ def utc_day(timestamp: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / MICROS_PER_DAY).cast("int"))
 
 
-def _scored(customers: DataFrame, measure: str, name: str) -> DataFrame:
-    total = F.lit(customers.count())
-    placed = with_position(customers.select(measure), [F.col(measure).asc_nulls_first()], "place")
-    scores = placed.groupBy(F.col(measure).alias("value")).agg(F.min("place").alias("place"))
-    scores = scores.select("value", (F.floor((F.col("place") - 1) * 5 / total) + 1).cast("int").alias(name))
-    return customers.join(scores, F.col(measure).eqNullSafe(F.col("value"))).drop("value")
+def _fifths(customers: DataFrame, measure: Column) -> Column:
+    """A score from 1 to 5 by the share of customers whose ``measure`` is lower.
+
+    Customers are counted by value before the values are sorted, so a value that most
+    of them share is one row. The lowest value of each score, five numbers at most,
+    then scores every customer without a join."""
+    total = customers.count()
+    values = customers.groupBy(measure.alias("value")).agg(F.count("*").alias("n"))
+    placed = with_position(values, [F.col("value").asc_nulls_first()], "up_to", amount=F.col("n"))
+    score = F.floor((F.col("up_to") - F.col("n")) * 5 / F.lit(total)) + 1
+    lowest = placed.where("value is not null").groupBy(score.cast("int").alias("score")).agg(F.min("value").alias("value")).collect()
+    return F.array_max(F.array(F.lit(1), *(F.when(measure >= F.lit(row["value"]), F.lit(row["score"])) for row in lowest)))
 
 
 def customer_segments(sales: DataFrame) -> DataFrame:
     """Each customer's latest sale, sale count and revenue, each scored from 1 to 5 by
-    the share of customers with a lower value. Customers are ranked by a
-    distributed sort; equal values score alike."""
+    the share of customers with a lower value. Equal values score alike."""
     bought = filter_positive_revenue(sales).where("customer_id is not null")
     customers = bought.groupBy("customer_id").agg(
         F.max("timestamp").alias("last_sale"),
@@ -37,11 +42,13 @@ def customer_segments(sales: DataFrame) -> DataFrame:
         F.sum(F.col("revenue").cast("double")).alias("total_revenue"),
     )
     scratch_root(sales.sparkSession)
-    customers = customers.withColumn("rounded", F.round("total_revenue", 2)).checkpoint()
-    measures = {"last_sale": "recency_score", "transaction_count": "frequency_score", "rounded": "monetary_score"}
-    for measure, name in measures.items():
-        customers = _scored(customers, measure, name)
-    return customers.drop("rounded")
+    customers = customers.checkpoint()
+    return customers.select(
+        "*",
+        _fifths(customers, F.unix_micros("last_sale")).alias("recency_score"),
+        _fifths(customers, F.col("transaction_count")).alias("frequency_score"),
+        _fifths(customers, F.round("total_revenue", 2)).alias("monetary_score"),
+    )
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -67,12 +74,31 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def _weekly_id_changes(sales: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Per day, by how much the number of different ids of the last seven days changes,
+    for each id column under its new name."""
+    ids = F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).cast("long").alias("id")) for c, name in names.items()))
+    seen = sales.select("day", F.inline(ids)).where("id is not null").distinct()
+    visits = Window.partitionBy("name", "id").orderBy("day")
+    seen = seen.select(
+        "name",
+        "day",
+        F.coalesce(F.date_diff("day", F.lag("day").over(visits)) > 6, F.lit(True)).alias("comes"),
+        F.coalesce(F.date_diff(F.lead("day").over(visits), "day") > 6, F.lit(True)).alias("goes"),
+    )
+    comes = F.when(F.col("comes"), F.struct("day", F.lit(1).alias("change")))
+    goes = F.when(F.col("goes"), F.struct(F.date_add("day", 7).alias("day"), F.lit(-1).alias("change")))
+    changes = seen.select("name", F.inline(F.array_compact(F.array(comes, goes))))
+    return changes.groupBy("day").agg(*(F.sum(F.when(F.col("name") == n, F.col("change"))).alias(n) for n in names.values()))
+
+
 def trailing_week_metrics(sales: DataFrame) -> DataFrame:
     """For every calendar day, the metrics of the seven days ending on it and the
     change of revenue against the seven before.
 
-    Distinct ids can't be added up over days, so each day's ids count towards the
-    seven weeks they are in. The last windows run over one row per calendar day."""
+    Distinct ids can't be added up over days. So an id adds one on the day it appears and
+    takes it off again when seven days have passed without it; the sum of these
+    changes up to a day is its number of ids. Windows over all days have one row each."""
     bought = filter_positive_revenue(sales).where("timestamp is not null").withColumn("day", utc_day("timestamp"))
     daily = bought.groupBy("day").agg(F.sum(F.col("revenue").cast("double")).alias("revenue"), F.count("transaction_id").alias("n"))
     days = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
@@ -83,31 +109,56 @@ def trailing_week_metrics(sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue").over(week), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.sum("n").over(week), F.lit(0)).alias("transaction_count"),
     )
-    for column, name in (("product_id", "unique_products"), ("customer_id", "unique_customers")):
-        seen = bought.where(F.col(column).isNotNull()).select("day", column).distinct()
-        seen = seen.select(F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"), column)
-        out = out.join(seen.groupBy("day").agg(F.count_distinct(column).alias(name)), "day", "left")
+    changes = _weekly_id_changes(bought, {"product_id": "unique_products", "customer_id": "unique_customers"})
+    out = out.join(changes, "day", "left")
     order = Window.orderBy("day")
     before = F.when(F.row_number().over(order) > 13, F.lag("total_revenue", 7).over(order))
-    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("unique_products", "unique_customers")]
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    counts = [F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("unique_products", "unique_customers")]
     change = F.try_divide("total_revenue", before) - 1
     return out.select("day", "total_revenue", "transaction_count", *counts, change.alias("revenue_change"))
 
 
 def sale_lateness(arrivals: DataFrame) -> DataFrame:
     """Per UTC day of sale, how many seconds after the sale its first record arrived:
-    median, 99th percentile and maximum, and how many missed the day itself."""
+    median, 99th percentile and maximum, and how many missed the day itself.
+
+    A histogram tells which range of delays holds a day's percentiles, each range about 1%
+    wide. Only the delays inside those ranges are then sorted, so no task gets a day."""
     first = arrivals.where("transaction_id is not null").groupBy("transaction_id")
     first = first.agg(F.min(F.struct("arrived_at", "arrival_no", "timestamp")).alias("first")).select("first.*").where("timestamp is not null")
-    delay = (F.unix_micros("arrived_at") - F.unix_micros("timestamp")) / 1e6
-    first = first.select(utc_day("timestamp").alias("sale_day"), utc_day("arrived_at").alias("arrival_day"), delay.alias("delay"))
-    return first.groupBy("sale_day").agg(
-        F.count("*").alias("sales"),
-        F.expr("percentile_disc(0.5) within group (order by delay)").alias("median_delay"),
-        F.expr("percentile_disc(0.99) within group (order by delay)").alias("p99_delay"),
-        F.max("delay").alias("max_delay"),
-        F.count_if(F.col("arrival_day") > F.col("sale_day")).alias("missed_sales"),
+    delay = F.unix_micros("arrived_at") - F.unix_micros("timestamp")
+    scratch_root(arrivals.sparkSession)
+    first = first.select(
+        utc_day("timestamp").alias("sale_day"),
+        (utc_day("arrived_at") > utc_day("timestamp")).alias("missed"),
+        delay.alias("delay"),
+        (F.signum(delay) * F.floor(F.log2(F.abs(delay) + 1) * 64)).cast("int").alias("range"),
+    ).checkpoint()
+
+    ranges = first.groupBy("sale_day", "range").agg(
+        F.count("*").alias("n"), F.max("delay").alias("longest"), F.count_if("missed").alias("missed")
+    )
+    day = Window.partitionBy("sale_day")
+    ranges = ranges.withColumn("sales", F.sum("n").over(day)).withColumn("up_to", F.sum("n").over(day.orderBy("range")))
+    before = F.col("up_to") - F.col("n")
+
+    def holds(percent: int) -> Column:
+        return (F.col("up_to") * 100 >= F.col("sales") * percent) & (before * 100 < F.col("sales") * percent)
+
+    inside = first.join(ranges.where(holds(50) | holds(99)).select("sale_day", "range", "sales", before.alias("before")), ["sale_day", "range"])
+    inside = inside.groupBy("sale_day", "range", "sales", "before", "delay").agg(F.count("*").alias("n"))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("sale_day", "range").orderBy("delay"))
+    inside = inside.select("sale_day", "sales", "delay", reached.alias("reached"))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("sales") * percent, F.col("delay"))) / 1e6
+
+    percentiles = inside.groupBy("sale_day").agg(percentile(50).alias("median_delay"), percentile(99).alias("p99_delay"))
+    totals = ranges.groupBy("sale_day").agg(
+        F.sum("n").alias("sales"), (F.max("longest") / 1e6).alias("max_delay"), F.sum("missed").alias("missed_sales")
     )
+    return totals.join(percentiles, "sale_day").select("sale_day", "sales", "median_delay", "p99_delay", "max_delay", "missed_sales")
 
 
 # Expected results as SQL (DuckDB dialect, over views txns and sale_arrivals).

@@ -24,10 +24,10 @@ def check_limit(n, name: str = "n") -> int:
 ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", counted: Column | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", amount: Column | None = None) -> DataFrame:
     """Add a 1-based position in ``order``, computed without a single-task window.
-    With ``counted`` only the rows that meet it are counted: the position is the
-    number of such rows up to and including this one.
+    With ``amount`` the position is the sum of that whole number over the rows up
+    to and including this one.
 
     The rows are range-partitioned and sorted, then checkpointed, which fixes
     each row's partition and its place inside it (and survives executor loss).
@@ -44,8 +44,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         F.shiftright(F.col("_ll_id"), ROW_BITS).alias("_ll_part"),
         (F.col("_ll_id") - F.shiftleft(F.shiftright(F.col("_ll_id"), ROW_BITS), ROW_BITS) + 1).alias("_ll_local"),
     )
-    if counted is not None:
-        tagged = tagged.withColumn("_ll_local", F.count_if(counted).over(Window.partitionBy("_ll_part").orderBy("_ll_id")))
+    if amount is not None:
+        so_far = Window.partitionBy("_ll_part").orderBy("_ll_id").rowsBetween(Window.unboundedPreceding, 0)
+        tagged = tagged.withColumn("_ll_local", F.coalesce(F.sum(amount).over(so_far), F.lit(0)))
     sizes = tagged.groupBy("_ll_part").agg(F.max("_ll_local").alias("_ll_rows"))
     offsets = sizes.select(
         "_ll_part",

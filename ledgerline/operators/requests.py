@@ -82,7 +82,7 @@ def daily_report_batch(requests: DataFrame, daily: DataFrame) -> DataFrame:
     minimums = wanted.where("min_revenue is not null").select("min_revenue", F.col("min_revenue").alias("amount")).distinct()
     is_day = F.col("min_revenue").isNull()
     ranked = with_position(
-        days.unionByName(minimums, allowMissingColumns=True), [F.col("amount").desc_nulls_last(), ~is_day], "rank", counted=is_day
+        days.unionByName(minimums, allowMissingColumns=True), [F.col("amount").desc_nulls_last(), ~is_day], "rank", amount=is_day.cast("long")
     )
     total = ranked.where(is_day).count()
     reached = ranked.where(~is_day).select("min_revenue", F.col("rank").alias("reached"))
