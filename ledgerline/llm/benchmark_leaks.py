@@ -5,8 +5,9 @@ over all documents; longer items are cut into overlapping pieces, a vector each.
 A randomised singular value decomposition, whose products Spark sums over the
 pieces, reduces them to a few dimensions. Every stretch of every document is
 placed in the same space, and where it is close to a piece the words themselves
-are compared: enough of the whole item must occur in order, and the answer with
-it. So neither light rewording nor its length hides a passage.
+are compared: enough of the whole item must occur in order, or with its halves
+swapped, in little more than its own length, and the answer with it. So neither
+rewording nor its length hides a passage. Items of a few words must occur as they are.
 """
 
 from __future__ import annotations
@@ -29,17 +30,18 @@ DIMENSIONS = 64
 WINDOW, STRIDE = 32, 8
 PIECE_STRIDE = WINDOW // 2
 WINDOWS_AT_ONCE, PRODUCTS_AT_ONCE = 1 << 14, 1 << 25
-ITEMS_AT_ONCE = 5000
+ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 5
 
 
 @dataclass
 class Item:
-    """A benchmark passage; ``answer`` holds the words that must occur with it."""
+    """A benchmark passage; ``needed`` of the words in ``answer`` must occur with it."""
 
     key: object
     words: list[bytes]
     answer: frozenset[bytes]
+    needed: int = 1
 
 
 @dataclass
@@ -122,9 +124,11 @@ def build_space(docs: DataFrame, items: list[Item], text_col: str) -> Space:
         length = sum((n * weights[k]) ** 2 for k, n in counts.items()) ** 0.5 or 1
         rows.append((list(counts), [float(n * weights[k] / length) for k, n in counts.items()]))
     for item in items:
+        item.needed = (len(item.answer) + 1) // 2
         if not item.answer:
             rare = sorted(set(item.words), key=lambda w: (-weights[words[w]], w))
-            item.answer = frozenset(rare[: max(3, len(rare) // 4)])
+            item.answer = frozenset(rare[: max(5, len(rare) // 4)])
+            item.needed = (len(item.answer) + 2) // 3
     vectors = docs.sparkSession.createDataFrame(rows, "places array<int>, weights array<double>")
     latent = latent_words(vectors, len(words))
     latent = (latent * weights[:, None]).astype(np.float32)
@@ -147,6 +151,35 @@ def common_in_order(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
+def shared_part(item: list[bytes], region: list[bytes], least: float) -> float:
+    """The largest share of an item's words that any stretch of the region holds in
+    order, or with the item's halves swapped; 0 if it is surely below ``least``.
+
+    A stretch is a quarter longer than the item, so chance puts few of the words in
+    order, even where texts use a small vocabulary."""
+    size = len(item)
+    first, second, spare = item[: size // 2], item[size // 2 :], size // 8
+    if common_in_order(first, region) + common_in_order(second, region) < least * size:
+        return 0.0
+    best, width = 0, size + 2 * spare
+    for start in range(0, max(1, len(region) - width + 1), max(1, spare)):
+        part = region[start : start + width]
+        turned = common_in_order(second, part[: len(second) + spare]) + common_in_order(first, part[len(second) + spare :])
+        best = max(best, common_in_order(item, part), turned)
+    return best / size
+
+
+def find_short_items(data: bytes, items: dict[bytes, list[Item]]) -> Iterator[tuple[Item, float]]:
+    """The items, given by their first word, that occur in a text word for word."""
+    found, done = tokens(data), set()
+    have = set(found) if items else frozenset()
+    for k in [k for k, w in enumerate(found) if w in items] if items.keys() & have else ():
+        for item in items[found[k]]:
+            if id(item) not in done and found[k : k + len(item.words)] == item.words and len(item.answer & have) >= item.needed:
+                done.add(id(item))
+                yield item, 1.0
+
+
 def find_items(data: bytes, space: Space, needed: int, longest: int, closeness: float, overlap: float) -> Iterator[tuple[Item, float]]:
     """The items that occur in a text, each once, with the share of their words found
     in order. Only stretches around answer words are placed in the space, and none
@@ -179,37 +212,49 @@ def find_items(data: bytes, space: Space, needed: int, longest: int, closeness:
             compared.add((k, number))
             start, size = int(starts[at[k]]), len(item.words)
             region = found[max(0, start - size) : start + WINDOW + size]
-            share = common_in_order(item.words, region) / size
-            if share >= overlap and len(item.answer.intersection(region)) * 2 >= len(item.answer):
+            if len(item.answer.intersection(region)) < item.needed:
+                continue
+            share = shared_part(item.words, region, overlap)
+            if share >= overlap:
                 done.add(number)
                 yield item, share
 
 
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", answer_col: str | None = None, closeness: float = 0.4, overlap: float = 0.7,
+    item_text_col: str = "text", answer_col: str | None = None, closeness: float = 0.4, overlap: float = 0.55,
 ) -> DataFrame:
     """``<id_col>, <item_col>, overlap`` for every benchmark item in every document.
 
-    An item counts when at least ``overlap`` of its words occur in order, and half
-    of its answer's words (``answer_col``, else its rarest words) near them. Items
-    with under five words, null ones among them, are too short to tell and left
-    out. The items are a stated set of queries: they go to all tasks, a few
-    thousand at a time, and each block reads the documents once. Repeated rows
-    are reported each; null texts hold nothing. Other columns are ignored.
+    An item counts when at least ``overlap`` of its words occur together in order, its
+    halves swapped or not, and near them half of its answer's words (``answer_col``)
+    or, without one, a third of its rarest words. Items with under five words count
+    where they occur word for word, with half of their answer's words anywhere in
+    the text; items without a word, null ones among them, are left out. The items
+    are a stated set of queries: they go to all tasks, twenty thousand at a time.
+    Repeated rows are reported each; null texts hold nothing. Other columns are
+    ignored.
     """
     answer = F.lit(None) if answer_col is None else F.col(answer_col)
     queries = benchmark.select(F.col(item_col).alias("key"), utf8(F.lower(item_text_col)).alias("data"), utf8(F.lower(answer)).alias("answer"))
     items = [Item(r["key"], tokens(bytes(r["data"])), frozenset(tokens(bytes(r["answer"])))) for r in queries.toLocalIterator()]
+    short: dict[bytes, list[Item]] = {}
+    for item in items:
+        if 0 < len(item.words) < MIN_WORDS:
+            item.needed = (len(item.answer) + 1) // 2
+            short.setdefault(item.words[0], []).append(item)
     items = [item for item in items if len(item.words) >= MIN_WORDS]
     source = docs.select(F.col(id_col).alias("id"), utf8(F.lower(text_col)).alias("data"))
     fields = [T.StructField(id_col, source.schema["id"].dataType), T.StructField(item_col, queries.schema["key"].dataType)]
     fields.append(T.StructField("overlap", T.DoubleType()))
-    if not items:
-        return docs.sparkSession.createDataFrame([], T.StructType(fields))
+
+    def short_rows(found: Iterator[dict]) -> Iterator[tuple]:
+        for row in found:
+            for item, share in find_short_items(row["data"], short):
+                yield row["id"], item.key, share
 
     def search(space: Space) -> DataFrame:
-        needed = min((len(item.answer) + 1) // 2 for item in space.items)
+        needed = min(item.needed for item in space.items)
         longest = max(len(item.words) for item in space.items)
 
         def rows(found: Iterator[dict]) -> Iterator[tuple]:
@@ -220,4 +265,6 @@ def benchmark_leaks(
         return map_rows(source, fields, rows)
 
     blocks = [items[k : k + ITEMS_AT_ONCE] for k in range(0, len(items), ITEMS_AT_ONCE)]
-    return reduce(DataFrame.unionByName, [search(build_space(docs, block, text_col)) for block in blocks])
+    found = [search(build_space(docs, block, text_col)) for block in blocks]
+    found += [map_rows(source, fields, short_rows)] if short else []
+    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], T.StructType(fields))

@@ -194,6 +194,38 @@ def test_reworded_benchmark_passage_is_found(spark):
     assert leaks.benchmark_leaks(docs, items.where("false")).count() == 0
 
 
+def test_rewritten_and_turned_benchmark_passages_are_found(spark):
+    rng = random.Random(4)
+    items = {k: text(3000 + k, rng.randint(15, 60)).split() for k in range(60)}
+
+    def reworded(words: list[str], part: float) -> str:
+        at = set(rng.sample(range(len(words)), int(part * len(words))))
+        return " ".join("other" if k in at else w for k, w in enumerate(words))
+
+    changes = {
+        "a tenth reworded": lambda w: reworded(w, 0.1),
+        "a fifth reworded": lambda w: reworded(w, 0.2),
+        "three tenths reworded": lambda w: reworded(w, 0.3),
+        "halves swapped": lambda w: " ".join(w[len(w) // 2 :] + w[: len(w) // 2]),
+    }
+    rows = [(k, name, f"{text(k, 70)} {change(words)} {text(k + 99)}") for name, change in changes.items() for k, words in items.items()]
+    rows += [(1000 + k, "clean", text(5000 + k, 200)) for k in range(100)]
+    docs = spark.createDataFrame([(f"{name}:{k}", t) for k, name, t in rows], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(docs, benchmark).collect()}
+    assert found <= {(f"{name}:{k}", k) for name in changes for k in items}
+    for name in changes:
+        assert sum((f"{name}:{k}", k) in found for k in items) >= 0.9 * len(items), name
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "Who was Ada?", "Lovelace"), (2, "was", None), (3, "", None), (4, None, None)]
+    rows = [(1, "x who, was ADA lovelace"), (2, "who was ada"), (3, "who ada"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = leaks.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string, answer string"), answer_col="answer")
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 2), (2, 2)]
+
+
 def test_long_benchmark_passages_are_found(spark):
     items = {k: text(2000 + k, size) for k, size in enumerate([33, 59, 120, 300, 2000])}
     reworded = " ".join("other" if k % 5 == 2 else w for k, w in enumerate(items[3].split()))
