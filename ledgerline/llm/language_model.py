@@ -35,6 +35,7 @@ STATES = 8
 SEGMENT = 256
 SEGMENTS_AT_ONCE = 2048
 DOCS_AT_ONCE = 4096
+WORDS_AT_ONCE = 2_000_000
 FLUSH_WORDS = 500_000
 
 
@@ -234,8 +235,9 @@ def train_chain(
             total, held = 0, []
             for row in found:
                 held += segments(row["codes"])
-                if len(held) >= SEGMENTS_AT_ONCE:
-                    total, held = total + expected_counts(held, chain), []
+                while len(held) >= SEGMENTS_AT_ONCE:
+                    total = total + expected_counts(held[:SEGMENTS_AT_ONCE], chain)
+                    del held[:SEGMENTS_AT_ONCE]
             if held:
                 total = total + expected_counts(held, chain)
             if np.ndim(total):
@@ -282,11 +284,13 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
                 yield *(row[c] for c in kept), float(value) + row["log_shares"]
 
         held: list[dict] = []
+        n_words = 0
         for row in found:
             held.append(row)
-            if len(held) >= DOCS_AT_ONCE:
+            n_words += row["n_tokens"]
+            if len(held) >= DOCS_AT_ONCE or n_words >= WORDS_AT_ONCE:
                 yield from out(held)
-                held = []
+                held, n_words = [], 0
         if held:
             yield from out(held)
 

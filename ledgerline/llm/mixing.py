@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ledgerline.operators.ranking import with_position
 from ledgerline.session import scratch_path
 
 BLOCK_ROWS = 10_000
@@ -38,20 +38,21 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def targets(sizes: list[int], shares: list[float], total: float, most: float = 2.0) -> list[float]:
-    """Divide ``total`` by share, none above ``most`` times its size; what the full
-    ones leave is divided again among the others."""
-    found, open_ = [0.0] * len(sizes), {k for k, w in enumerate(shares) if w > 0}
-    while open_:
-        rest = total - sum(f for k, f in enumerate(found) if k not in open_)
-        weight = sum(shares[k] for k in open_)
-        full = {k for k in open_ if rest * shares[k] / weight >= most * sizes[k]}
-        for k in full or open_:
-            found[k] = most * sizes[k] if full else rest * shares[k] / weight
-        if not full:
+def _with_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """The sources with the ``target`` of each: ``total`` divided by share, none above
+    ``most`` times its size; what the full ones leave is divided again among the others.
+
+    Each round adds up what the full ones take, so only sums come to the driver."""
+    limit, rest, full = F.col("source_size") * most, total, 0
+    weight = sources.agg(F.sum("share")).first()[0] or 0.0
+    while weight > 0:
+        is_full = F.col("share") * rest / weight >= limit
+        found = sources.where("share > 0").agg(F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("share")))).first()
+        if found[0] <= full:
             break
-        open_ -= full
-    return found
+        full, rest, weight = found[0], total - found[1], found[2] or 0.0
+    part = F.least(F.col("share") * rest / weight, limit) if weight > 0 else limit
+    return sources.withColumn("target", F.when(F.col("share") > 0, part).otherwise(0.0).cast("double"))
 
 
 def mix_sources(
@@ -68,9 +69,8 @@ def mix_sources(
     A source is read in an order set by the hash of the ids, or of ``order_cols`` if
     given, so reruns agree; the
     last document may be taken in part. Documents not reached and empty ones have
-    nothing taken and no position. One row per source comes to the driver, as
-    many as there are weights. Running totals are summed in blocks, so a source
-    of any size is dealt to many tasks.
+    nothing taken and no position. Running totals are summed in blocks, so a source
+    of any size is dealt to many tasks, and there may be any number of sources.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-sizes")
@@ -79,25 +79,24 @@ def mix_sources(
         F.xxhash64(*(order_cols or (id_col,))).alias("place"),
     ).write.parquet(path)
     sized = spark.read.parquet(path)
-    found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    found = sorted(found, key=lambda r: (r["source"] is None, r["source"]))
-    turns = [schedules[k % len(schedules)] for k in range(len(found))]
-    sizes = [r["size"] for r in found]
-    wanted = targets(sizes, [s.share for s in turns], total_share * sum(sizes), min(most, 2.0))
-    columns = {"source_size": T.LongType(), "target": T.DoubleType(), "start": T.DoubleType(), "end": T.DoubleType()}
-    fields = [sized.schema["source"], *(T.StructField(name, kind) for name, kind in columns.items())]
-    rows = [(r["source"], r["size"], float(t), float(s.start), float(s.end)) for r, t, s in zip(found, wanted, turns, strict=True)]
-    sources = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)).withColumnRenamed("source", "name"))
-
-    blocks = max([1, *(-(-r["n"] // BLOCK_ROWS) for r in found)])
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = with_position(sources, [F.asc_nulls_last("source")], "number")
+    plan = F.array(*(F.struct(*(F.lit(float(getattr(s, c))).alias(c) for c in ("start", "end", "share"))) for s in schedules))
+    turn = F.get(plan, ((F.col("number") - 1) % len(schedules)).cast("int"))
+    sources = sources.withColumn("turn", turn).select(F.col("source").alias("name"), "source_size", "n", "turn.*")
+    words, largest = sources.agg(F.sum("source_size"), F.max("n")).first()
+    sources = _with_targets(sources, total_share * (words or 0), min(most, 2.0)).drop("n", "share")
+
+    blocks = -(-(largest or 1) // BLOCK_ROWS)
     blocked = sized.withColumn("block", F.pmod(F.shiftrightunsigned("place", 20), F.lit(blocks)))
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocked.groupBy("source", "block").agg(F.sum("size").alias("words"))
-    starts = starts.select(F.col("source").alias("name"), F.col("block").alias("at"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("first"))
+    starts = starts.select("source", F.col("block").alias("at"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("first"))
+    starts = starts.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("source")
     within = Window.partitionBy("source", "block").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = blocked.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("at"))).drop("name")
-    placed = placed.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("offset", F.col("first") + F.col("ahead"))
+    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("at")))
+    placed = placed.withColumn("offset", F.col("first") + F.col("ahead"))
 
     goal = F.round("target").cast("long")
     again = F.col("offset") + F.col("source_size")

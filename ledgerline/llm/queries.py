@@ -99,7 +99,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("page").cast(kind).alias("page_id"),
         "payload_bytes",
-        F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
+        F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.sha1("payload")).alias("payload_digest"),
         "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
     )

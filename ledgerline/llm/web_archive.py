@@ -9,8 +9,11 @@ them by segment number, checks the total length and decodes the chunked body.
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +93,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str, html_col: str, segm
     equal = source.where(F.octet_length("data") >= MIN_REVISIT_BYTES).groupBy("digest")
     equal = equal.agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
-    source = source.join(equal, "digest", "left").select("id", "data", "digest", refers)
+    # Small pages are never revisits; a key of their own spreads them over the tasks.
+    key = F.when(F.octet_length("data") >= MIN_REVISIT_BYTES, F.col("digest")).otherwise(F.concat_ws(":", F.lit("small"), F.xxhash64("id")))
+    source = source.withColumn("key", key).join(equal.withColumnRenamed("digest", "key"), "key", "left").select("id", "data", "digest", refers)
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:
         for row in found:
@@ -113,23 +118,37 @@ RECORD = [
 ]
 
 
-def parse_archive(content: bytes) -> Iterator[tuple]:
-    """The records of a WARC file, in the order of ``RECORD``."""
-    at = 0
-    while (at := content.find(VERSION, at)) >= 0:
-        end = content.index(LINE + LINE, at)
-        lines = (line.partition(b":") for line in content[at:end].split(LINE)[1:])
-        fields = {k.decode().lower(): v.strip().decode() for k, _, v in lines}
-        start, size = end + 4, int(fields["content-length"])
-        name, page = fields["warc-record-id"], fields.get("warc-target-uri")
-        refers, total = fields.get("warc-refers-to-target-uri"), fields.get("warc-segment-total-length")
-        number = fields.get("warc-segment-number")
-        yield (
-            name, fields["warc-type"], page and page.removeprefix("page:"), refers and refers.removeprefix("page:"),
-            fields.get("warc-payload-digest", "").removeprefix("sha1:"), fields.get("warc-segment-origin-id", name),
-            number and int(number), total and int(total), content[start : start + size],
-        )
-        at = start + size
+def parse_archive(stream: BinaryIO) -> Iterator[tuple]:
+    """The records of an open WARC file one by one, in the order of ``RECORD``. A record that is
+    cut off has no block, and reading ends there; one without a type, id or length is passed over."""
+    try:
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            fields: dict[str, str] = {}
+            while (line := stream.readline()).strip():
+                key, _, value = line.partition(b":")
+                fields[key.decode(errors="replace").lower()] = value.strip().decode(errors="replace")
+            if not line or not {"warc-type", "warc-record-id"} <= fields.keys() or not fields.get("content-length", "").isdecimal():
+                continue
+            size = int(fields["content-length"])
+            try:
+                block = stream.read(size)
+            except (EOFError, OSError, zlib.error):
+                block = b""
+            whole = len(block) == size
+            name, page = fields["warc-record-id"], fields.get("warc-target-uri")
+            refers = fields.get("warc-refers-to-target-uri")
+            number, total = (int(v) if (v := fields.get(f"warc-segment-{c}", "")).isdecimal() else None for c in ("number", "total-length"))
+            yield (
+                name, fields["warc-type"], page and page.removeprefix("page:"), refers and refers.removeprefix("page:"),
+                fields.get("warc-payload-digest", "").removeprefix("sha1:"), fields.get("warc-segment-origin-id", name),
+                number, total, block if whole else None,
+            )
+            if not whole:
+                return
+    except (EOFError, OSError, zlib.error):
+        return
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -143,7 +162,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     def parsed(found: Iterator[dict]) -> Iterator[tuple]:
         for row in found:
-            yield from parse_archive(gzip.decompress(row["content"]))
+            yield from parse_archive(gzip.open(io.BytesIO(row["content"])))
 
     records = map_rows(files.select("content"), RECORD, parsed)
     parts = records.where("number is not null").groupBy("origin").agg(
@@ -163,7 +182,9 @@ def read_archives(files: DataFrame) -> DataFrame:
             payload = None if row["record_type"] == "revisit" or row["block"] is None else body
             if payload is not None and fields.get(b"transfer-encoding") == b"chunked":
                 payload = unchunked(body)
-            size = int(fields.get(b"content-length", 0)) if row["record_type"] == "revisit" else None if payload is None else len(payload)
+            size = None if payload is None else len(payload)
+            if row["record_type"] == "revisit" and (stated := fields.get(b"content-length", b"")).isdigit():
+                size = int(stated)
             yield *(row[c] for c in columns[:4]), payload, size
 
     fields = [*(f for f in RECORD[1:5]), T.StructField("payload", T.BinaryType()), T.StructField("payload_bytes", T.LongType())]

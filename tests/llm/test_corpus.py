@@ -36,21 +36,25 @@ def empty(docs):
     return docs.where("false")
 
 
-@pytest.mark.parametrize("key_bits", [64, 1])
-def test_exact_duplicates_match_brute_force(docs, key_bits):
+@pytest.mark.parametrize("key_bits,capacity", [(64, 1000), (64, 1), (1, 1000), (1, 4)])
+def test_exact_duplicates_match_brute_force(docs, key_bits, capacity):
     groups = {}
     for row in docs.collect():
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", row.text or ""), []).append((-len(row.text or ""), row.doc_id is None, row.doc_id))
     want = sorted(
         (str(i), str(min(g)[2]), len(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for _, _, i in g
     )
-    found = exact_duplicates.exact_duplicates(docs, key_bits=key_bits).collect()
+    found = exact_duplicates.exact_duplicates(docs, key_bits=key_bits, capacity=capacity).collect()
     assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.text_sha256) for r in found) == want
     assert sum(r.kept for r in found) == len(groups)
 
 
+def test_exact_duplicates_of_an_empty_table(empty):
+    assert exact_duplicates.exact_duplicates(empty).count() == 0
+
+
 def test_overfull_buckets_split():
-    assert exact_duplicates.directory({0: 9, 1: 1, 2: 1, 3: 1}, 2, 5) == [0, 1, 2, 2]
+    assert exact_duplicates.directory(np.array([9, 1, 1, 1]), 5) == [(0, 1, 2), (1, 1, 1), (2, 2, 1)]
 
 
 def test_links_connect_what_all_pairs_connect():
@@ -183,6 +187,32 @@ def test_mix_reaches_targets(docs, empty):
     assert mixing.mix_sources(empty, plan).count() == 0
 
 
+def targets(sizes, shares, total, most=2.0):
+    """Divide by share, cap, and share out again what the capped ones leave."""
+    found, open_ = [0.0] * len(sizes), set(range(len(sizes)))
+    while open_:
+        rest, weight = total - sum(f for k, f in enumerate(found) if k not in open_), sum(shares[k] for k in open_)
+        full = {k for k in open_ if rest * shares[k] / weight >= most * sizes[k]}
+        for k in full or open_:
+            found[k] = most * sizes[k] if full else rest * shares[k] / weight
+        if not full:
+            break
+        open_ -= full
+    return found
+
+
+def test_mix_targets_of_many_sources_match_brute_force(spark):
+    rng = random.Random(8)
+    sizes = [int(10 ** rng.uniform(0, 3)) for _ in range(300)]
+    names = sorted(f"é{k}" if k % 7 else f"Z{k}" for k in range(299)) + [None]
+    docs = spark.createDataFrame([(k, "w " * n, name) for k, (n, name) in enumerate(zip(sizes, names))], "doc_id long, text string, source string")
+    plan = [mixing.Schedule(4, 2), mixing.Schedule(0.5, 1.5), mixing.Schedule(2, 2)]
+    want = targets(sizes, [(3, 1, 2)[k % 3] for k in range(300)], 1.5 * sum(sizes))
+    found = {r.doc_id: r for r in mixing.mix_sources(docs, plan, total_share=1.5).collect()}
+    assert all(np.isclose(found[k].target, want[k]) and found[k].source_size == sizes[k] for k in range(300))
+    assert all(abs(found[k].taken - want[k]) <= 1 for k in range(300))
+
+
 def test_reworded_benchmark_passage_is_found(spark):
     items = spark.createDataFrame([(k, text(1000 + k, 25)) for k in range(20)] + [(90, None), (91, "too short")], "item_id long, text string")
     words = text(1003, 25).split()
@@ -247,6 +277,20 @@ def test_archives_round_trip_with_segments(spark, scratch):
     assert all(bytes(found[k].payload) == (html[k] or "").encode() for k in range(2, 7))
 
 
+def test_cut_off_archives_give_the_records_before_the_cut(spark, scratch):
+    """The archive is cut on purpose."""
+    pages = spark.createDataFrame([(k, random.Random(k).randbytes(3000).hex()) for k in range(20)], "page_id long, html string").coalesce(1)
+    web_archive.write_archives(pages, scratch + "/warc", "page_id", "html")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(scratch + "/warc")
+    cut = files.withColumn("content", F.expr("substring(content, 1, length(content) div 2)"))
+    html = {str(r.page_id): r.html.encode() for r in pages.collect()}
+    found = web_archive.read_archives(cut).collect()
+    whole = [r for r in found if r.payload is not None]
+    assert 5 <= len(whole) < 20 and len(found) <= len(whole) + files.count()
+    assert all(bytes(r.payload) == html[r.page] for r in whole)
+    assert web_archive.read_archives(files.withColumn("content", F.lit(b"no archive"))).count() == 0
+
+
 def test_cut_off_bodies_have_no_payload():
     whole = web_archive.chunked(b"abc" * 9000)
     assert web_archive.unchunked(whole) == b"abc" * 9000
