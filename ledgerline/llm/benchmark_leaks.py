@@ -185,7 +185,7 @@ def find_items(data: bytes, space: Space, needed: int, longest: int, closeness:
     in order. Only stretches around answer words are placed in the space, and none
     around a lone one if every item needs more, since they would fail the comparison."""
     found = tokens(data)
-    marks = np.array([k for k, w in enumerate(found) if w in space.answers], np.int64)
+    marks = np.flatnonzero(np.fromiter(map(space.answers.__contains__, found), bool, len(found)))
     if needed > 1:
         close = np.diff(marks) <= WINDOW + 2 * longest
         marks = marks[np.append(close, False) | np.append(False, close)] if len(marks) else marks
