@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.customers import utc_day
 from ledgerline.operators.enrich import filter_positive_revenue
+from ledgerline.session import dealt_by
 
 IDLE_MINUTES = 30
 
@@ -27,7 +28,7 @@ def customer_visits(sales: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataF
     def numbered(rows: DataFrame, start: str, end: str, *keys: str) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy(start, end)
         apart = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order)) > idle
-        return rows.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("visit", F.sum("starts").over(order))
+        return dealt_by(rows, *keys).withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("visit", F.sum("starts").over(order))
 
     in_day = numbered(bought, "timestamp", "timestamp", "customer_id", "day").groupBy("customer_id", "day", "visit").agg(
         F.min("timestamp").alias("started_at"),

@@ -1,7 +1,11 @@
 """Physical plans keep the properties the design relies on."""
 
 import os
+import re
 
+import pytest
+
+from ledgerline import queries
 from ledgerline.operators import aggregates, delta, enrich
 from tests.conftest import data_dir
 
@@ -52,3 +56,17 @@ def test_top_k_neither_sorts_nor_ranks_its_whole_input(spark, capsys):
     df = spark.range(0, 1000, numPartitions=64)
     text = plan_text(ranking.top_rows(df, 500, [F.col("id").desc()]), capsys)
     assert "TakeOrderedAndProject" in text and "Window" not in text and "+- Sort" not in text
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("customer_visits", ["customer_id", "day"]),
+        ("customer_visits", ["customer_id"]),
+    ],
+)
+def test_rows_held_in_memory_are_dealt_to_all_tasks(spark, capsys, name, keys):
+    """Adaptive execution may not merge these tasks, and no table of ids is built before the shuffle."""
+    text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")), capsys)
+    dealt = r"hashpartitioning\(" + ", ".join(rf"{key}#\d+L?" for key in keys) + r", 8\), REPARTITION_BY_NUM"
+    assert re.search(dealt, text)
