@@ -1,8 +1,9 @@
 """Aggregates over enriched sales: per day, per product and stage counts.
 
-All use Spark's two-phase aggregation: a partial aggregate in the map task
+Sums use Spark's two-phase aggregation: a partial aggregate in the map task
 shrinks each partition to one row per key before the shuffle, so a hot day or a
-hot product costs one row per task, not one row per sale.
+hot product costs one row per task, not one row per sale. Distinct ids hardly
+shrink there, so they are shuffled by day and id first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import is_positive_revenue
 from ledgerline.operators.enrich import ENRICH_TRANSACTIONS_SQL
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, PRODUCT_METRICS_COLUMNS
+from ledgerline.session import dealt_by
 
 # Relative standard deviation of the distinct-count sketch: 2%, i.e. 4,096
 # registers per day and column. A 5% error is 2.5 standard deviations (about
@@ -29,6 +31,24 @@ def _additive_daily_aggs():
     ]
 
 
+def _daily_with_distinct_ids(enriched: DataFrame, aggs: list[Column], day: str = "date") -> DataFrame:
+    """``aggs`` per day, with the exact numbers of distinct products and customers.
+
+    The source is read twice: summed per day, and as one row for each id, which are
+    counted in as many tasks as the session's shuffles have."""
+    days = enriched.groupBy(F.col(day).alias("date")).agg(*aggs)
+    names = {"product_id": "unique_products", "customer_id": "unique_customers"}
+    ids = F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).cast("long").alias("id")) for c, name in names.items()))
+    seen = enriched.select(F.col(day).alias("date"), F.inline(ids)).where("id is not null")
+    seen = dealt_by(seen, "date", "name", "id").distinct()
+    counts = seen.groupBy("date").agg(*(F.count_if(F.col("name") == name).alias(name) for name in names.values()))
+    # A day has one row on each side at most, so the greatest value is the only one.
+    merged = days.unionByName(counts, allowMissingColumns=True).groupBy("date")
+    return merged.agg(
+        *(F.max(c).alias(c) for c in days.columns if c != "date"), *(F.coalesce(F.max(n), F.lit(0)).alias(n) for n in names.values())
+    )
+
+
 def daily_metrics(enriched: DataFrame, day: str = "date") -> DataFrame:
     """One row per day label of enriched sales (a null label is its own group).
 
@@ -36,20 +56,12 @@ def daily_metrics(enriched: DataFrame, day: str = "date") -> DataFrame:
     of row margins, not total profit over total revenue; the count is of
     non-null ids; products and customers are exact distinct counts.
     """
-    out = enriched.groupBy(F.col(day).alias("date")).agg(
-        *_additive_daily_aggs(),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
-    return out.select(*DAILY_METRICS_COLUMNS)
+    return _daily_with_distinct_ids(enriched, _additive_daily_aggs(), day).select(*DAILY_METRICS_COLUMNS)
 
 
 def daily_distinct_counts(enriched: DataFrame) -> DataFrame:
     """Exact distinct non-null products and customers per day label."""
-    return enriched.groupBy("date").agg(
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
+    return _daily_with_distinct_ids(enriched, [F.count(F.lit(1)).alias("n")]).drop("n")
 
 
 def _estimated_distinct(column: str) -> Column:
