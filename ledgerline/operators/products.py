@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import columns
 from ledgerline.operators.customers import utc_day
 from ledgerline.operators.enrich import filter_positive_revenue
+from ledgerline.session import dealt_by
 
 PRODUCTS_PER_TASK = 500
 SALE_ORDER = ("timestamp", "transaction_id", "customer_id", "revenue", "cost", "date")
@@ -83,9 +84,10 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         columns.profit().cast("double").alias("profit"),
     )
     measures = {"revenue": "total_revenue", "profit": "total_profit", "n": "transaction_count"}
-    base = rows.groupBy("month", "product_id", "customer_id")
+    keys = ("month", "product_id", "customer_id")
+    base = dealt_by(rows, *keys).groupBy(*keys)
     base = base.agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.count("transaction_id").alias("n"))
-    month, product, customer = (F.col(c) for c in ("month", "product_id", "customer_id"))
+    month, product, customer = (F.col(c) for c in keys)
     levels = base.groupingSets([[month, product, customer], [month, customer], [product, customer], [customer]], month, product, customer)
     levels = levels.agg(F.grouping("month").alias("no_month"), F.grouping("product_id").alias("no_product"), *(F.sum(c).alias(c) for c in measures))
     found = levels.groupBy("no_month", "no_product", "month", "product_id").agg(

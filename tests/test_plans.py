@@ -61,6 +61,7 @@ def test_top_k_neither_sorts_nor_ranks_its_whole_input(spark, capsys):
 @pytest.mark.parametrize(
     ("name", "keys"),
     [
+        ("sales_cube", ["month", "product_id", "customer_id"]),
         ("customer_visits", ["customer_id", "day"]),
         ("customer_visits", ["customer_id"]),
         ("daily_report", ["date", "name", "id"]),
