@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.enrich import filter_positive_revenue
 from ledgerline.operators.ranking import with_position
-from ledgerline.session import scratch_root
+from ledgerline.session import dealt_by, scratch_root
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -78,9 +78,9 @@ def _weekly_id_changes(sales: DataFrame, names: dict[str, str]) -> DataFrame:
     """Per day, by how much the number of different ids of the last seven days changes,
     for each id column under its new name."""
     ids = F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).cast("long").alias("id")) for c, name in names.items()))
-    seen = sales.select("day", F.inline(ids)).where("id is not null").distinct()
+    seen = dealt_by(sales.select("day", F.inline(ids)).where("id is not null"), "name", "id", "day").distinct()
     visits = Window.partitionBy("name", "id").orderBy("day")
-    seen = seen.select(
+    seen = dealt_by(seen, "name", "id").select(
         "name",
         "day",
         F.coalesce(F.date_diff("day", F.lag("day").over(visits)) > 6, F.lit(True)).alias("comes"),
