@@ -65,6 +65,7 @@ def test_top_k_neither_sorts_nor_ranks_its_whole_input(spark, capsys):
         ("customer_visits", ["customer_id", "day"]),
         ("customer_visits", ["customer_id"]),
         ("daily_report", ["date", "name", "id"]),
+        ("daily_metrics_without_outliers", ["date", "name", "id"]),
         ("trailing_week_metrics", ["name", "id", "day"]),
         ("trailing_week_metrics", ["name", "id"]),
     ],
