@@ -19,13 +19,13 @@ from itertools import chain, count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.text import hash_sample, join_copies, map_rows, utf8, words
-from ledgerline.session import scratch_path
+from ledgerline.session import dealt_by, scratch_path
 
 SHINGLES_AT_ONCE = 1 << 16
 BAND_GROWTH = 1.5
@@ -34,7 +34,8 @@ FREQUENT_SHINGLES = 50_000
 REMEMBERED_SETS = 100_000
 COMPARED_AT_ONCE = (64, 512)  # sets of an entry in the first rounds and all later ones
 REGROUPED_ROUNDS = 2
-PROFILE_CELLS = 256
+PROFILE_BITS = 512
+MARKS = 1 << 25  # bits, 4 MB
 LARGEST_SET = 1 << 31  # more shingles than a text column can hold
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
 
@@ -126,15 +127,14 @@ def index_entries(shingles: np.ndarray, cuts: list[Band], frequent: np.ndarray,
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """Sums of the shingles in each of 256 cells. Two sets differ in at least as many shingles as their profiles in cells."""
-    cells = np.zeros(PROFILE_CELLS, np.uint64)
-    np.add.at(cells, (shingles >> np.uint64(56)).astype(np.int64), shingles)
-    return cells.astype(np.uint16).tobytes()
+    """512 bits, of which each shingle flips one or none. Two sets differ in at least as many shingles as their profiles in bits."""
+    flipped = (shingles[shingles & np.uint64(1) == 1] >> np.uint64(55)).astype(np.int64)
+    return np.packbits(np.bincount(flipped, minlength=PROFILE_BITS) & 1).tobytes()
 
 
 def _sets(source: DataFrame, shingle_words: int, cuts: list[Band], frequent: np.ndarray, percent: int) -> DataFrame:
     """``id, node, size, shingles, profile, entries`` of every row, where ``node`` is the same for
-    equal sets only. Of sets that repeat within a task, mostly the first one only has a profile and entries."""
+    equal sets only. Of sets that repeat within a task, mostly the first one only has the last three."""
 
     def rows(found: Iterator[dict]) -> Iterator[tuple]:
         seen: set[int] = set()
@@ -146,8 +146,8 @@ def _sets(source: DataFrame, shingle_words: int, cuts: list[Band], frequent: np.
                 if len(seen) >= REMEMBERED_SETS:
                     seen.clear()
                 seen.add(node)
-            index = (profile(shingles), index_entries(shingles, cuts, frequent, percent)) if new else (None, None)
-            yield row["id"], node, len(shingles), shingles.view(np.int64), *index
+            index = (shingles.view(np.int64), profile(shingles), index_entries(shingles, cuts, frequent, percent)) if new else (None,) * 3
+            yield row["id"], node, len(shingles), *index
 
     longs = T.ArrayType(T.LongType())
     kinds = {"node": T.LongType(), "size": T.LongType(), "shingles": longs, "profile": T.BinaryType(), "entries": longs}
@@ -173,29 +173,49 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _close(size: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return F.least(size, other) * 100 >= F.greatest(size, other) * percent
+
+
 def _maybe_similar(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` without those that are too far apart by their sizes or profiles."""
+    """The pairs ``a, b`` without those that are too far apart by their sizes or profiles.
+
+    Spark takes the pairs for fewer than they are, since they come from exploded lists, and would
+    gather them in the driver to broadcast them. So merge joins are asked for."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, PROFILE_CELLS) for c in ("left", "right")
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, PROFILE_BITS // 64) for c in ("left", "right")
             )
             sizes = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("left_size", "right_size")]
-            apart = np.maximum((one != other).sum(axis=1), np.abs(sizes[0] - sizes[1]))
+            apart = np.maximum(np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64), np.abs(sizes[0] - sizes[1]))
             yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
 
     one = profiles.select(F.col("node").alias("a"), F.col("size").alias("left_size"), F.col("profile").alias("left"))
     other = profiles.select(F.col("node").alias("b"), F.col("size").alias("right_size"), F.col("profile").alias("right"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(keep, "a long, b long")
+    return pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b").mapInArrow(keep, "a long, b long")
+
+
+def _marked(index: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``index`` whose node is in ``nodes``, and a few others. Nodes are marked in a
+    bitmap of fixed size that every task gets, so the other sets' shingles needn't be shuffled."""
+    mark = F.pmod("node", F.lit(MARKS)) + 1
+    marks = nodes.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("marks"))
+    place = F.bitmap_bit_position(mark).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = index.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket")
+    return placed.where(F.getbit(byte, place % 8) == 1).select(*index.columns)
 
 
-def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, profiles: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar. Only sets of pairs that their profiles
     leave open are compared shingle by shingle."""
     pairs = _stored(_maybe_similar(pairs, profiles, percent), "likely-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    bodies = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    # An inner join, as a semi join would be moved to before the marks are looked up.
+    bodies = _marked(index.select("node", "shingles"), nodes).join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
     one = bodies.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     other = bodies.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right")).cast("long")
@@ -208,7 +228,7 @@ def _groups(links: list[DataFrame]) -> DataFrame:
     return _stored(connected_components(reduce(DataFrame.unionByName, links)), "set-groups")
 
 
-def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(members: DataFrame, profiles: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """``node, root`` of all sets that are connected by similar pairs, from ``members``: the
     ``entry, node`` of shared index entries.
 
@@ -219,9 +239,10 @@ def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent:
     aren't listed, and no task holds all sets of an entry. Later rounds find few links, so
     the groups are updated in the first ones and at the end.
     """
+    members = members.join(profiles.select("node", "size").hint("merge"), "node")
     least = members.groupBy("entry").agg(F.min("node").alias("least"))
     pairs = members.join(least, "entry").where("node > least").groupBy(F.col("node").alias("a")).agg(F.min("least").alias("b"))
-    found = _similar(pairs, profiles, sets, percent)
+    found = _similar(pairs, profiles, index, percent)
     links, roots, outdated = [found], None, True
     for step, slot_count in enumerate(chain(COMPARED_AT_ONCE, repeat(COMPARED_AT_ONCE[-1]))):
         outdated = outdated or not found.isEmpty()
@@ -229,17 +250,18 @@ def link_sets(members: DataFrame, profiles: DataFrame, sets: DataFrame, percent:
             roots, outdated = _groups(links), False
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         slots = placed.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(slot_count)).alias("slot")).agg(
-            F.min(F.struct("node", "root")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.min(F.struct("node", "root", "size")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         mixed = slots.groupBy("entry").agg(F.collect_list("rep").alias("reps"), F.min("low").alias("low"), F.max("high").alias("high"))
         open_members = _stored(placed.join(mixed.where("low < high").select("entry", "reps"), "entry"), "open-entries")
         if open_members.isEmpty():
             return _groups(links) if outdated else roots
-        paired = open_members.select("node", "root", F.explode("reps").alias("rep")).where(F.col("root") != F.col("rep.root"))
+        paired = open_members.select("node", "root", "size", F.explode("reps").alias("rep"))
+        paired = paired.where((F.col("root") != F.col("rep.root")) & _close("size", "rep.size", percent))
         pairs = paired.select(F.greatest("node", "rep.node").alias("a"), F.least("node", "rep.node").alias("b")).distinct()
-        found = _similar(pairs, profiles, sets, percent)
+        found = _similar(pairs, profiles, index, percent)
         links.append(found)
-        members = open_members.where(~F.array_contains("reps.node", F.col("node"))).select("entry", "node")
+        members = open_members.where(~F.array_contains("reps.node", F.col("node"))).select("entry", "node", "size")
 
 
 def similar_documents(
@@ -260,12 +282,12 @@ def similar_documents(
     frequent = _frequent(source, total, shingle_words)
     sets = _stored(_sets(source, shingle_words, bands(LARGEST_SET, total, percent), frequent, percent), "shingle-sets")
     index = sets.where("entries is not null")
-    entries = index.select(F.explode("entries").alias("entry"), "node")
+    entries = dealt_by(index.select(F.explode("entries").alias("entry"), "node"), "entry")
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = _stored(entries.join(shared.select("entry"), "entry").distinct(), "shared-entries")
     profiles = index.join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
     profiles = _stored(profiles.agg(F.first("size").alias("size"), F.first("profile").alias("profile")), "set-profiles")
-    roots = link_sets(members, profiles, sets, percent)
+    roots = link_sets(members, profiles, index, percent)
     named = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
     rooted = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -82,3 +82,14 @@ def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     with pytest.raises(ValueError):
         shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string"), percent=0)
+
+
+def test_pairs_are_not_gathered_in_the_driver(spark):
+    """A list that Spark takes for short may hold millions of pairs."""
+    shingles = np.arange(40, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sets = [(n, len(s), bytearray(shingle_join.profile(s))) for n, s in enumerate([shingles, shingles[1:], shingles[20:], shingles[::-1] ^ np.uint64(77)])]
+    profiles = spark.createDataFrame(sets, "node long, size long, profile binary")
+    pairs = spark.range(1, 2).select(F.col("id").alias("a"), F.explode(F.expr("array(0L, 2L, 3L)")).alias("b"))
+    found = shingle_join._maybe_similar(pairs, profiles, 90)
+    assert [tuple(r) for r in found.collect()] == [(1, 0)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
