@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 from ledgerline.functions import is_positive_revenue
 from ledgerline.operators.delta import MERGE_TRANSACTION_DELTA_SQL
 from ledgerline.schemas import TRANSACTION_COLUMNS
+from ledgerline.session import ROWS_PER_TASK, dealt_by
 
 
 def _value(field: T.StructField) -> tuple[Column, Column]:
-    """A column's value as text that is the same for equal values only, and as a number."""
-    column = F.col(f"`{field.name}`")
+    """The value of a field of ``row`` as text that is the same for equal values only, and as a number."""
+    column = F.col("row")[field.name]
     if isinstance(field.dataType, T.TimestampType):
         micros = F.unix_micros(column)
         return micros.cast("string"), micros / 1e6
@@ -31,15 +32,20 @@ def table_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column: how many values are null, NaN, different and equal to the most frequent
     one, and the smallest and greatest as a number (times in seconds, text by its length).
 
-    One scan turns each row into one value per column; equal values are counted before they
-    are shuffled, so a value that most rows share costs one row per task. Columns are numbers,
-    timestamps or text. An empty table gives a row of zeros per column."""
+    Rows are dealt out evenly and turned into one value per column; equal values are counted
+    before they are shuffled, so a value that most rows share costs one row per task. No task holds
+    many more than a million values. Columns are numbers, timestamps or text. An empty table gives
+    a row of zeros per column."""
     fields = table.schema.fields
+    total = table.count() * len(fields)
     values = F.array(*(
         F.struct(F.lit(k).alias("place"), text.alias("value"), number.alias("number"))
         for k, (text, number) in enumerate(map(_value, fields))
     ))
-    each = table.select(F.explode(values).alias("v")).groupBy("v.place", "v.value").agg(F.count("*").alias("n"), F.min("v.number").alias("number"))
+    slot = F.pmod(F.monotonically_increasing_id(), F.lit(16 * (total // ROWS_PER_TASK + 1)))
+    each = dealt_by(table.select(slot.alias("slot"), F.struct("*").alias("row")), "slot", rows=total).select("slot", F.inline(values))
+    each = each.groupBy("slot", "place", "value").agg(F.count("*").alias("n"), F.min("number").alias("number"))
+    each = dealt_by(each.drop("slot"), "place", "value", rows=total).groupBy("place", "value").agg(F.sum("n").alias("n"), F.min("number").alias("number"))
     known = F.col("value").isNotNull()
     floats = [k for k, f in enumerate(fields) if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
     found = each.groupBy("place").agg(

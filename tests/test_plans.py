@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from ledgerline import queries
+from ledgerline import queries, session
 from ledgerline.operators import aggregates, delta, enrich
 from tests.conftest import data_dir
 
@@ -75,3 +75,11 @@ def test_rows_held_in_memory_are_dealt_to_all_tasks(spark, capsys, name, keys):
     text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")), capsys)
     dealt = r"hashpartitioning\(" + ", ".join(rf"{key}#\d+L?" for key in keys) + r", 8\), REPARTITION_BY_NUM"
     assert re.search(dealt, text)
+
+
+@pytest.mark.parametrize("name", ["warehouse_profile"])
+def test_tasks_that_hold_rows_in_memory_grow_in_number(spark, capsys, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")), capsys)
+    tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", text)
+    assert tasks and max(map(int, tasks)) > 8
