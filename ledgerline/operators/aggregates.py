@@ -31,16 +31,18 @@ def _additive_daily_aggs():
     ]
 
 
-def _daily_with_distinct_ids(enriched: DataFrame, aggs: list[Column], day: str = "date") -> DataFrame:
+def _daily_with_distinct_ids(enriched: DataFrame, aggs: list[Column], day: str = "date", rows: int | None = None) -> DataFrame:
     """``aggs`` per day, with the exact numbers of distinct products and customers.
 
     The source is read twice: summed per day, and as one row for each id, which are
-    counted in as many tasks as the session's shuffles have."""
+    counted in tasks of limited size. For that the source's rows are counted, unless ``rows`` says
+    about how many there are."""
+    rows = enriched.count() if rows is None else rows
     days = enriched.groupBy(F.col(day).alias("date")).agg(*aggs)
     names = {"product_id": "unique_products", "customer_id": "unique_customers"}
     ids = F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).cast("long").alias("id")) for c, name in names.items()))
     seen = enriched.select(F.col(day).alias("date"), F.inline(ids)).where("id is not null")
-    seen = dealt_by(seen, "date", "name", "id").distinct()
+    seen = dealt_by(seen, "date", "name", "id", rows=rows * len(names)).distinct()
     counts = seen.groupBy("date").agg(*(F.count_if(F.col("name") == name).alias(name) for name in names.values()))
     # A day has one row on each side at most, so the greatest value is the only one.
     merged = days.unionByName(counts, allowMissingColumns=True).groupBy("date")
@@ -49,14 +51,15 @@ def _daily_with_distinct_ids(enriched: DataFrame, aggs: list[Column], day: str =
     )
 
 
-def daily_metrics(enriched: DataFrame, day: str = "date") -> DataFrame:
+def daily_metrics(enriched: DataFrame, day: str = "date", rows: int | None = None) -> DataFrame:
     """One row per day label of enriched sales (a null label is its own group).
 
     Revenue and profit are summed in double; the margin is the unweighted mean
     of row margins, not total profit over total revenue; the count is of
-    non-null ids; products and customers are exact distinct counts.
+    non-null ids; products and customers are exact distinct counts. ``rows``, about how
+    many sales there are, saves counting them.
     """
-    return _daily_with_distinct_ids(enriched, _additive_daily_aggs(), day).select(*DAILY_METRICS_COLUMNS)
+    return _daily_with_distinct_ids(enriched, _additive_daily_aggs(), day, rows).select(*DAILY_METRICS_COLUMNS)
 
 
 def daily_distinct_counts(enriched: DataFrame) -> DataFrame:

@@ -108,8 +108,9 @@ def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_metrics_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics after holding back the revenue outliers."""
-    kept = cleaning.without_revenue_outliers(_txns(spark, data_dir))
-    return aggregates.daily_metrics(enrich.enrich_transactions(kept, today()))
+    sales = _txns(spark, data_dir)
+    kept = cleaning.without_revenue_outliers(sales)
+    return aggregates.daily_metrics(enrich.enrich_transactions(kept, today()), rows=sales.count())
 
 
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

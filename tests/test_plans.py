@@ -77,7 +77,7 @@ def test_rows_held_in_memory_are_dealt_to_all_tasks(spark, capsys, name, keys):
     assert re.search(dealt, text)
 
 
-@pytest.mark.parametrize("name", ["warehouse_profile"])
+@pytest.mark.parametrize("name", ["daily_metrics", "daily_metrics_without_outliers", "warehouse_profile"])
 def test_tasks_that_hold_rows_in_memory_grow_in_number(spark, capsys, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")), capsys)
