@@ -100,7 +100,7 @@ def daily_etl(
     enriched = enrich_transactions(raw, day)
     daily_path = join_path(output_root, DAILY_DATASET)
     sample_path = join_path(output_root, SAMPLE_DATASET)
-    daily = write_table(daily_metrics(enriched), daily_path)
+    daily = write_table(daily_metrics(enriched, rows=raw.count()), daily_path)
     sample = write_table(sample_rows(enriched, SAMPLE_SIZE), sample_path)
     publication = _publish(
         spark,

@@ -83,3 +83,11 @@ def test_tasks_that_hold_rows_in_memory_grow_in_number(spark, capsys, monkeypatc
     text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")), capsys)
     tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", text)
     assert tasks and max(map(int, tasks)) > 8
+
+
+@pytest.mark.parametrize("name", ["pipeline_status"])
+def test_etl_deals_out_ids_by_the_number_of_sales(spark, monkeypatch, name):
+    asked = []
+    monkeypatch.setattr(aggregates, "dealt_by", lambda df, *keys, rows=0: asked.append(rows) or session.dealt_by(df, *keys, rows=rows))
+    getattr(queries, name)(spark, data_dir("sf0.001")).collect()
+    assert asked == [2 * spark.read.parquet(f"{data_dir('sf0.001')}/txns.parquet").count()]
