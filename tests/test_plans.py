@@ -85,7 +85,7 @@ def test_tasks_that_hold_rows_in_memory_grow_in_number(spark, capsys, monkeypatc
     assert tasks and max(map(int, tasks)) > 8
 
 
-@pytest.mark.parametrize("name", ["pipeline_status"])
+@pytest.mark.parametrize("name", ["pipeline_status", "scheduled_run"])
 def test_etl_deals_out_ids_by_the_number_of_sales(spark, monkeypatch, name):
     asked = []
     monkeypatch.setattr(aggregates, "dealt_by", lambda df, *keys, rows=0: asked.append(rows) or session.dealt_by(df, *keys, rows=rows))
