@@ -19,7 +19,7 @@ from itertools import chain, count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,8 @@ BAND_GROWTH = 1.5
 SAMPLE_SETS = 4000
 FREQUENT_SHINGLES = 50_000
 REMEMBERED_SETS = 100_000
-COMPARED_AT_ONCE = (64, 512)  # sets of an entry in the first rounds and all later ones
-REGROUPED_ROUNDS = 2
-PROFILE_BITS = 512
+SETS_PER_PART = 1024
+PROFILE_BITS = 1024
 MARKS = 1 << 25  # bits, 4 MB
 LARGEST_SET = 1 << 31  # more shingles than a text column can hold
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
@@ -127,8 +126,8 @@ def index_entries(shingles: np.ndarray, cuts: list[Band], frequent: np.ndarray,
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """512 bits, of which each shingle flips one or none. Two sets differ in at least as many shingles as their profiles in bits."""
-    flipped = (shingles[shingles & np.uint64(1) == 1] >> np.uint64(55)).astype(np.int64)
+    """1024 bits, of which each shingle flips one. Two sets differ in at least as many shingles as their profiles in bits."""
+    flipped = ((shingles * MIX) >> np.uint64(54)).astype(np.int64)
     return np.packbits(np.bincount(flipped, minlength=PROFILE_BITS) & 1).tobytes()
 
 
@@ -173,11 +172,6 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _close(size: str, other: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return F.least(size, other) * 100 >= F.greatest(size, other) * percent
-
-
 def _maybe_similar(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` without those that are too far apart by their sizes or profiles.
 
@@ -209,10 +203,9 @@ def _marked(index: DataFrame, nodes: DataFrame) -> DataFrame:
     return placed.where(F.getbit(byte, place % 8) == 1).select(*index.columns)
 
 
-def _similar(pairs: DataFrame, profiles: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar. Only sets of pairs that their profiles
-    leave open are compared shingle by shingle."""
-    pairs = _stored(_maybe_similar(pairs, profiles, percent), "likely-pairs")
+def _similar(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar, compared shingle by shingle."""
+    pairs = _stored(pairs, "likely-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # An inner join, as a semi join would be moved to before the marks are looked up.
     bodies = _marked(index.select("node", "shingles"), nodes).join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
@@ -228,40 +221,75 @@ def _groups(links: list[DataFrame]) -> DataFrame:
     return _stored(connected_components(reduce(DataFrame.unionByName, links)), "set-groups")
 
 
+def _likely(rows: pa.Table, ends: np.ndarray, percent: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the rows, and of those they may be similar to, within each block that stops at one of ``ends``."""
+    size, root, part, one, other = (rows[c].to_numpy() for c in ("size", "root", "part", "one", "other"))
+    bits = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint64).reshape(-1, PROFILE_BITS // 64)
+    start = 0
+    for end in ends:
+        within = one[start] == other[start]
+        split = end if within else start + int(np.searchsorted(part[start:end], other[start]))
+        for at in range(start, split):
+            rest = slice(at + 1 if within else split, end)
+            apart = np.maximum(np.bitwise_count(bits[rest] ^ bits[at]).sum(axis=1, dtype=np.int64), np.abs(size[rest] - size[at]))
+            fits = np.flatnonzero((apart * (100 + percent) <= (size[rest] + size[at]) * (100 - percent)) & (root[rest] != root[at]))
+            if len(fits):
+                found = fits[[np.argmin(apart[fits])]] if nearest else fits
+                yield np.full(len(found), at), found + rest.start
+        start = end
+
+
+def _likely_pairs(members: DataFrame, roots: DataFrame, profiles: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """The pairs ``a, b`` of sets that share an entry, are in different groups and may be similar
+    by their sizes and profiles; with ``nearest`` only the closest one for each set that has any.
+
+    An entry's sets are cut into parts of limited size, and every two parts meet in a block of
+    their own. Pairs are formed inside the tasks, so those that are too far apart never become rows."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last block, which may go on in the next batch
+        for batch in chain(batches, [None]):
+            held += [batch] if batch is not None else []
+            if not held:
+                continue
+            rows = pa.Table.from_batches(held)
+            keys = (rows[c].to_numpy() for c in ("entry", "one", "other"))
+            ends = np.flatnonzero(reduce(np.logical_or, (k[1:] != k[:-1] for k in keys))) + 1
+            if batch is None and rows.num_rows:
+                ends = np.append(ends, rows.num_rows)
+            whole = int(ends[-1]) if len(ends) else 0
+            node, none = rows["node"].to_numpy(), np.zeros(0, np.int64)
+            found = list(_likely(rows.slice(0, whole), ends, percent, nearest)) if whole else []
+            ones, others = (node[np.concatenate([none, *(pair[k] for pair in found)])] for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ones, others)), pa.array(np.minimum(ones, others))], ["a", "b"])
+            held = rows.slice(whole).to_batches()
+
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sets")).where("low < high")
+    parts = F.ceil(F.col("sets") / SETS_PER_PART).cast("int")
+    parted = placed.join(mixed.select("entry", parts.alias("parts")), "entry").join(profiles.hint("merge"), "node")
+    parted = parted.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    met = parted.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = met.select("entry", F.least("part", "met").alias("one"), F.greatest("part", "met").alias("other"), "part", "node", "root", "size", "profile")
+    blocks = dealt_by(blocks, "entry", "one", "other").sortWithinPartitions("entry", "one", "other", "part")
+    return blocks.mapInArrow(compare, "a long, b long").distinct()
+
+
 def link_sets(members: DataFrame, profiles: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """``node, root`` of all sets that are connected by similar pairs, from ``members``: the
     ``entry, node`` of shared index entries.
 
-    First each set is compared with one other that shares an entry, which connects most copies.
-    After that only entries that still join different groups matter: in every round some of
-    an entry's sets are compared with all its others that aren't connected to them yet, and are
-    then done with. So every similar pair ends up connected, pairs within a connected group
-    aren't listed, and no task holds all sets of an entry. Later rounds find few links, so
-    the groups are updated in the first ones and at the end.
+    First each set is compared with one other that shares an entry, then with the closest one
+    outside its group, which connects most copies. At last all pairs that share an entry and
+    are still in different groups are compared, unless their profiles are too far apart. So
+    every similar pair ends up connected, and pairs within a connected group aren't listed.
     """
-    members = members.join(profiles.select("node", "size").hint("merge"), "node")
     least = members.groupBy("entry").agg(F.min("node").alias("least"))
     pairs = members.join(least, "entry").where("node > least").groupBy(F.col("node").alias("a")).agg(F.min("least").alias("b"))
-    found = _similar(pairs, profiles, index, percent)
-    links, roots, outdated = [found], None, True
-    for step, slot_count in enumerate(chain(COMPARED_AT_ONCE, repeat(COMPARED_AT_ONCE[-1]))):
-        outdated = outdated or not found.isEmpty()
-        if outdated and step < REGROUPED_ROUNDS:
-            roots, outdated = _groups(links), False
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        slots = placed.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(slot_count)).alias("slot")).agg(
-            F.min(F.struct("node", "root", "size")).alias("rep"), F.min("root").alias("low"), F.max("root").alias("high")
-        )
-        mixed = slots.groupBy("entry").agg(F.collect_list("rep").alias("reps"), F.min("low").alias("low"), F.max("high").alias("high"))
-        open_members = _stored(placed.join(mixed.where("low < high").select("entry", "reps"), "entry"), "open-entries")
-        if open_members.isEmpty():
-            return _groups(links) if outdated else roots
-        paired = open_members.select("node", "root", "size", F.explode("reps").alias("rep"))
-        paired = paired.where((F.col("root") != F.col("rep.root")) & _close("size", "rep.size", percent))
-        pairs = paired.select(F.greatest("node", "rep.node").alias("a"), F.least("node", "rep.node").alias("b")).distinct()
-        found = _similar(pairs, profiles, index, percent)
-        links.append(found)
-        members = open_members.where(~F.array_contains("reps.node", F.col("node"))).select("entry", "node", "size")
+    links = [_similar(_maybe_similar(pairs, profiles, percent), index, percent)]
+    for nearest in (True, False):
+        links.append(_similar(_likely_pairs(members, _groups(links), profiles, percent, nearest), index, percent))
+    return _groups(links)
 
 
 def similar_documents(

@@ -93,3 +93,22 @@ def test_pairs_are_not_gathered_in_the_driver(spark):
     found = shingle_join._maybe_similar(pairs, profiles, 90)
     assert [tuple(r) for r in found.collect()] == [(1, 0)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_pairs_of_a_large_group_are_compared(spark, monkeypatch):
+    """Copies that were edited too much to be similar share many entries."""
+    rng, vocabulary, compared, store = random.Random(3), [f"w{k}" for k in range(5000)], [], shingle_join._stored
+    base = rng.choices(vocabulary, k=150)
+    rows = [(n, " ".join(rng.choice(vocabulary) if k in changed else w for k, w in enumerate(base))) for n in range(300) for changed in [rng.sample(range(150), 3)]]
+    rows.append((300, rows[0][1] + " end"))
+
+    def counted(df, label):
+        found = store(df, label)
+        compared.append(found.count() if label == "likely-pairs" else 0)
+        return found
+
+    monkeypatch.setattr(shingle_join, "_stored", counted)
+    monkeypatch.setattr(shingle_join, "SETS_PER_PART", 150, raising=False)
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(i), n, str(c)) for i, n, c in found.collect()) == all_pairs(rows)
+    assert 0 < sum(compared) < 5 * len(rows)
