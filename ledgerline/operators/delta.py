@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from ledgerline.operators.aggregates import DAILY_METRICS_OVER_SQL, daily_metrics
 from ledgerline.operators.enrich import ENRICHED_OVER_SQL, enrich_transactions
 from ledgerline.schemas import DAILY_METRICS_COLUMNS, TRANSACTION_COLUMNS
-from ledgerline.session import scratch_root
+from ledgerline.session import ROWS_PER_TASK, dealt_by, scratch_root
 from ledgerline.sources import versioned
 
 
-def merge_transaction_delta(base: DataFrame, delta: DataFrame) -> DataFrame:
+def merge_transaction_delta(base: DataFrame, delta: DataFrame, rows: int | None = None) -> DataFrame:
     """Upsert ``delta`` into ``base``: delivered ids replace every stored row with
     that id, new ids are added, and stored rows with a null id stay.
 
     One anti-join over one scan of the stored table: a null id never equals a
     delivered id, so the anti-join keeps those rows. When the delivered ids are
-    too many to broadcast, the shuffle puts all null ids in one partition;
+    too many to broadcast, tasks hold their share of them in a hash table and the stored
+    rows pass by unsorted. That shuffle puts all null ids in one partition;
     adaptive execution splits that skewed partition of the stored side.
-    Applying the same delivery twice gives the same rows.
+    Applying the same delivery twice gives the same rows. ``rows``, about how many
+    rows ``delta`` has, saves counting them.
     """
-    delivered = delta.select(*TRANSACTION_COLUMNS).distinct()
-    delivered_ids = delivered.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
+    rows = delta.count() if rows is None else rows
+    delivered = dealt_by(delta.select(*TRANSACTION_COLUMNS), "transaction_id", "timestamp", "customer_id", rows=rows).distinct()
+    delivered_ids = delta.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
+    delivered_ids = delivered_ids.hint("broadcast" if rows <= ROWS_PER_TASK else "shuffle_hash")
     kept = base.select(*TRANSACTION_COLUMNS).join(delivered_ids, "transaction_id", "left_anti")
     return kept.select(*TRANSACTION_COLUMNS).unionByName(delivered)
 

@@ -12,7 +12,7 @@ from ledgerline.streaming.batch_log import BATCH, feed_table
 
 def newest_deliveries(delivered: DataFrame) -> DataFrame:
     """Of each id the rows of the last batch that delivered it; rows without an id all stay."""
-    last = delivered.where("transaction_id is not null").groupBy(F.col("transaction_id").alias("id")).agg(F.max(BATCH).alias("last"))
+    last = delivered.where("transaction_id is not null").groupBy(F.col("transaction_id").alias("id")).agg(F.max(BATCH).alias("last")).hint("shuffle_hash")
     older = (F.col("transaction_id") == F.col("id")) & (F.col(BATCH) < F.col("last"))
     return delivered.join(last, older, "left_anti").select(*TRANSACTION_COLUMNS)
 
@@ -33,6 +33,6 @@ def stream_merge_delta(
 
     def merge(stored: DataFrame | None, delivered: DataFrame) -> DataFrame:
         stored = spark.createDataFrame([], TRANSACTION_SCHEMA) if stored is None else stored
-        return merge_transaction_delta(stored, newest_deliveries(delivered))
+        return merge_transaction_delta(stored, newest_deliveries(delivered), delivered.count())
 
     return feed_table(spark, table_root, delivery_dir, checkpoint_dir, TRANSACTION_SCHEMA, merge, max_files_per_trigger)

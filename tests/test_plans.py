@@ -35,6 +35,18 @@ def test_upsert_scans_the_stored_table_once(spark, capsys):
     assert "LeftAnti" in text
 
 
+def test_large_deliveries_do_not_sort_the_stored_table(spark, capsys):
+    sales = spark.read.parquet(os.path.join(data_dir("sf0.001"), "txns.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, large = (plan_text(delta.merge_transaction_delta(sales, sales, rows), capsys) for rows in (1000, 5_000_000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in small and "ShuffledHashJoin" in large
+    assert "SortMergeJoin" not in small + large
+
+
 def test_request_batches_pair_no_request_with_every_row(spark, capsys):
     from ledgerline.operators import requests
 
