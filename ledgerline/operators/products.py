@@ -14,27 +14,55 @@ from ledgerline.operators.enrich import filter_positive_revenue
 from ledgerline.session import dealt_by
 
 PRODUCTS_PER_TASK = 500
+LARGE_ACCOUNTS = 63  # one bit each of a long, the sign left out
 SALE_ORDER = ("timestamp", "transaction_id", "customer_id", "revenue", "cost", "date")
 
 
+def _to_pair(bought: DataFrame, totals: DataFrame, min_customers: int) -> DataFrame:
+    """The purchases ``customer_id, product_id`` whose pairs must be formed to find every pair of
+    products with ``min_customers`` customers.
+
+    The customers with the most products have most of all pairs, nearly all of them too rare to
+    count. Each of these customers is a bit of ``marks``, which tells who of them bought a
+    product, so their share of a pair's customers needs no pairs of theirs: ``counts`` is 0 for
+    them and 1 for others. If enough of them share a pair for it to count without others, the one
+    with the fewest products comes after ``min_customers - 1`` with more. So only purchases
+    that come after as many of the same product are kept."""
+    most = [F.desc("products"), F.asc("customer_id")]
+    large = bought.groupBy("customer_id").agg(F.count("*").alias("products")).orderBy(*most).limit(LARGE_ACCOUNTS)
+    large = F.broadcast(large.select("customer_id", F.expr("shiftleft(1L, row_number() over (order by products desc, customer_id) - 1)").alias("bit")))
+    marks = bought.join(large, "customer_id").groupBy("product_id").agg(F.bit_or("bit").alias("marks"))
+    known = totals.join(marks, "product_id", "left").select("product_id", F.coalesce("marks", F.lit(0).cast("long")).alias("marks"))
+    found = bought.join(known, "product_id").join(large, "customer_id", "left")
+    more = F.bit_count(F.col("marks").bitwiseAND(F.col("bit") - 1))
+    return found.where(F.col("bit").isNull() | (more >= min_customers - 1)).select(
+        "customer_id", "product_id", "marks", F.col("bit").isNull().cast("int").alias("counts")
+    )
+
+
 def also_bought(sales: DataFrame, min_customers: int = 5) -> DataFrame:
     """Pairs of products that at least ``min_customers`` customers bought both of, and
     ``lift``: how much more often than if customers chose them independently.
 
     Each customer counts once for a product. Products with fewer customers can't be in a
-    pair and are left out before pairing. An account that bought very many products is
+    pair and are left out before pairing. The accounts with the most products are counted
+    without forming all their pairs. Any other that bought very many is
     split by product, so its pairs are dealt to several tasks."""
     if min_customers < 1:
         raise ValueError(f"min_customers must be positive, got {min_customers}")
     bought = filter_positive_revenue(sales).where("customer_id is not null and product_id is not null")
     bought = bought.select("customer_id", "product_id").distinct()
     totals = bought.groupBy("product_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= min_customers)
-    basket = bought.join(totals, "product_id", "left_semi").withColumn("products", F.count("*").over(Window.partitionBy("customer_id")))
-    basket = basket.withColumn("parts", F.ceil(F.col("products") / PRODUCTS_PER_TASK).cast("int"))
-    first = basket.select("customer_id", F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "parts").cast("int").alias("part"))
-    second = basket.select("customer_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = first.join(second, ["customer_id", "part"]).where("product_a < product_b").groupBy("product_a", "product_b")
-    pairs = pairs.agg(F.count("*").alias("customers_both")).where(F.col("customers_both") >= min_customers)
+    basket = _to_pair(bought, totals, min_customers).withColumn("products", F.count("*").over(Window.partitionBy("customer_id")))
+    basket = basket.where("products > 1").withColumn("parts", F.ceil(F.col("products") / PRODUCTS_PER_TASK).cast("int"))
+    part = F.pmod(F.xxhash64("product_id"), "parts").cast("int")
+    first = basket.select("customer_id", "counts", F.col("product_id").alias("product_a"), F.col("marks").alias("marks_a"), part.alias("part"))
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    second = basket.select("customer_id", F.col("product_id").alias("product_b"), F.col("marks").alias("marks_b"), parts.alias("part"))
+    pairs = dealt_by(first, "customer_id", "part").join(dealt_by(second, "customer_id", "part"), ["customer_id", "part"]).where("product_a < product_b")
+    pairs = pairs.select("product_a", "product_b", "counts", F.bit_count(F.col("marks_a").bitwiseAND(F.col("marks_b"))).alias("large"))
+    pairs = pairs.groupBy("product_a", "product_b").agg((F.sum("counts") + F.max("large")).alias("customers_both"))
+    pairs = pairs.where(F.col("customers_both") >= min_customers)
     for side in "ab":
         pairs = pairs.join(totals.select(F.col("product_id").alias(f"product_{side}"), F.col("customers").alias(f"customers_{side}")), f"product_{side}")
     everyone = bought.agg(F.count_distinct("customer_id").cast("double")).scalar()

@@ -1,6 +1,8 @@
 """Customer, product and audit analyses against plain SQL, on the regular and the odd tables."""
 
 import datetime as dt
+import itertools
+from collections import Counter
 
 import pytest
 
@@ -67,6 +69,21 @@ def test_accounts_with_many_products_are_split(spark, monkeypatch):
     assert len(whole[1]) == 33 * 32 // 2  # the products that two of the six customers bought
 
 
+def test_accounts_with_the_most_products_need_few_pairs(spark, monkeypatch):
+    baskets = [range(400), range(0, 400, 2), range(0, 400, 3), range(30), range(20, 50), [1, 2, 3], [2, 3, 399], [3]]
+    sales = spark.createDataFrame([sale(0, "2026-01-01 10:00", customer=c, product=p) for c, found in enumerate(baskets) for p in found], SALE_COLUMNS)
+    bought = sales.select("customer_id", "product_id")
+    totals = bought.groupBy("product_id").count()
+    sizes = [r["count"] for r in products._to_pair(bought, totals, 3).groupBy("customer_id").count().collect()]
+    assert sum(n * n for n in sizes) < 10_000, "the three largest accounts alone have over 200,000"
+    both = Counter(pair for found in baskets for pair in itertools.combinations(sorted(found), 2))
+    for accounts in (63, 3, 1, 0):
+        monkeypatch.setattr(products, "LARGE_ACCOUNTS", accounts)
+        for least in (1, 3):
+            found = {(r.product_a, r.product_b): r.customers_both for r in products.also_bought(sales, least).collect()}
+            assert found == {pair: n for pair, n in both.items() if n >= least}
+
+
 def test_previous_price_on_an_earlier_day_and_at_the_same_moment(spark):
     rows = [
         sale(1, "2026-01-01 10:00", revenue=4.0),
